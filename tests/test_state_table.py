@@ -1,0 +1,27 @@
+"""The keyed state table and its analytics, compared with DuckDB statements
+written independently over the same landing tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_same_rows, duck
+from flightlake.plans import flights, landing
+
+CASES = [
+    (mod, name)
+    for mod in (flights, landing)
+    for name in sorted(dir(mod))
+    if name.endswith("_SQL") and name not in ("STATE_TABLE_SQL", "STATE_DOCS_SQL")
+]
+
+
+@pytest.fixture(scope="module")
+def con(tables_dir):
+    return duck(tables_dir)
+
+
+@pytest.mark.parametrize("mod,const", CASES, ids=[c for _, c in CASES])
+def test_matches_sql(spark, tables_dir, con, mod, const):
+    job = getattr(mod, const[: -len("_SQL")].lower())
+    assert_same_rows(job(spark, tables_dir), con, getattr(mod, const))
