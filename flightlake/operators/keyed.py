@@ -71,12 +71,26 @@ def query_key(
     value,
     partition_key: str = PARTITION_KEY,
     sort_key: str = SORT_KEY,
+    bucket: int = 86400,
 ) -> DataFrame:
     """All rows of one partition key in sort-key order, with `seq` counting
-    from 1 in that order."""
+    from 1 in that order.
+
+    One key may hold a large share of the table, so its rows are not sent to
+    one task: they are numbered within buckets of the sort key (a day of
+    seconds by default) and each bucket is offset by the row count of the
+    buckets before it, from a summary with one row per bucket.
+    """
     rows = table.filter(F.col(partition_key) == F.lit(value))
-    w = Window.partitionBy(partition_key).orderBy(F.col(sort_key).asc_nulls_first())
-    return rows.withColumn("seq", F.row_number().over(w)).orderBy(sort_key)
+    b = F.floor(F.col(sort_key) / F.lit(bucket)).alias("_b")
+    rows = rows.withColumn("_b", b)
+    counts = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    w = Window.partitionBy("_b").orderBy(F.col(sort_key).asc_nulls_first())
+    numbered = rows.withColumn("_within", F.row_number().over(w)).join(offsets, "_b")
+    seq = (F.col("_offset") + F.col("_within")).cast("int")
+    return numbered.withColumn("seq", seq).drop("_b", "_offset", "_within").orderBy(sort_key)
 
 
 def diff_tables(

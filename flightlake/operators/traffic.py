@@ -251,6 +251,20 @@ def flight_summary(table: DataFrame, with_snapshot: bool = False) -> DataFrame:
     return table.select(*cols)
 
 
+def record_arrays(table: DataFrame) -> DataFrame:
+    """Per snapshot time: the number of flight summaries and one JSON array
+    of them, sorted by (icao24, time_position), nulls written as null. One
+    snapshot holds one poll's aircraft, so each group is bounded by what a
+    single poll returns."""
+    rec = F.struct(*[F.col(f) for f in SUMMARY_FIELDS]).alias("rec")
+    entry = F.struct(F.col("icao24").alias("k1"), F.col("time_position").alias("k2"), rec)
+    grouped = flight_summary(table, with_snapshot=True).groupBy("snapshot_time").agg(
+        F.count(F.lit(1)).alias("n_records"), F.sort_array(F.collect_list(entry)).alias("_e")
+    )
+    doc = F.to_json(F.transform("_e", lambda e: e.getField("rec")), {"ignoreNullFields": "false"})
+    return grouped.select("snapshot_time", "n_records", doc.alias("doc"))
+
+
 def sample_positions(table: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Keep each row independently with probability `fraction`. The draw is a
     hash of the row's key and the seed, so the same seed gives the same
