@@ -42,20 +42,17 @@ def match_events(events: DataFrame, equals=NEW_SNAPSHOT_PATTERN, prefixes=None)
     return events.filter(event_pattern(equals, prefixes))
 
 
-def object_events(matched: DataFrame) -> DataFrame:
-    """Distinct (bucket, object_key, event_id, event_time) of matched events
-    with a key."""
+def object_events(matched: DataFrame, distinct: bool = True) -> DataFrame:
+    """(bucket, object_key, event_id, event_time) of matched events with a
+    key; one row per event_id when `distinct`."""
     params = F.col("detail.requestParameters")
-    return (
-        matched.select(
-            params.getField("bucketName").alias("bucket"),
-            params.getField("key").alias("object_key"),
-            "event_id",
-            "event_time",
-        )
-        .filter(F.col("object_key").isNotNull())
-        .dropDuplicates(["event_id"])
-    )
+    out = matched.select(
+        params.getField("bucketName").alias("bucket"),
+        params.getField("key").alias("object_key"),
+        "event_id",
+        "event_time",
+    ).filter(F.col("object_key").isNotNull())
+    return out.dropDuplicates(["event_id"]) if distinct else out
 
 
 def files_to_load(obj_events: DataFrame) -> DataFrame:
