@@ -304,3 +304,34 @@ SELECT icao24, time_position, latitude, longitude, baro_altitude FROM state_tabl
 WHERE latitude BETWEEN {lat_min} AND {lat_max} AND longitude BETWEEN {lon_min} AND {lon_max}"""
 
 
+
+
+def callsign_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft linked, transitively, by shared callsigns."""
+    from flightlake.operators.identity import identity_groups
+
+    return identity_groups(state_table(spark, tables_dir))
+
+
+# Reachability over the aircraft-callsign graph, by a recursive statement.
+CALLSIGN_IDENTITY_GROUPS_SQL = STATE_TABLE_SQL + """
+, edges AS (
+  SELECT DISTINCT icao24, rtrim(callsign, ' ') AS cs FROM state_table
+  WHERE callsign IS NOT NULL AND rtrim(callsign, ' ') <> ''
+), reach AS (
+  WITH RECURSIVE r(icao24, other) AS (
+    SELECT icao24, icao24 FROM edges
+    UNION
+    SELECT r.icao24, e2.icao24 FROM r JOIN edges e1 ON e1.icao24 = r.other JOIN edges e2 ON e2.cs = e1.cs
+  )
+  SELECT * FROM r
+)
+SELECT icao24, min(other) AS group_id, count(DISTINCT other) AS group_size FROM reach GROUP BY icao24"""
+
+
+def airspace_hotspots(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Traffic hotspots: k-means clusters of airborne positions."""
+    from flightlake.operators.models import hotspots
+
+    clusters, _ = hotspots(state_table(spark, tables_dir), k=k)
+    return clusters

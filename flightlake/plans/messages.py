@@ -84,3 +84,11 @@ def approx_aircraft_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_altitude_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate altitude quantiles of airborne positions per country."""
     return messages.approx_altitude_quantiles(message_states(spark, tables_dir))
+
+
+def on_ground_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-ground flag learned from velocity, altitude and vertical rate,
+    scored for every typed message row with a held-out test split."""
+    from flightlake.operators.models import on_ground_classifier as classify
+
+    return classify(message_states(spark, tables_dir))
