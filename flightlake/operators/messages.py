@@ -84,7 +84,7 @@ def message_lag(records: DataFrame, late_s: int = 600) -> DataFrame:
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
     t = F.when(j.getField("_corrupt_record").isNull(), j.getField("time").try_cast("decimal(38,6)"))
-    d = records.select("shard_id", "arrival_time", t.alias("_t")).filter(F.col("_t").isNotNull())
+    d = states.evaluate_once(records, ["shard_id", "arrival_time"], _t=t).filter(F.col("_t").isNotNull())
     lag = F.unix_micros("arrival_time").cast("double") / F.lit(1e6) - F.col("_t").cast("double")
     hour = (F.floor(F.col("_t") / 3600) * 3600).cast("bigint")
     return (

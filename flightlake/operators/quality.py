@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from flightlake.functions.casts import slot_json_type
 from flightlake.layouts import CORRUPT_JSON, STATE_LAYOUT
 from flightlake.operators import states
+from flightlake.session import materialize
 
 
 def source_files(parsed: DataFrame) -> DataFrame:
@@ -113,8 +114,11 @@ def late_files(parsed: DataFrame) -> DataFrame:
     poll); a running minimum over it, from the latest snapshot time down,
     gives for each snapshot time the earliest landing of any later snapshot.
     """
-    files = parsed.filter(F.col("parsed") & F.col("snapshot_time").isNotNull()).select(
-        "source_file", "snapshot_time", "landed_at"
+    # One row per file, read twice below: computed once.
+    files = materialize(
+        parsed.filter(F.col("parsed") & F.col("snapshot_time").isNotNull()).select(
+            "source_file", "snapshot_time", "landed_at"
+        )
     )
     per_time = files.groupBy("snapshot_time").agg(F.min("landed_at").alias("_first_landed"))
     w = Window.orderBy(F.col("snapshot_time").desc()).rowsBetween(Window.unboundedPreceding, -1)

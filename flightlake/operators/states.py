@@ -36,6 +36,18 @@ from flightlake.layouts import (
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
+def evaluate_once(df: DataFrame, keep, **exprs: Column) -> DataFrame:
+    """Select `keep` plus the named expressions, computed once per row.
+
+    The expressions are evaluated inside a one-row generator. The optimizer
+    cannot push a later filter on their results below a generator, so an
+    expensive expression (parsing a document) is never copied into a pushed
+    filter and evaluated twice.
+    """
+    one = F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))
+    return df.select(*keep, F.inline(one))
+
+
 def parse_snapshots(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Parse a text column holding `{"time": ..., "states": [[...], ...]}`.
 
@@ -44,9 +56,9 @@ def parse_snapshots(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     (each slot a variant, so its JSON type is kept). The schema is fixed; no
     document influences how another is read. The document text is dropped.
     """
-    j = F.from_json(F.col(doc_col), SNAPSHOT_SCHEMA, _JSON_OPTIONS).alias("_j")
+    j = F.from_json(F.col(doc_col), SNAPSHOT_SCHEMA, _JSON_OPTIONS)
     cols = [c for c in docs.columns if c != doc_col]
-    parsed = docs.select(*cols, j)
+    parsed = evaluate_once(docs, cols, _j=j)
     ok = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
     return parsed.select(
         *cols,

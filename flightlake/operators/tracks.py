@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlake.session import materialize
+
 DAY_SECONDS = 86400
 BUCKET = "_bucket"
 
@@ -30,7 +32,8 @@ def with_previous(
     """Add `prev_<c>` for each column: its value on the previous row of the
     same `key` in `order` (null on the key's first row). Keeps `_bucket`."""
     cols = list(dict.fromkeys([order, *columns]))
-    d = df.withColumn(BUCKET, F.floor(F.col(order) / F.lit(bucket_seconds)))
+    # Read twice below (rows and per-bucket summary): computed once.
+    d = materialize(df.withColumn(BUCKET, F.floor(F.col(order) / F.lit(bucket_seconds))))
     w = Window.partitionBy(key, BUCKET).orderBy(F.col(order).asc())
     d = d.select(
         "*",

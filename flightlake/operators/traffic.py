@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flightlake.functions.geo import grid_cell, haversine_m
 from flightlake.layouts import SUMMARY_FIELDS
 from flightlake.operators import keyed, tracks
+from flightlake.session import materialize
 
 # Emergency transponder codes and their meaning.
 EMERGENCY_SQUAWKS = {"7500": "hijack", "7600": "radio failure", "7700": "emergency"}
@@ -84,7 +85,7 @@ def flight_legs(table: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.col("prev_time_position").isNull()
         | ((F.col("time_position") - F.col("prev_time_position")) > gap_seconds),
     )
-    d = tracks.number_runs(d, "_start", name="leg_no")
+    d = tracks.number_runs(materialize(d), "_start", name="leg_no")
     return d.groupBy("icao24", "leg_no").agg(
         F.min("time_position").alias("start_time"),
         F.max("time_position").alias("end_time"),

@@ -48,3 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write `df` to the shared checkpoint folder and return a DataFrame
+    that reads it back. Use it before a plan reads the same expensive input
+    more than once (self-joins), so the input is computed once, and to cut
+    long lineage; a lost executor then recomputes from the written copy."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -19,8 +19,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has task slots.
+
+    A Parquet file is split only at row-group boundaries, so a small table
+    in one row group is read, and its JSON parsed, by a single task. Such a
+    scan is redistributed round-robin to the default parallelism. A large
+    input already has at least that many splits and is left as it is, so
+    this never shuffles a big table.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """One landing table, spread over the task slots if its scan is narrow."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def snapshot_documents(
@@ -29,10 +45,10 @@ def snapshot_documents(
     """Landed snapshot documents from the landing table, optionally only those
     whose file name starts with `prefix`. The prefix filter reaches the
     Parquet scan as a pushed filter."""
-    df = read_table(spark, tables_dir, "snapshot_docs")
+    df = spark.read.parquet(table_path(tables_dir, "snapshot_docs"))
     if prefix is not None:
         df = df.filter(F.col("file_name").startswith(prefix))
-    return df.select(
+    return spread(df).select(
         F.col("file_name").alias("source_file"),
         "landed_at",
         "doc",
