@@ -161,6 +161,14 @@ def type_states(
     )
 
 
+def require(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep rows where every given column is not null."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
+
+
 def corrupt_rejects(parsed: DataFrame, lineage: Sequence[str] = ("source_file",)) -> DataFrame:
     """One reject row per unparsable document."""
     return parsed.filter(~F.col("parsed")).select(

@@ -335,3 +335,28 @@ def airspace_hotspots(spark: SparkSession, tables_dir: str, k: int = 8) -> DataF
 
     clusters, _ = hotspots(state_table(spark, tables_dir), k=k)
     return clusters
+
+
+def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows the flagship load sets aside: file, vector position, snapshot
+    time, id and the first fault found (corrupt_json, null_key, empty_key,
+    bad_cast:<column>)."""
+    _, rejects = load.load_states(snapshot_documents(spark, tables_dir))
+    return rejects.select(*load.REJECT_COLUMNS).withColumn("pos", F.col("pos").cast("int"))
+
+
+LOAD_REJECTS_SQL = STATE_TABLE_SQL + """
+SELECT source_file, pos, snapshot_time, icao24, reason FROM judged_vectors WHERE reason IS NOT NULL
+UNION ALL
+SELECT file_name, NULL, NULL, NULL, 'corrupt_json' FROM snapshot_docs
+WHERE starts_with(file_name, 'states/') AND NOT json_valid(doc)"""
+
+
+def run_load_states(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Run the flagship load and write its two outputs as Parquet: the keyed
+    table to `out/table` and the rejects to `out/rejects`. A rerun over the
+    same files writes the same rows. Returns the written table."""
+    table, rejects = load.load_states(snapshot_documents(spark, tables_dir))
+    table.write.mode("overwrite").parquet(f"{out}/table")
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/table")

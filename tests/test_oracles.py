@@ -14,7 +14,7 @@ JOBS = [
         "load_states country_summary daily_country_summary latest_position_per_aircraft hourly_traffic "
         "flight_legs takeoffs_landings position_jumps emergency_squawks callsign_changes busiest_aircraft "
         "altitude_bands grid_density velocity_stats_by_country aircraft_activity track_distance "
-        "stale_positions preview_rows flight_summary duplicate_keys_report"
+        "stale_positions preview_rows flight_summary duplicate_keys_report load_rejects"
     ).split()
 ] + [
     (landing, name)
