@@ -11,13 +11,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: UTC times, adaptive execution with
-# partition coalescing and skew-join splitting, no console progress bars.
+# Settings the jobs are written for: UTC times; adaptive execution that
+# coalesces small shuffle partitions toward the advisory size and splits
+# skewed join partitions; a generous shuffle partition count for AQE to
+# coalesce from; input splits of 256 MB; checkpoint files removed once their
+# DataFrame is gone; bucket pruning kept for key lookups on the keyed table.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
 }

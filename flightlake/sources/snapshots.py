@@ -62,8 +62,8 @@ def read_snapshot_files(spark: SparkSession, paths: str | Sequence[str]) -> Data
     option) and parsed later with a fixed schema. Subfolders are read too.
     `source_file` is the file's path and `landed_at` its modification time.
     """
-    reader = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-    df = reader.text(list(paths) if not isinstance(paths, str) else paths)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    df = reader.text(list(paths) if not isinstance(paths, str) else paths, wholetext=True)
     return df.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

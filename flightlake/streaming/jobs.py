@@ -74,9 +74,10 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
 
 
 def read_snapshot_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 10) -> DataFrame:
-    """A stream of raw landed snapshot files, one row per file (compact or
-    pretty-printed), with its path as `source_file`."""
-    r = spark.readStream.format("text").option("wholetext", "true")
+    """A stream of raw landed snapshot files under `path` and its
+    subfolders, one row per file (compact or pretty-printed), with its path
+    as `source_file`."""
+    r = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.load(path).select(
