@@ -44,6 +44,29 @@ def load_states_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_table(spark, tables_dir, compat=True)
 
 
+# As the state table, with the deployed loader's four differences: no
+# booleans, no array sensors, geo_altitude and category as the slot's text
+# (a number as its shortest decimal text: 5259.00 gives 5259).
+LOAD_STATES_COMPAT_SQL = STATE_TABLE_SQL + """
+, compat AS (
+  SELECT icao24, time_position, callsign, origin_country, last_contact, longitude, latitude, baro_altitude,
+         CAST(NULL AS BOOLEAN) AS on_ground, velocity, true_track, vertical_rate,
+         CASE WHEN j12 = 'ARRAY' THEN NULL ELSE sensors END AS sensors,
+         CASE WHEN j13 IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN regexp_replace(t13, '[.]0$', '') ELSE t13 END
+           AS geo_altitude,
+         squawk, CAST(NULL AS BOOLEAN) AS spi, position_source,
+         CASE WHEN j17 IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN regexp_replace(t17, '[.]0$', '') ELSE t17 END
+           AS category,
+         snapshot_time, source_file, pos
+  FROM judged_vectors
+  WHERE reason IS NULL AND latitude BETWEEN 49.00 AND 54.83 AND longitude BETWEEN 14.12 AND 24.15)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY icao24, time_position
+    ORDER BY snapshot_time DESC NULLS LAST, source_file DESC, pos DESC) AS rn
+  FROM compat)
+WHERE rn = 1"""
+
+
 def country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per origin country: positions and aircraft inside the poll box,
     positions on the ground, highest barometric altitude."""

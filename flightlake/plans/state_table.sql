@@ -19,7 +19,8 @@ WITH state_docs AS (
     json_extract_string(v, '$[6]') AS t6, json_extract_string(v, '$[7]') AS t7, json_extract_string(v, '$[8]') AS t8,
     json_extract_string(v, '$[9]') AS t9, json_extract_string(v, '$[10]') AS t10, json_extract_string(v, '$[11]') AS t11,
     json_extract_string(v, '$[12]') AS t12, json_extract_string(v, '$[13]') AS t13, json_extract_string(v, '$[14]') AS t14,
-    json_extract_string(v, '$[15]') AS t15, json_extract_string(v, '$[16]') AS t16, json_extract_string(v, '$[17]') AS t17
+    json_extract_string(v, '$[15]') AS t15, json_extract_string(v, '$[16]') AS t16, json_extract_string(v, '$[17]') AS t17,
+    json_type(v, '$[12]') AS j12, json_type(v, '$[13]') AS j13, json_type(v, '$[17]') AS j17
   FROM state_vectors
 ), typed_vectors AS (
   SELECT source_file, snapshot_time, pos,
@@ -33,7 +34,7 @@ WITH state_docs AS (
     TRY_CAST(t13 AS DECIMAL(18,6)) AS geo_altitude, t14 AS squawk, TRY_CAST(t15 AS BOOLEAN) AS spi,
     CAST(trunc(TRY_CAST(t16 AS DECIMAL(38,10))) AS INTEGER) AS position_source,
     CAST(trunc(TRY_CAST(t17 AS DECIMAL(38,10))) AS INTEGER) AS category,
-    t0, t3, t4, t5, t6, t7, t9, t10, t11, t13, t16, t17
+    t0, t3, t4, t5, t6, t7, t9, t10, t11, t13, t16, t17, j12, j13, j17
   FROM slot_texts
 ), judged_vectors AS (
   SELECT *, CASE

@@ -11,7 +11,7 @@ from flightlake.plans import customers, flights, landing, messages, polls, table
 JOBS = [
     (flights, name)
     for name in (
-        "load_states country_summary daily_country_summary latest_position_per_aircraft hourly_traffic "
+        "load_states load_states_compat country_summary daily_country_summary latest_position_per_aircraft hourly_traffic "
         "flight_legs takeoffs_landings position_jumps emergency_squawks callsign_changes busiest_aircraft "
         "altitude_bands grid_density velocity_stats_by_country aircraft_activity track_distance "
         "stale_positions preview_rows flight_summary duplicate_keys_report load_rejects"
