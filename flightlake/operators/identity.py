@@ -41,7 +41,7 @@ def _ensure_checkpoint_dir(df: DataFrame) -> None:
         sc.setCheckpointDir(shared_dir(df.sparkSession))
 
 
-def connected_labels(edges: DataFrame, node: str = "icao24", link: str = "callsign", max_rounds: int = 100) -> DataFrame:
+def connected_labels(edges: DataFrame, node: str = "icao24", link: str = "callsign", max_rounds: int = 1000) -> DataFrame:
     """(node, label): label is the smallest node of the node's component in
     the bipartite graph `edges(node, link)`."""
     _ensure_checkpoint_dir(edges)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.casts import slot_json_type
 from flightlake.layouts import CORRUPT_JSON, STATE_LAYOUT
-from flightlake.operators import states
+from flightlake.operators import states, tracks
 from flightlake.session import materialize
 
 
@@ -87,18 +87,20 @@ def vector_lengths(docs: DataFrame) -> DataFrame:
 def snapshot_gaps(parsed: DataFrame, slot_seconds: int = 300) -> DataFrame:
     """Runs of poll slots with no parsable snapshot between present slots.
 
-    Works on the distinct slots only (one row per poll slot: 105,120 a year
-    at 5 minutes), so the single ordered pass is bounded by time, not by the
-    number of files.
+    Works on the distinct slots (one row per poll slot). Each slot's
+    previous present slot is found within its UTC day and, for a day's first
+    slot, from a one-row-per-day summary, so no task holds more than a day's
+    slots.
     """
     slot = F.col("snapshot_time") - F.pmod(F.col("snapshot_time"), F.lit(slot_seconds))
     present = (
         parsed.filter(F.col("parsed") & F.col("snapshot_time").isNotNull())
         .select(slot.alias("slot"))
         .distinct()
+        .withColumn("_all", F.lit(0))
     )
-    w = Window.orderBy("slot")
-    gaps = present.select(F.lag("slot").over(w).alias("t1"), F.col("slot").alias("t2"))
+    steps = tracks.with_previous(present, [], key="_all", order="slot")
+    gaps = steps.select(F.col("prev_slot").alias("t1"), F.col("slot").alias("t2"))
     return gaps.filter(F.col("t2") - F.col("t1") > slot_seconds).select(
         (F.col("t1") + slot_seconds).alias("gap_start"),
         (F.col("t2") - slot_seconds).alias("gap_end"),
@@ -106,13 +108,14 @@ def snapshot_gaps(parsed: DataFrame, slot_seconds: int = 300) -> DataFrame:
     )
 
 
-def late_files(parsed: DataFrame) -> DataFrame:
+def late_files(parsed: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Files that landed after some file with a later snapshot time had
     already landed; lag_s is landed_at minus snapshot time, floored.
 
-    The earliest landing per snapshot time is a small summary (one row per
-    poll); a running minimum over it, from the latest snapshot time down,
-    gives for each snapshot time the earliest landing of any later snapshot.
+    For each snapshot time we need the earliest landing among all later
+    snapshot times (a suffix minimum). It is taken within each UTC day of
+    snapshot time, over the earliest landing per snapshot time, and across
+    days from a one-row-per-day summary.
     """
     # One row per file, read twice below: computed once.
     files = materialize(
@@ -120,9 +123,18 @@ def late_files(parsed: DataFrame) -> DataFrame:
             "source_file", "snapshot_time", "landed_at"
         )
     )
-    per_time = files.groupBy("snapshot_time").agg(F.min("landed_at").alias("_first_landed"))
-    w = Window.orderBy(F.col("snapshot_time").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    later = per_time.select("snapshot_time", F.min("_first_landed").over(w).alias("_later_landed"))
+    day = F.floor(F.col("snapshot_time") / F.lit(bucket_seconds))
+    per_time = files.groupBy("snapshot_time").agg(F.min("landed_at").alias("_first")).withColumn("_day", day)
+    later_in_day = Window.partitionBy("_day").orderBy(F.col("snapshot_time").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    per_time = per_time.withColumn("_later_same_day", F.min("_first").over(later_in_day))
+    per_day = per_time.groupBy("_day").agg(F.min("_first").alias("_day_first"))
+    later_days = Window.orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select("_day", F.min("_day_first").over(later_days).alias("_later_days"))
+    later = per_time.join(per_day, "_day").select(
+        "snapshot_time", F.least("_later_same_day", "_later_days").alias("_later_landed")
+    )
     lag_us = F.unix_micros("landed_at") - F.col("snapshot_time") * F.lit(1000000)
     return (
         files.join(later, on="snapshot_time")

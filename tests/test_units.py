@@ -314,3 +314,49 @@ def test_record_arrays_sorted(spark, n):
     assert out.n_records == 4
     assert [(d["icao24"], d["time_position"]) for d in doc] == sorted((d["icao24"], d["time_position"]) for d in doc)
     assert list(doc[0]) == ["icao24", "callsign", "origin_country", "time_position", "longitude", "latitude", "altitude", "velocity"]
+
+
+# ------------------------------------------------------------ landing reports
+
+
+def test_gaps_and_late_files_across_days(spark):
+    day = 86400
+    base = 1741046400  # a UTC midnight
+    times = [base - 600, base - 300, base + 600, base + day + 300, base + 3 * day]
+    landed = [base - 590, base + 5000, base + 610, base + day + 310, base + 3 * day + 10]
+    rows = [(f"f{i}", True, t, dt.datetime.fromtimestamp(ld, dt.timezone.utc).replace(tzinfo=None))
+            for i, (t, ld) in enumerate(zip(times, landed))]
+    parsed = spark.createDataFrame(rows, "source_file string, parsed boolean, snapshot_time long, landed_at timestamp")
+    gaps = sorted(tuple(r) for r in quality.snapshot_gaps(parsed).collect())
+    want = []
+    for t1, t2 in zip(times, times[1:]):
+        if t2 - t1 > 300:
+            want.append((t1 + 300, t2 - 300, (t2 - t1) // 300 - 1))
+    assert gaps == want
+    late = sorted(r.source_file for r in quality.late_files(parsed).collect())
+    want_late = sorted(
+        f"f{i}" for i in range(len(times))
+        if any(times[j] > times[i] and landed[j] < landed[i] for j in range(len(times)))
+    )
+    assert late == want_late == ["f1"]
+
+
+def test_hotspot_assignments_are_nearest_centres(spark):
+    from flightlake.operators.models import hotspots
+
+    rng = random.Random(2)
+    rows = []
+    for i in range(300):
+        cx, cy = [(50.0, 15.0), (53.0, 22.0), (51.0, 19.0)][i % 3]
+        rows.append((f"a{i % 17}", i, Decimal(str(round(cx + rng.gauss(0, 0.2), 4))),
+                     Decimal(str(round(cy + rng.gauss(0, 0.2), 4))), False))
+    rows.append(("g", 999, Decimal("50.0"), Decimal("15.0"), True))  # on the ground: left out
+    df = spark.createDataFrame(rows, "icao24 string, time_position long, latitude decimal(18,6), longitude decimal(18,6), on_ground boolean")
+    clusters, assigned = hotspots(df, k=3)
+    centres = {c.cluster_id: (c.center_lat, c.center_lon) for c in clusters.collect()}
+    got = assigned.collect()
+    assert len(got) == 300
+    for r in got:
+        d = {k: (r.lat - la) ** 2 + (r.lon - lo) ** 2 for k, (la, lo) in centres.items()}
+        assert d[r.cluster] <= min(d.values()) + 1e-9
+    assert sum(c.n_positions for c in clusters.collect()) == 300
