@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.session import shared_dir
+from flightlake.session import ensure_checkpoint_dir
 
 
 def callsign_edges(table: DataFrame) -> DataFrame:
@@ -35,16 +35,10 @@ def callsign_edges(table: DataFrame) -> DataFrame:
     )
 
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-
-
 def connected_labels(edges: DataFrame, node: str = "icao24", link: str = "callsign", max_rounds: int = 1000) -> DataFrame:
     """(node, label): label is the smallest node of the node's component in
     the bipartite graph `edges(node, link)`."""
-    _ensure_checkpoint_dir(edges)
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select(node, link).checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     for _ in range(max_rounds):

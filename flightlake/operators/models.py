@@ -16,13 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.session import shared_dir
-
-
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
+from flightlake.session import ensure_checkpoint_dir
 
 
 def airborne_points(table: DataFrame) -> DataFrame:
@@ -42,7 +36,7 @@ def hotspots(table: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 30) ->
 
     Returns (clusters, assignments): one row per cluster with its centre,
     positions and distinct aircraft; and each position with its cluster."""
-    _ensure_checkpoint_dir(table)
+    ensure_checkpoint_dir(table.sparkSession)
     points = airborne_points(table).checkpoint()
     feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(feats)
@@ -93,7 +87,7 @@ def on_ground_classifier(rows: DataFrame, test_fraction: float = 0.2) -> DataFra
     known flag and score every row. Returns each row's key, the broadcast
     flag, the predicted flag, its probability and its split ('train',
     'test' or 'unlabeled')."""
-    _ensure_checkpoint_dir(rows)
+    ensure_checkpoint_dir(rows.sparkSession)
     data = ground_features(rows).withColumn(
         "split",
         F.when(F.col("on_ground").isNull(), "unlabeled").otherwise(

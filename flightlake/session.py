@@ -58,12 +58,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's checkpoint directory at the shared folder if it
+    has none yet; return it."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
+
+
 def materialize(df):
     """Write `df` to the shared checkpoint folder and return a DataFrame
     that reads it back. Use it before a plan reads the same expensive input
     more than once (self-joins), so the input is computed once, and to cut
     long lineage; a lost executor then recomputes from the written copy."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

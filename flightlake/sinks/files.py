@@ -21,7 +21,7 @@ def land_responses(responses: DataFrame, root: str, mode: str = "append") -> Non
     """Store the bodies of status-200 responses, unchanged, one document per
     line, in folders `fetch_date=YYYY-MM-DD`; write every other response as
     a failure result `{request_id, statusCode, body}` under `failures/`."""
-    out = polls.landing_outcomes(responses).join(responses.select("request_id", "body"), "request_id")
+    out = polls.landing_outcomes(responses, keep=("body",))
     stored = out.filter(F.col("stored") & F.col("body").isNotNull())
     stored.select("fetch_date", "body").write.mode(mode).partitionBy("fetch_date").text(f"{root}/landed")
     failed = out.filter(~F.col("stored")).select(

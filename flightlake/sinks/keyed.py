@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlake.layouts import KEY, LINEAGE, PARTITION_KEY, SORT_KEY
 from flightlake.operators import keyed
@@ -23,13 +24,21 @@ def write_keyed(
     partition_key: str = PARTITION_KEY,
     sort_key: str = SORT_KEY,
     buckets: int = 64,
+    split_seconds: int = 86400,
 ) -> DataFrame:
     """Create (or replace) table `name` at `path`, clustered into `buckets`
     by the partition key and sorted by (partition key, sort key) within each
-    bucket; one file per bucket. Returns the table."""
+    file. Returns the table.
+
+    Rows are first grouped by (bucket, day of the sort key), so each writing
+    task holds few buckets, and a bucket holding a very active key is written
+    by one task per day rather than by a single task; a bucket is then a few
+    files, one per such task."""
     spark = df.sparkSession
+    bucket = F.pmod(F.hash(F.col(partition_key)), F.lit(buckets))
+    day = F.floor(F.col(sort_key) / F.lit(split_seconds))
     (
-        df.repartition(buckets, partition_key)
+        df.repartition(bucket, day)
         .write.mode("overwrite")
         .format("parquet")
         .bucketBy(buckets, partition_key)
