@@ -128,3 +128,32 @@ def approx_altitude_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFra
             F.col("_q")[3].alias("p95"),
         )
     )
+
+
+def observed(rows: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """Rows with an observation time (last_contact), with `window_start`
+    the observation time floored to the window."""
+    lc = F.col("last_contact")
+    return rows.filter(lc.isNotNull()).withColumn("window_start", lc - F.pmod(lc, F.lit(window_seconds)))
+
+
+def five_minute_states(rows: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """Each aircraft's last state in each window of observation time: the
+    row with the greatest (last_contact, time_position, sequence_number,
+    pos). The batch form of the streaming view."""
+    from flightlake.operators import keyed
+
+    latest = keyed.latest_by_key(
+        observed(rows, window_seconds), ("window_start", "icao24"), ("last_contact", "time_position", "sequence_number", "pos")
+    )
+    return latest.select(
+        "window_start", "icao24", "last_contact", "time_position", "latitude", "longitude", "baro_altitude", "on_ground"
+    )
+
+
+def window_country_counts(rows: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """Positions and distinct aircraft per window of observation time and
+    origin country. The batch form of the streaming counter."""
+    return observed(rows, window_seconds).groupBy("window_start", "origin_country").agg(
+        F.count(F.lit(1)).alias("n_positions"), F.countDistinct("icao24").alias("n_aircraft")
+    )

@@ -38,18 +38,26 @@ def register_table(
     spark: SparkSession,
     name: str,
     root: str,
-    columns: Sequence[str] = CUSTOMER_COLUMNS,
+    columns: Sequence[str] | None = CUSTOMER_COLUMNS,
     partition: str = "dataload",
 ) -> DataFrame:
     """Register `name` over the CSV folders under `root`, partitioned by
-    `partition`, and make every existing folder visible. Re-registering
-    replaces the definition, never the files."""
+    `partition`, and make every existing folder visible. With `columns`
+    every column is text; with `columns=None` the column types are inferred
+    from the files (a pass over the data). Re-registering replaces the
+    definition, never the files."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    cols = text_schema([*columns, partition])
-    spark.sql(
-        f"CREATE TABLE {name} ({cols}) USING csv PARTITIONED BY ({partition}) "
-        f"LOCATION '{root}' OPTIONS (header 'true')"
-    )
+    if columns is None:
+        spark.sql(
+            f"CREATE TABLE {name} USING csv PARTITIONED BY ({partition}) "
+            f"LOCATION '{root}' OPTIONS (header 'true', inferSchema 'true')"
+        )
+    else:
+        cols = text_schema([*columns, partition])
+        spark.sql(
+            f"CREATE TABLE {name} ({cols}) USING csv PARTITIONED BY ({partition}) "
+            f"LOCATION '{root}' OPTIONS (header 'true')"
+        )
     spark.catalog.recoverPartitions(name)
     return spark.table(name)
 

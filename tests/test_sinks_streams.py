@@ -92,6 +92,8 @@ def test_catalog_sees_all_partitions_and_prunes(spark, odd_tables_dir, tmp_path)
     one = t.filter(F.col("dataload") == "20250302")
     assert "PartitionFilters" in plan_text(one) and "dataload=20250301" not in one.inputFiles()[0]
     assert len(one.inputFiles()) == 1
+    inferred = catalog.register_table(spark, "customers_inferred", root, columns=None)
+    assert inferred.count() == 3 and inferred.columns[-1] == "dataload"
 
 
 def test_keyed_layout_lookup_reads_one_bucket(spark, odd_tables_dir, tmp_path):

@@ -360,3 +360,30 @@ def test_hotspot_assignments_are_nearest_centres(spark):
         d = {k: (r.lat - la) ** 2 + (r.lon - lo) ** 2 for k, (la, lo) in centres.items()}
         assert d[r.cluster] <= min(d.values()) + 1e-9
     assert sum(c.n_positions for c in clusters.collect()) == 300
+
+
+def test_resolve_choice_branch_order(spark):
+    df = spark.createDataFrame(
+        [(("abc", None, None),), ((None, 17.9, None),), ((None, None, 5),), (("12", 3.0, 4),), ((None, None, None),)],
+        "v struct<string: string, double: double, int: int>",
+    )
+    got = df.select(
+        casts.resolve_choice("v").alias("s"), casts.resolve_choice("v", order=("int", "string"), to="long").alias("l")
+    ).collect()
+    assert [r.s for r in got] == ["abc", "17.9", "5", "12", None]
+    assert [r.l for r in got] == [None, None, 5, 4, None]
+
+
+def test_batch_window_views(spark):
+    from flightlake.operators import messages
+
+    rows = spark.createDataFrame(
+        [(1, 0, "a", 100, 1741000001, "X"), (2, 0, "a", 101, 1741000290, "X"), (3, 0, "b", 50, 1741000299, "Y"),
+         (4, 0, "a", 99, 1741000301, "X"), (5, 0, "c", 5, None, "X")],
+        "sequence_number long, pos int, icao24 string, time_position long, last_contact long, origin_country string",
+    ).selectExpr("*", "CAST(NULL AS DECIMAL(18,6)) AS latitude", "CAST(NULL AS DECIMAL(18,6)) AS longitude",
+                 "CAST(NULL AS DECIMAL(18,6)) AS baro_altitude", "CAST(NULL AS BOOLEAN) AS on_ground")
+    five = {(r.window_start, r.icao24): r.time_position for r in messages.five_minute_states(rows).collect()}
+    assert five == {(1740999900, "a"): 100, (1741000200, "a"): 99, (1741000200, "b"): 50}
+    counts = {(r.window_start, r.origin_country): (r.n_positions, r.n_aircraft) for r in messages.window_country_counts(rows).collect()}
+    assert counts == {(1740999900, "X"): (1, 1), (1741000200, "X"): (2, 1), (1741000200, "Y"): (1, 1)}
