@@ -48,16 +48,15 @@ def register_table(
     definition, never the files."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     if columns is None:
-        spark.sql(
-            f"CREATE TABLE {name} USING csv PARTITIONED BY ({partition}) "
-            f"LOCATION '{root}' OPTIONS (header 'true', inferSchema 'true')"
-        )
+        inferred = spark.read.option("header", "true").option("inferSchema", "true").csv(root).schema
+        data = [f"`{f.name}` {f.dataType.simpleString()}" for f in inferred.fields if f.name != partition]
+        cols = ", ".join([*data, f"`{partition}` STRING"])
     else:
         cols = text_schema([*columns, partition])
-        spark.sql(
-            f"CREATE TABLE {name} ({cols}) USING csv PARTITIONED BY ({partition}) "
-            f"LOCATION '{root}' OPTIONS (header 'true')"
-        )
+    spark.sql(
+        f"CREATE TABLE {name} ({cols}) USING csv PARTITIONED BY ({partition}) "
+        f"LOCATION '{root}' OPTIONS (header 'true')"
+    )
     spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
