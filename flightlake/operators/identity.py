@@ -5,15 +5,15 @@ a group is a connected component of that relation, named by its smallest
 icao24. The graph is the bipartite set of distinct (icao24, callsign) edges.
 
 Components are found by label propagation on DataFrames. Every aircraft
-starts with its own id as label. Each round, a callsign takes the smallest
+starts with its own id as label. Each iteration, a callsign takes the smallest
 label of its aircraft and an aircraft the smallest label of its callsigns;
 then each aircraft jumps to its label's label (the label is an aircraft of
-the same component, so this only shortens paths). Rounds repeat until no
-label changes. Each round is two grouped minimums and two equi-joins on
+the same component, so this only shortens paths). Iterations repeat until no
+label changes. Each iteration is two grouped minimums and two equi-joins on
 one-row-per-key tables: a callsign shared by many aircraft is
 pre-aggregated before the shuffle, and no pairs of aircraft are ever
-formed. The labels are checkpointed each round, so the plan does not grow
-with the number of rounds.
+formed. The labels are checkpointed each iteration, so the plan does not grow
+with the number of iterations.
 """
 
 from __future__ import annotations
@@ -35,13 +35,13 @@ def callsign_edges(table: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(edges: DataFrame, node: str = "icao24", link: str = "callsign", max_rounds: int = 1000) -> DataFrame:
+def connected_labels(edges: DataFrame, node: str = "icao24", link: str = "callsign", max_iterations: int = 1000) -> DataFrame:
     """(node, label): label is the smallest node of the node's component in
     the bipartite graph `edges(node, link)`."""
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select(node, link).checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
+    for _ in range(max_iterations):
         link_label = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("label"))
         hooked = edges.join(link_label, link).groupBy(node).agg(F.min("label").alias("label"))
         up = hooked.select(F.col(node).alias("label"), F.col("label").alias("_up"))
@@ -58,7 +58,7 @@ def connected_labels(edges: DataFrame, node: str = "icao24", link: str = "callsi
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    raise RuntimeError(f"labels did not settle within {max_iterations} iterations")
 
 
 def identity_groups(table: DataFrame) -> DataFrame:
