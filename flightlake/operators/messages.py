@@ -57,19 +57,21 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
-def typed_message_states(records: DataFrame, data: str = "data") -> tuple[DataFrame, DataFrame]:
+def typed_message_states(records: DataFrame, data: str = "data", extra=()) -> tuple[DataFrame, DataFrame]:
     """Every vector of the records' documents, typed as the snapshot loader
-    types them: (valid rows, rejects with sequence_number, pos and reason).
-    No box and no key dedup."""
-    docs = records.select("sequence_number", F.col(data).alias("doc"))
+    types them: (valid rows, rejects with sequence_number, pos and reason),
+    both also carrying the `extra` record columns. No box and no key
+    dedup."""
+    extra = list(extra)
+    docs = records.select("sequence_number", *extra, F.col(data).alias("doc"))
     parsed = states.parse_snapshots(docs)
     vectors = states.explode_states(parsed)
-    typed = states.type_states(vectors, STATE_LAYOUT, keep=["sequence_number", "snapshot_time", "pos"])
+    typed = states.type_states(vectors, STATE_LAYOUT, keep=["sequence_number", *extra, "snapshot_time", "pos"])
     good, bad = states.split_valid(typed)
-    good = good.withColumn("pos", F.col("pos").cast("int")).select(*MESSAGE_STATE_COLUMNS)
-    rejects = bad.select("sequence_number", F.col("pos").cast("int").alias("pos"), "reason").unionByName(
+    good = good.withColumn("pos", F.col("pos").cast("int")).select(*MESSAGE_STATE_COLUMNS, *extra)
+    rejects = bad.select("sequence_number", F.col("pos").cast("int").alias("pos"), "reason", *extra).unionByName(
         parsed.filter(~F.col("parsed")).select(
-            "sequence_number", F.lit(None).cast("int").alias("pos"), F.lit("corrupt_json").alias("reason")
+            "sequence_number", F.lit(None).cast("int").alias("pos"), F.lit("corrupt_json").alias("reason"), *extra
         )
     )
     return good, rejects

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -111,10 +111,29 @@ def current_states(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------- message stream
 
 
-def distinct_records(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop redeliveries of a record arriving within `delay` of the first one
-    (bounded state); readers remove any later copy."""
-    return records.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(["sequence_number"])
+def first_deliveries(records: DataFrame, delay: str = "1 hour", horizon_seconds: int = 86400) -> DataFrame:
+    """The earliest delivery of each record, as a stateful stream.
+
+    Deliveries are grouped by sequence number in sliding windows of arrival
+    time, two horizons long and one horizon apart, and each group keeps its
+    earliest delivery. A group is emitted only when that earliest delivery
+    lies in the second half of its window. A first delivery at time t is
+    thus emitted from exactly one window (the one ending within a horizon
+    after t), and a redelivery within a horizon of it always shares that
+    window or lands in the first half of a later one, so it is never emitted
+    on its own; at most it re-emits the first delivery unchanged. The
+    watermark on arrival time lets Spark drop the state of closed windows,
+    so state holds about two horizons of records."""
+    h = int(horizon_seconds)
+    first = F.min_by(F.struct("shard_id", "partition_key", "arrival_time", "data"), F.col("arrival_time"))
+    second_half = F.unix_micros(F.col("_f.arrival_time")) >= F.unix_micros(F.col("_w.start")) + h * 1_000_000
+    return (
+        records.withWatermark("arrival_time", delay)
+        .groupBy(F.window("arrival_time", f"{2 * h} seconds", f"{h} seconds").alias("_w"), "sequence_number")
+        .agg(first.alias("_f"))
+        .filter(second_half)
+        .select("sequence_number", "_f.shard_id", "_f.partition_key", "_f.arrival_time", "_f.data")
+    )
 
 
 def typed_messages(records: DataFrame) -> DataFrame:
@@ -123,24 +142,49 @@ def typed_messages(records: DataFrame) -> DataFrame:
     return good
 
 
-def stream_message_etl(records: DataFrame, out: str, checkpoint: str, delay: str = "1 hour", **trigger) -> StreamingQuery:
-    """Type every vector of each distinct record: valid rows to
+def stream_message_etl(records: DataFrame, out: str, checkpoint: str, delay: str = "1 hour", horizon_seconds: int = 86400, **trigger) -> StreamingQuery:
+    """Type every vector of each record's first delivery: valid rows to
     `out/rows/batch_id=N`, rejects (with sequence_number and reason) to
-    `out/rejects/batch_id=N`."""
+    `out/rejects/batch_id=N`, both with the delivery's arrival_time."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = batch.dropDuplicates(["sequence_number"])
-        good, bad = messages.typed_message_states(first)
+        good, bad = messages.typed_message_states(batch, extra=("arrival_time",))
         keyed_sink.write_batch(good, f"{out}/rows", batch_id)
         keyed_sink.write_batch(bad, f"{out}/rejects", batch_id)
 
-    return start(distinct_records(records, delay), write, checkpoint, **trigger)
+    return start(first_deliveries(records, delay, horizon_seconds), write, checkpoint, output_mode="update", **trigger)
+
+
+def _earliest_arrival(rows: DataFrame) -> DataFrame:
+    """Rows of each record's earliest delivery (a record's deliveries are a
+    handful of rows, so the per-record window is small)."""
+    w = Window.partitionBy("sequence_number")
+    return (
+        rows.withColumn("_first", F.min("arrival_time").over(w))
+        .filter(F.col("arrival_time") == F.col("_first"))
+        .drop("_first")
+    )
 
 
 def message_rows(spark: SparkSession, out: str) -> DataFrame:
-    """Typed message rows over every batch, one per (sequence_number, pos)."""
+    """Typed message rows over every batch: the first delivery of each
+    record, one row per (sequence_number, pos)."""
     rows = spark.read.parquet(f"{out}/rows").drop("batch_id")
-    return rows.dropDuplicates(["sequence_number", "pos"]).select(*messages.MESSAGE_STATE_COLUMNS)
+    first = _earliest_arrival(rows).dropDuplicates(["sequence_number", "pos"])
+    return first.select(*messages.MESSAGE_STATE_COLUMNS)
+
+
+def message_rejects(spark: SparkSession, out: str) -> DataFrame:
+    rows = spark.read.parquet(f"{out}/rejects").drop("batch_id")
+    return _earliest_arrival(rows).dropDuplicates(["sequence_number", "pos", "reason"])
+
+
+def message_row_stream(spark: SparkSession, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The typed rows written by `stream_message_etl` under `out`, read as a
+    stream as their batches complete. They are first deliveries only; a
+    record may appear again, unchanged, when a redelivery re-emits it."""
+    schema = spark.read.parquet(f"{out}/rows").drop("batch_id").schema
+    return read_table_stream(spark, f"{out}/rows/*", schema, max_files_per_trigger)
 
 
 # ------------------------------------------------------ windowed and latest

@@ -176,3 +176,26 @@ def test_stream_messages_count_redeliveries_once(spark, tmp_path):
     rejects = spark.read.parquet(f"{out}/rejects").collect()
     assert [(r.sequence_number, r.reason) for r in rejects] == [(2, "corrupt_json")]
     assert messages.MESSAGE_STATE_COLUMNS == tuple(jobs.message_rows(spark, out).columns)
+
+
+def test_stream_redelivery_across_midnight_is_never_emitted(spark, tmp_path):
+    # Made-up records: the redelivery of record 1 carries different data and
+    # arrives an hour later, on the next day.
+    def doc(squawk):
+        return json.dumps({"time": 1741000000, "states": [["a1", "X", "Y", 1741000000, 1741000001, 20.0, 51.0, 100.0,
+                                                           False, 1.0, 1.0, 0.0, None, 100.0, squawk, False, 0]]})
+
+    midnight = dt.datetime(2025, 3, 4)
+    schema = "sequence_number long, shard_id string, partition_key string, arrival_time timestamp, data string"
+    first = spark.createDataFrame([(1, "s0", "a1", midnight - dt.timedelta(minutes=30), doc("1000"))], schema)
+    again = spark.createDataFrame(
+        [(1, "s0", "a1", midnight + dt.timedelta(minutes=30), doc("2000")),
+         (3, "s0", "a1", midnight + dt.timedelta(minutes=40), doc("3000"))], schema)
+    inp, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i, chunk in enumerate((first, again)):
+        _write_chunk(chunk, f"{inp}/c{i}")
+        jobs.run(jobs.stream_message_etl(jobs.read_table_stream(spark, f"{inp}/c*", first.schema), out, ckpt))
+    written = spark.read.parquet(f"{out}/rows").select("sequence_number", "squawk").distinct().collect()
+    assert sorted(written) == [(1, "1000"), (3, "3000")]
+    rows = jobs.message_rows(spark, out).collect()
+    assert sorted((r.sequence_number, r.squawk) for r in rows) == [(1, "1000"), (3, "3000")]
