@@ -122,8 +122,23 @@ def type_states(
     """
     keep = [c for c in (keep if keep is not None else exploded.columns) if c != "state"]
     state = F.col("state")
-    texts = {s.name: casts.slot_text(_slot_value(state, s)) for s in layout}
-    typed = {s.name: typed_slot(texts[s.name], s.kind) for s in layout}
+    # Slot texts, then typed values, are each computed once per vector in a
+    # one-row generator: the reject and box filters that follow refer to
+    # plain columns, so pushing them down copies no cast or pattern match.
+    text_cols = {s.name: f"_text_{s.index}" for s in layout}
+    value_cols = {s.name: f"_value_{s.index}" for s in layout}
+    text_exprs = {text_cols[s.name]: casts.slot_text(_slot_value(state, s)) for s in layout}
+    if compat and "sensors" in text_cols:
+        sensors = next(s for s in layout if s.name == "sensors")
+        text_exprs["_sensors_is_array"] = F.schema_of_variant(_slot_value(state, sensors)).startswith("ARRAY")
+    with_texts = evaluate_once(exploded, keep, **text_exprs)
+    texts = {s.name: F.col(text_cols[s.name]) for s in layout}
+    with_values = evaluate_once(
+        with_texts,
+        with_texts.columns,
+        **{value_cols[s.name]: typed_slot(texts[s.name], s.kind) for s in layout},
+    )
+    typed = {s.name: F.col(value_cols[s.name]) for s in layout}
 
     names = {s.name for s in layout}
     faults: list[tuple[Column, str]] = []
@@ -143,18 +158,16 @@ def type_states(
 
     out = dict(typed)
     if compat:
-        value = {s.name: _slot_value(state, s) for s in layout}
         for flag in ("on_ground", "spi"):
             if flag in out:
                 out[flag] = F.lit(None).cast("boolean")
         if "sensors" in out:
-            is_array = F.schema_of_variant(value["sensors"]).startswith("ARRAY")
-            out["sensors"] = F.when(~is_array, texts["sensors"])
+            out["sensors"] = F.when(~F.col("_sensors_is_array"), texts["sensors"])
         for name in ("geo_altitude", "category"):
             if name in out:
                 out[name] = texts[name]
 
-    return exploded.select(
+    return with_values.select(
         *keep,
         *[out[s.name].alias(s.name) for s in layout],
         reason.alias("reject_reason"),
