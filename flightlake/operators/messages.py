@@ -100,15 +100,19 @@ def message_lag(records: DataFrame, late_s: int = 600) -> DataFrame:
     )
 
 
-def approx_aircraft_per_hour(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct aircraft per UTC hour and origin country. Each
-    group keeps a fixed-size sketch, merged across tasks, so a hot hour or
-    country costs no more memory than a quiet one."""
+def approx_aircraft_per_hour(rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct aircraft per UTC hour and origin country.
+
+    Each group keeps an HLL sketch of 2^lg_config_k buckets, merged across
+    tasks, so a hot hour or country costs no more memory than a quiet one.
+    The relative standard error is about 1.04 / sqrt(2^lg_config_k), 0.8%
+    at the default; a group with few aircraft is held as a short list of
+    hashes and counted almost exactly, so small groups stay cheap."""
     hour = F.col("time_position") - F.pmod(F.col("time_position"), F.lit(3600))
     return (
         rows.filter(F.col("time_position").isNotNull())
         .groupBy(hour.alias("hour_start"), "origin_country")
-        .agg(F.approx_count_distinct("icao24", rsd).alias("approx_aircraft"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("icao24", lg_config_k)).alias("approx_aircraft"))
     )
 
 

@@ -387,3 +387,25 @@ def test_batch_window_views(spark):
     assert five == {(1740999900, "a"): 100, (1741000200, "a"): 99, (1741000200, "b"): 50}
     counts = {(r.window_start, r.origin_country): (r.n_positions, r.n_aircraft) for r in messages.window_country_counts(rows).collect()}
     assert counts == {(1740999900, "X"): (1, 1), (1741000200, "X"): (2, 1), (1741000200, "Y"): (1, 1)}
+
+
+# ------------------------------------------------------ approximate aggregates
+
+
+def test_distinct_aircraft_sketch_within_bounds(spark):
+    from flightlake.operators import messages
+
+    hour = 1741046400
+    big = spark.range(20000).select(
+        (F.lit(hour) + F.col("id") % 3600).alias("time_position"),
+        F.lit("Poland").alias("origin_country"),
+        F.format_string("a%05d", F.col("id") % 7000).alias("icao24"),
+    )
+    small = spark.createDataFrame(
+        [(hour + 5, None, "b1"), (hour + 6, None, "b2"), (hour + 7, None, "b1"), (None, None, "b3")],
+        "time_position long, origin_country string, icao24 string",
+    )
+    got = {(r.hour_start, r.origin_country): r.approx_aircraft for r in messages.approx_aircraft_per_hour(big.unionByName(small)).collect()}
+    assert set(got) == {(hour, "Poland"), (hour, None)}
+    assert abs(got[(hour, "Poland")] - 7000) <= 0.05 * 7000
+    assert got[(hour, None)] == 2
