@@ -7,6 +7,8 @@ files. All are aggregations with a partial step before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,21 +49,39 @@ def load_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def reject_rows(docs: DataFrame, lineage: Sequence[str] = ("source_file",)) -> DataFrame:
+    """One row per rejected vector (its first fault) and one `corrupt_json`
+    row per unparsable file, with the document's `lineage` columns."""
+    lineage = list(lineage)
+    parsed = states.parse_snapshots(docs)
+    exploded = states.explode_states(parsed)
+    typed = states.type_states(exploded, STATE_LAYOUT, keep=lineage)
+    bad = typed.filter(F.col("reject_reason").isNotNull()).select(*lineage, F.col("reject_reason").alias("reason"))
+    corrupt = parsed.filter(~F.col("parsed")).select(*lineage, F.lit(CORRUPT_JSON).alias("reason"))
+    return bad.unionByName(corrupt)
+
+
 def reject_summary(docs: DataFrame) -> DataFrame:
     """Rejected rows by reason (first fault per vector); an unparsable file
     counts once as corrupt_json."""
-    parsed = states.parse_snapshots(docs)
-    exploded = states.explode_states(parsed)
-    typed = states.type_states(exploded, STATE_LAYOUT, keep=["source_file"])
-    bad = typed.filter(F.col("reject_reason").isNotNull()).select(
-        "source_file", F.col("reject_reason").alias("reason")
-    )
-    corrupt = parsed.filter(~F.col("parsed")).select("source_file", F.lit(CORRUPT_JSON).alias("reason"))
-    return bad.unionByName(corrupt).groupBy("reason").agg(
+    return reject_rows(docs).groupBy("reason").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("source_file").alias("n_files")
     )
 
 
+def reject_trend(docs: DataFrame) -> DataFrame:
+    """Rejects per UTC day of landing and reason, with the number of files
+    they came from: feed quality over time. Counted as in `reject_summary`;
+    the day is taken from the epoch seconds, whatever the session time
+    zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("landed_at")) / F.lit(86400)).cast("int"))
+    return (
+        reject_rows(docs, ("source_file", "landed_at"))
+        .groupBy(day.alias("landing_day"), "reason")
+        .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("source_file").alias("n_files"))
+    )
+
+
 def profile_slots(docs: DataFrame) -> DataFrame:
     """Count the JSON types (string, number, boolean, null, array, object)
     found at each slot position, over every vector of the parsable files."""

@@ -72,6 +72,22 @@ REJECT_SUMMARY_SQL = STATE_TABLE_SQL + """
 SELECT reason, count(*) AS n, count(DISTINCT source_file) AS n_files FROM reasons GROUP BY reason"""
 
 
+def reject_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected snapshot rows per UTC day of landing and reason, to watch
+    the feed's quality over time."""
+    return quality.reject_trend(snapshot_documents(spark, tables_dir))
+
+
+REJECT_TREND_SQL = STATE_TABLE_SQL + """
+, landed AS (SELECT DISTINCT file_name AS source_file, landed_at FROM snapshot_docs),
+reasons AS (
+  SELECT reason, source_file FROM judged_vectors WHERE reason IS NOT NULL
+  UNION ALL
+  SELECT 'corrupt_json', file_name FROM snapshot_docs WHERE starts_with(file_name, 'states/') AND NOT json_valid(doc))
+SELECT CAST(l.landed_at AS DATE) AS landing_day, reason, count(*) AS n, count(DISTINCT r.source_file) AS n_files
+FROM reasons r JOIN landed l USING (source_file) GROUP BY 1, 2"""
+
+
 def profile_slot_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which JSON types occur at each slot of the state vectors."""
     return quality.profile_slots(snapshot_documents(spark, tables_dir))

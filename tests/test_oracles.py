@@ -19,7 +19,7 @@ JOBS = [
 ] + [
     (landing, name)
     for name in (
-        "distinct_files load_report reject_summary profile_slot_types vector_length_profile "
+        "distinct_files load_report reject_summary reject_trend profile_slot_types vector_length_profile "
         "snapshot_gaps late_files load_key_pairs"
     ).split()
 ] + [
