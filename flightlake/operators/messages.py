@@ -9,6 +9,8 @@ micro-batch of a stream alike.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,21 +42,19 @@ MESSAGE_STATE_COLUMNS = (
 )
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """One row per sequence_number: the earliest delivery's fields, and how
-    many deliveries there were. A record has at most a few deliveries, so the
-    groups are small whatever the key skew of the stream."""
-    first = F.min_by(F.struct("shard_id", "partition_key", "arrival_time", "data"), F.col("arrival_time"))
+DELIVERY_COLUMNS = ("shard_id", "partition_key", "arrival_time", "data")
+
+
+def first_deliveries(messages: DataFrame, columns: Sequence[str] = DELIVERY_COLUMNS) -> DataFrame:
+    """One row per sequence_number: the earliest delivery's `columns`, and
+    how many deliveries there were. A record has at most a few deliveries,
+    so the groups are small whatever the key skew of the stream. Only the
+    named columns cross the shuffle; leave out the payload when it is not
+    needed."""
+    first = F.min_by(F.struct(*columns), F.col("arrival_time"))
     return messages.groupBy("sequence_number").agg(
         first.alias("_f"), F.count(F.lit(1)).alias("n_deliveries")
-    ).select(
-        "sequence_number",
-        "_f.shard_id",
-        "_f.partition_key",
-        "_f.arrival_time",
-        "_f.data",
-        "n_deliveries",
-    )
+    ).select("sequence_number", *[F.col("_f." + c).alias(c) for c in columns], "n_deliveries")
 
 
 def typed_message_states(records: DataFrame, data: str = "data", extra=()) -> tuple[DataFrame, DataFrame]:
@@ -77,16 +77,21 @@ def typed_message_states(records: DataFrame, data: str = "data", extra=()) -> tu
     return good, rejects
 
 
-def message_lag(records: DataFrame, late_s: int = 600) -> DataFrame:
+def message_lag(deliveries: DataFrame, late_s: int = 600) -> DataFrame:
     """Delivery latency per shard and hour of the payload time, over first
-    deliveries whose payload parses and carries a time."""
+    deliveries whose payload parses and carries a time.
+
+    The payload time is read from every delivery before the records are
+    deduplicated, so only the shard, arrival time and payload time cross
+    the shuffle, not the payload."""
     j = F.from_json(
         F.col("data"),
         "time STRING, _corrupt_record STRING",
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
     t = F.when(j.getField("_corrupt_record").isNull(), j.getField("time").try_cast("decimal(38,6)"))
-    d = states.evaluate_once(records, ["shard_id", "arrival_time"], _t=t).filter(F.col("_t").isNotNull())
+    timed = states.evaluate_once(deliveries, ["sequence_number", "shard_id", "arrival_time"], _t=t)
+    d = first_deliveries(timed, ("shard_id", "arrival_time", "_t")).filter(F.col("_t").isNotNull())
     lag = F.unix_micros("arrival_time").cast("double") / F.lit(1e6) - F.col("_t").cast("double")
     hour = (F.floor(F.col("_t") / 3600) * 3600).cast("bigint")
     return (

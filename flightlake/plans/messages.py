@@ -25,8 +25,10 @@ def message_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each record's first delivery and its number of deliveries."""
-    return _records(spark, tables_dir).drop("data")
+    """Each record's first delivery and its number of deliveries (without
+    the payload, which is therefore never shuffled)."""
+    deliveries = read_table(spark, tables_dir, "flight_messages")
+    return messages.first_deliveries(deliveries, ("shard_id", "partition_key", "arrival_time"))
 
 
 MESSAGE_DEDUP_SQL = """
@@ -38,7 +40,7 @@ FROM flight_messages GROUP BY sequence_number"""
 
 def message_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery latency per shard and hour of the payload time."""
-    return messages.message_lag(_records(spark, tables_dir))
+    return messages.message_lag(read_table(spark, tables_dir, "flight_messages"))
 
 
 _FIRST_SQL = """
