@@ -226,13 +226,14 @@ def five_minute_states(spark: SparkSession, out: str) -> DataFrame:
 def stream_country_counts(rows: DataFrame, out: str, checkpoint: str, delay: str = "1 day", **trigger) -> StreamingQuery:
     """Live positions per (5-minute window, country, aircraft); updated
     counts are written each batch. A position is counted once per
-    (sequence_number, pos), so redelivered records do not count twice; the
-    set kept per aircraft and window is bounded by its reports in 5
-    minutes."""
+    (sequence_number, pos): repeated copies are dropped first, with one
+    small state row per position kept until the watermark passes it, so a
+    busy aircraft's state does not grow into one large row."""
     agg = (
         _observed(rows, delay)
+        .dropDuplicatesWithinWatermark(["sequence_number", "pos"])
         .groupBy(F.window("observed_at", WINDOW).alias("w"), "origin_country", "icao24")
-        .agg(F.size(F.collect_set(F.struct("sequence_number", "pos"))).cast("bigint").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
         .select(F.unix_seconds(F.col("w.start")).alias("window_start"), "origin_country", "icao24", "n")
     )
     return start(agg, lambda b, i: keyed_sink.write_batch(b, out, i), checkpoint, output_mode="update", **trigger)

@@ -199,3 +199,19 @@ def test_stream_redelivery_across_midnight_is_never_emitted(spark, tmp_path):
     assert sorted(written) == [(1, "1000"), (3, "3000")]
     rows = jobs.message_rows(spark, out).collect()
     assert sorted((r.sequence_number, r.squawk) for r in rows) == [(1, "1000"), (3, "3000")]
+
+
+def test_stream_country_counts_count_each_position_once(spark, tmp_path):
+    # Made-up typed rows; the second batch repeats position (1, 0) and adds
+    # one new position of the same aircraft in the same window.
+    schema = "sequence_number long, pos int, icao24 string, origin_country string, last_contact long"
+    first = spark.createDataFrame([(1, 0, "a1", "Poland", 1741000000), (1, 1, "a2", None, 1741000010)], schema)
+    second = spark.createDataFrame([(1, 0, "a1", "Poland", 1741000000), (2, 0, "a1", "Poland", 1741000100)], schema)
+    inp, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i, chunk in enumerate((first, second)):
+        _write_chunk(chunk, f"{inp}/c{i}")
+        jobs.run(jobs.stream_country_counts(jobs.read_table_stream(spark, f"{inp}/c*", first.schema), out, ckpt))
+    got = {tuple(r) for r in jobs.country_counts(spark, out).select(
+        "window_start", "origin_country", "n_positions", "n_aircraft").collect()}
+    window = 1741000000 - 1741000000 % 300
+    assert got == {(window, "Poland", 2, 1), (window, None, 1, 1)}
