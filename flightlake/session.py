@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 # coalesces small shuffle partitions toward the advisory size and splits
 # skewed join partitions; a generous shuffle partition count for AQE to
 # coalesce from; input splits of 256 MB; checkpoint files removed once their
-# DataFrame is gone; bucket pruning kept for key lookups on the keyed table.
+# DataFrame is gone; bucket pruning kept for key lookups on the keyed table;
+# streaming state in RocksDB (on local disk, not the executor heap) with
+# changelog checkpoints, so a day of windowed state stays cheap to commit.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -27,6 +29,8 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 
