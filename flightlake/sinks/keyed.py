@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlake.layouts import KEY, LINEAGE, PARTITION_KEY, SORT_KEY
@@ -67,6 +67,24 @@ def read_batches(spark: SparkSession, root: str, keys: Sequence[str] = KEY, orde
     return keyed.latest_by_key(rows, keys, order)
 
 
+def batch_changes(spark: SparkSession, root: str, keys: Sequence[str] = KEY, order: Sequence = LINEAGE) -> DataFrame:
+    """Per batch folder under `root`, the rows that became the current row
+    of their key: `change` is `insert` when no earlier batch held the key
+    and `replace` when the row wins over the best row of the earlier
+    batches (by `order`, as the readers decide) and differs from it. A
+    replayed or repeated row that changes nothing is not reported.
+
+    One window per key over its batches; a key appears in few batches, so
+    each group is small whatever the size of the table."""
+    rows = spark.read.parquet(root)
+    values = [c for c in rows.columns if c not in ("batch_id", *keys, *order)]
+    ranked = F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in values]))
+    earlier = Window.partitionBy(*keys).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    best_before = F.max(ranked).over(earlier)
+    change = F.when(best_before.isNull(), F.lit("insert")).when(ranked > best_before, F.lit("replace"))
+    return rows.withColumn("change", change).filter(F.col("change").isNotNull())
+
+
 def compact(spark: SparkSession, root: str, out: str, keys: Sequence[str] = KEY, order: Sequence = LINEAGE) -> DataFrame:
     """Merge all batch folders under `root` into one table at the new path
     `out`. The batch folders are left as they are, so readers can use them

@@ -108,6 +108,14 @@ def current_states(spark: SparkSession, out: str) -> DataFrame:
     return keyed_sink.read_batches(spark, f"{out}/table").select(*load.STATE_TABLE_COLUMNS)
 
 
+def state_changes(spark: SparkSession, out: str) -> DataFrame:
+    """Per batch of `stream_load_states`, the state-table rows it inserted
+    or replaced, with `batch_id` and `change`, for consumers that follow
+    the table incrementally."""
+    changes = keyed_sink.batch_changes(spark, f"{out}/table")
+    return changes.select("batch_id", "change", *load.STATE_TABLE_COLUMNS)
+
+
 # ---------------------------------------------------------- message stream
 
 

@@ -215,3 +215,18 @@ def test_stream_country_counts_count_each_position_once(spark, tmp_path):
         "window_start", "origin_country", "n_positions", "n_aircraft").collect()}
     window = 1741000000 - 1741000000 % 300
     assert got == {(window, "Poland", 2, 1), (window, None, 1, 1)}
+
+
+def test_batch_changes_report_inserts_and_replacements_once(spark, tmp_path):
+    # Made-up keyed rows in three batch folders.
+    schema = "icao24 string, time_position long, snapshot_time long, source_file string, pos int, latitude double"
+    batches = [
+        [("a", 1, 10, "f1", 0, 50.0), ("b", 1, 10, "f1", 1, 51.0)],
+        [("a", 1, 20, "f2", 0, 50.5), ("b", 1, 10, "f1", 1, 51.0), ("c", 2, 20, "f2", 1, 52.0)],
+        [("a", 1, 5, "f0", 0, 49.0), ("c", 2, 30, "f3", 0, None)],
+    ]
+    root = str(tmp_path / "table")
+    for i, rows in enumerate(batches):
+        keyed_sink.write_batch(spark.createDataFrame(rows, schema), root, i)
+    got = sorted((r.batch_id, r.icao24, r.change) for r in keyed_sink.batch_changes(spark, root).collect())
+    assert got == [(0, "a", "insert"), (0, "b", "insert"), (1, "a", "replace"), (1, "c", "insert"), (2, "c", "replace")]
