@@ -128,6 +128,40 @@ def snapshot_gaps(parsed: DataFrame, slot_seconds: int = 300) -> DataFrame:
     )
 
 
+def poll_coverage(parsed: DataFrame, slot_seconds: int = 300) -> DataFrame:
+    """Per UTC day of snapshot time: how many of the day's poll slots have a
+    parsable snapshot (n_slots), how many such files landed (n_files, repeats
+    included) and the share of the day's slots covered.
+
+    Every day from the first to the last one with a snapshot is listed, so a
+    day the poller missed entirely shows as zero. Counting per (day, slot)
+    first keeps the shuffle to at most one row per slot per map task, however
+    many files a single day holds; the day list is one row per day.
+    """
+    slots_per_day = 86400 // slot_seconds
+    t = F.col("snapshot_time")
+    slot = t - F.pmod(t, F.lit(slot_seconds))
+    per_slot = (
+        parsed.filter(F.col("parsed") & t.isNotNull())
+        .select(slot.alias("slot"))
+        .groupBy(F.floor(F.col("slot") / 86400).alias("day_n"), "slot")
+        .agg(F.count(F.lit(1)).alias("n_files"))
+    )
+    per_day = per_slot.groupBy("day_n").agg(
+        F.count(F.lit(1)).alias("n_slots"), F.sum("n_files").alias("n_files")
+    )
+    days = per_day.agg(F.min("day_n").alias("lo"), F.max("day_n").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi")).alias("day_n")
+    )
+    n_slots = F.coalesce(F.col("n_slots"), F.lit(0)).cast("bigint")
+    return days.join(per_day, "day_n", "left").select(
+        F.date_from_unix_date(F.col("day_n").cast("int")).alias("day"),
+        n_slots.alias("n_slots"),
+        F.coalesce(F.col("n_files"), F.lit(0)).cast("bigint").alias("n_files"),
+        (n_slots / F.lit(float(slots_per_day))).alias("coverage"),
+    )
+
+
 def late_files(parsed: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Files that landed after some file with a later snapshot time had
     already landed; lag_s is landed_at minus snapshot time, floored.

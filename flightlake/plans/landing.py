@@ -134,6 +134,24 @@ SELECT t1 + 300 AS gap_start, t2 - 300 AS gap_end, CAST((t2 - t1) / 300 - 1 AS B
 FROM pairs WHERE t2 - t1 > 300"""
 
 
+def poll_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each UTC day's 5-minute poll slots with a landed snapshot."""
+    parsed = states.parse_snapshots(snapshot_documents(spark, tables_dir))
+    return quality.poll_coverage(parsed)
+
+
+POLL_COVERAGE_SQL = STATE_DOCS_SQL + """
+, slots AS (SELECT snapshot_time - (snapshot_time % 300) AS slot FROM state_docs
+            WHERE parsed AND snapshot_time IS NOT NULL),
+per_day AS (SELECT CAST(floor(slot / 86400) AS BIGINT) AS d, count(DISTINCT slot) AS n_slots, count(*) AS n_files
+            FROM slots GROUP BY 1),
+days AS (SELECT unnest(range(min(d), max(d) + 1)) AS d FROM per_day)
+SELECT CAST(DATE '1970-01-01' + CAST(days.d AS INTEGER) AS DATE) AS day,
+       CAST(coalesce(n_slots, 0) AS BIGINT) AS n_slots, CAST(coalesce(n_files, 0) AS BIGINT) AS n_files,
+       CAST(coalesce(n_slots, 0) AS DOUBLE) / 288 AS coverage
+FROM days LEFT JOIN per_day USING (d)"""
+
+
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that landed after a file with a later snapshot time."""
     parsed = states.parse_snapshots(snapshot_documents(spark, tables_dir))

@@ -20,7 +20,7 @@ JOBS = [
     (landing, name)
     for name in (
         "distinct_files load_report reject_summary reject_trend profile_slot_types vector_length_profile "
-        "snapshot_gaps late_files load_key_pairs"
+        "snapshot_gaps poll_coverage late_files load_key_pairs"
     ).split()
 ] + [
     (polls, name)
