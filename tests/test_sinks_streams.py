@@ -230,3 +230,24 @@ def test_batch_changes_report_inserts_and_replacements_once(spark, tmp_path):
         keyed_sink.write_batch(spark.createDataFrame(rows, schema), root, i)
     got = sorted((r.batch_id, r.icao24, r.change) for r in keyed_sink.batch_changes(spark, root).collect())
     assert got == [(0, "a", "insert"), (0, "b", "insert"), (1, "a", "replace"), (1, "c", "insert"), (2, "c", "replace")]
+
+
+def test_incremental_runs_load_only_new_files(spark, odd_tables_dir, tmp_path):
+    from flightlake.plans import incremental
+
+    docs = read_table(spark, odd_tables_dir, "snapshot_docs").filter(F.col("file_name").startswith("states/"))
+    docs = docs.select(F.col("file_name").alias("source_file"), "landed_at", "doc")
+    times = sorted(r.landed_at for r in docs.select("landed_at").collect())
+    cut = times[len(times) // 2]
+    root = str(tmp_path / "stored")
+    incremental.load_new_files(spark, docs.filter(F.col("landed_at") <= F.lit(cut)), root)
+    incremental.load_new_files(spark, docs, root)
+    table = incremental.load_new_files(spark, docs, root)
+    full = load.load_states(docs)[0]
+    assert sorted(table.collect()) == sorted(full.collect())
+    runs = sorted(tuple(r) for r in spark.read.parquet(root + "/runs").collect())
+    assert [r[0] for r in runs] == [0, 1]
+    second = spark.read.parquet(root + "/table/batch_id=1").select("source_file").distinct()
+    late = docs.filter(F.col("landed_at") > F.lit(cut)).select("source_file")
+    assert second.subtract(late).count() == 0
+    assert len(glob.glob(root + "/table/batch_id=*")) == 2
