@@ -2,19 +2,58 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import mixing, quality_rules, sharding
+from flightlake.llm import bpe, licenses, mixing, quality_rules, sharding, token_counts, topk
 
 SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
+CONTEXT_TOKENS = 4096
+VECTOR_SCALE, NEIGHBOURS = 1024, 10
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def vocabulary(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """For every hundredth vector the 10 others with the highest inner product."""
+    rows = table(spark, tables, "embeddings")
+    vectors = rows.select(F.col("vec_id").alias("id"), topk.integer_vector(F.col("embedding"), VECTOR_SCALE).alias("vector"))
+    found = topk.search(vectors, vectors.where("id % 100 = 0"), NEIGHBOURS)
+    return found.withColumn("rank", F.col("rank").cast("int"))
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents encoded as byte-level BPE ids and decoded again, with a digest of either."""
+    path = vocabulary("byte_bpe_50k.tiktoken")
+    encoded = bpe.encode_documents(table(spark, tables, "documents"), path)
+    return bpe.decode_documents(encoded, path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Known licenses and license notices in all documents."""
+    return licenses.scan_licenses(table(spark, tables, "documents"), licenses.known_licenses(spark))
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Token counts of all documents, and whether they exceed a context of 4,096."""
+    return token_counts.count_tokens(table(spark, tables, "documents"), vocabulary("piece_bpe_32k.model"), CONTEXT_TOKENS)
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in 40 shards of near-equal bytes."""
     shards = sharding.shard_documents(table(spark, tables, "documents"), SHARDS)
