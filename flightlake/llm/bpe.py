@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Ids of short pre-tokens are remembered, this many at a time.
 REMEMBERED, SHORT = 1_000_000, 64
 # Texts are encoded in groups of about so many characters, which bounds memory.
-GROUP = 4_000_000
+GROUP = 2_000_000
 
 
 class RankQueue:
@@ -66,19 +65,18 @@ class RankQueue:
         return rank, self.buckets.pop(rank)
 
 
-class Vocabulary:
-    """Token bytes by rank, from a file with a base64 token and its rank per line."""
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Ranks by token, from a file with a base64 token and its rank per line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
-    def __init__(self, path: str) -> None:
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+class Merger:
+    """Merges the bytes of pre-tokens into the tokens of a vocabulary."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
         if max(ranks.values()) >= 64**3:
-            raise ValueError(f"{path}: ranks must be below {64**3}")
-        tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self.ranks = ranks
-        self.tokens = pa.array(tokens, pa.binary())
+            raise ValueError(f"ranks must be below {64**3}")
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
         # The rank of every pair of tokens that makes a token.
         self.pairs = {
@@ -91,9 +89,9 @@ class Vocabulary:
         self.key_ranks = np.array([self.pairs[key] for key in self.keys.tolist()])
         self.queue = RankQueue()
 
-    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """The ids of each pre-token. All share one rank queue: a bucket holds the
-        pairs of its rank in every one of them."""
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each pre-token, as the bytes of 32-bit numbers. All share one
+        rank queue: a bucket holds the pairs of its rank in every one of them."""
         pairs, queue = self.pairs, self.queue
         # Tokens as a linked list over the bytes, with a gap after each pre-token.
         data = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)
@@ -134,20 +132,20 @@ class Vocabulary:
                     if new is not None:
                         queue.push(new, left)
 
-        left = np.array(tokens)
-        some = left >= 0
-        ends = np.cumsum(some)[gaps].tolist()
-        flat = left[some].tolist()
-        return [tuple(flat[i:j]) for i, j in zip([0, *ends], ends)]
+        merged = np.array(tokens, np.int32)
+        some = merged >= 0
+        ends = (4 * np.cumsum(some)[gaps]).tolist()
+        data = merged[some].tobytes()
+        return [data[i:j] for i, j in zip([0, *ends], ends)]
 
 
 class Encoder:
     """Ids of texts, with the ids of short pre-tokens remembered."""
 
     def __init__(self, path: str) -> None:
-        self.vocabulary = Vocabulary(path)
+        self.merger = Merger(read_ranks(path))
         self.split = regex.compile(SPLIT)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text; every match of the split pattern is a pre-token."""
@@ -156,13 +154,13 @@ class Encoder:
             self.known.clear()
         new = list(set().union(*split).difference(self.known))
         if new:
-            self.known.update(zip(new, self.vocabulary.merge([piece.encode() for piece in new])))
-        ids = [np.fromiter(chain.from_iterable(map(self.known.__getitem__, own)), np.int32) for own in split]
+            self.known.update(zip(new, self.merger.merge([piece.encode() for piece in new])))
+        ids = [b"".join(map(self.known.__getitem__, own)) for own in split]
         for piece in new:
             if len(piece) > SHORT:
                 del self.known[piece]
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
 @lru_cache(maxsize=2)
@@ -170,10 +168,16 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def decode(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> pa.Array:
+    """The bytes of every token, by id; null where an id is free."""
+    tokens = {rank: token for token, rank in read_ranks(path).items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+
+
+def decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
     """The bytes that each list of ids stands for."""
-    tokens = pa.ListArray.from_arrays(ids.offsets, vocabulary.tokens.take(ids.values))
-    return pc.binary_join(tokens, b"")
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), b"")
 
 
 def groups(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -212,11 +216,11 @@ def decode_documents(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     name = ship(encoded.sparkSession, vocabulary_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = encoder(SparkFiles.get(name)).vocabulary
+        tokens = token_bytes(SparkFiles.get(name))
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 ids = pa.concat_arrays([part["ids"]])
-                yield pa.RecordBatch.from_arrays([part["doc_id"], ids, decode(ids, vocabulary)], ["doc_id", "ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids, decode(ids, tokens)], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, decoded binary")
