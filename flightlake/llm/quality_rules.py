@@ -31,8 +31,8 @@ FEATURES = {
 CUTS = (0.05, 0.2, 0.5, 0.8, 0.9, 0.95)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Statistics of every whole text: doc_id, n_words, word_chars, n_symbols,
+def measure(docs: DataFrame, *carried: str) -> DataFrame:
+    """Statistics of every whole text: doc_id and `carried` columns, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, n_shouts (exclamation marks), n_capitals and
     base_failed. A null text counts as empty.
 
@@ -40,8 +40,11 @@ def measure(docs: DataFrame) -> DataFrame:
     hashes, so no row leaves its task."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counted = docs.select("doc_id", text.alias("text"), words(F.col("text")).alias("words"), lines.alias("lines")).select(
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_shouts", "n_capitals"]
+    counts = ["doc_id", *carried, *counts]
+    counted = docs.select("doc_id", *carried, text.alias("text"), words(F.col("text")).alias("words"), lines.alias("lines")).select(
         "doc_id",
+        *carried,
         "words",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -50,7 +53,6 @@ def measure(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit("!")).cast("long").alias("n_shouts"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
     )
-    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_shouts", "n_capitals"]
     windows = counted.select(*counts, F.expr("""
         if(n_words < 3, cast(array() as array<bigint>),
            transform(slice(words, 1, size(words) - 2), (w, i) -> xxhash64(w, words[i + 1], words[i + 2]))) as windows
@@ -182,3 +184,11 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rules = learn_rules(*cells(measured, labels))
     judged = measured.withColumn("rejected_by", F.when(~F.col("base_failed"), rule_number(rules)))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that `judge` keeps, with their own columns. Rules are learned
+    from the same documents' labels; then each text is measured where it is read."""
+    rules = learn_rules(*cells(materialize(measure(docs)), labels))
+    measured = measure(docs.select("doc_id", "text", F.struct(*docs.columns).alias("whole_document")), "whole_document")
+    return measured.where(~F.col("base_failed") & rule_number(rules).isNull()).select("whole_document.*")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import bpe, licenses, mixing, quality_rules, sharding, token_counts, topk
+from flightlake.llm import bpe, licenses, lm_scores, mixing, near_duplicates, quality_rules, sharding, substrings, token_counts, topk
 
 SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -71,3 +71,19 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The words that a mix with source weights 5, 2, 1 in turn takes of each document."""
     return mixing.mix_documents(table(spark, tables, "documents"), SOURCE_WEIGHTS)
+
+
+def document_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate group of all documents."""
+    return near_duplicates.near_duplicates(table(spark, tables, "documents"))
+
+
+def document_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of over 50 words that several documents hold."""
+    return substrings.repeated_passages(table(spark, tables, "documents"))
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each document reads like those labelled good, against the whole corpus."""
+    good = table(spark, tables, "labels").where("quality = 1 and toxic = 0")
+    return lm_scores.score_documents(table(spark, tables, "documents"), good)
