@@ -34,8 +34,6 @@ SIMILAR = 75
 # frequent. There are at most (mean set size) / FREQUENT such tokens, however many
 # sets there are.
 FREQUENT, FEW = 0.0001, 4
-# Rounds in which buckets are compared with a hub, before what is left is paired.
-HUB_ROUNDS = 2
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -217,6 +215,16 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= SIMILAR * union).select("a", "b").distinct()
 
 
+def maybe_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that 31 bits of each token don't rule out, which are less to
+    move. Tokens that fall together within a set count as common."""
+    short = F.array_distinct(F.transform("tokens", lambda t: t.bitwiseAND(2**31 - 1).cast("int")))
+    sizes = sets.select("set_id", F.size("tokens").alias("n"), short.alias("short"))
+    own = pairs.join(sizes.toDF("a", "a_n", "a_short"), "a").join(sizes.toDF("b", "b_n", "b_short"), "b")
+    most = F.size(F.array_intersect("a_short", "b_short")) + F.col("a_n") - F.size("a_short")
+    return own.where(100 * most >= SIMILAR * (F.col("a_n") + F.col("b_n") - most)).select("a", "b")
+
+
 def components(links: DataFrame, store: Store) -> DataFrame:
     """(node, component) of all nodes of links (a, b), a component being named by
     its least node. Each step moves every node to its least neighbour and keeps
@@ -237,26 +245,58 @@ def components(links: DataFrame, store: Store) -> DataFrame:
     return store.keep(found)
 
 
+def promising(apart: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+    """The entries (set_id, entry) of sets that may be similar to one another, with
+    the set's size n and `common`, how many of its tokens another of these sets
+    has. No set has more in common with one other than with all, and most are
+    out by that alone."""
+    tokens = apart.select("set_id").distinct().join(sets, "set_id").select("set_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    met = tokens.groupBy("token").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).where("x <> y")
+    common = tokens.join(store.keep(met.select("token")), "token").groupBy("set_id").agg(F.first("n").alias("n"), F.count("*").alias("common"))
+    return store.keep(apart.join(common.where(100 * F.col("common") >= SIMILAR * F.col("n")), "set_id"))
+
+
 def link_sets(index: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
-    """(node, component) of all sets that are similar to another."""
+    """(node, component) of all sets that are similar to another.
+
+    First the sets of each bucket are compared with any one of them. Where some are
+    still apart, they are compared with the one that has most in common with all;
+    near copies of one text are mostly linked by then. Only sets that are apart
+    even so, and may be similar by their counts, are paired."""
     links = store.keep(index.sparkSession.createDataFrame([], "a bigint, b bigint"))
     found = components(links, store)
-    for n in range(HUB_ROUNDS + 1):
-        placed = index.join(found.toDF("set_id", "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        # Another hub in each round. Buckets within one component are done.
-        order = F.struct(F.xxhash64("set_id", F.lit(n)), "set_id", "component")
-        hubs = placed.groupBy("entry").agg(F.min(order).alias("hub"), F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        hubs = store.keep(hubs.select("entry", F.col("hub.set_id").alias("hub"), F.col("hub.component").alias("hub_component")))
-        if n < HUB_ROUNDS:
-            pairs = placed.join(hubs, "entry").where("component <> hub_component").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
-        else:
-            apart = store.keep(placed.join(hubs, "entry", "left_semi").select("set_id", "entry", "component"))
-            a, b = apart.toDF("a", "entry", "a_component"), apart.toDF("b", "entry", "b_component")
-            pairs = a.join(b, "entry").where("a_component < b_component").select("a", "b")
+
+    def place(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The entries with their set's component, and the hub of each bucket that
+        has several components: the set that comes first by `rank`."""
+        placed = entries.join(found.toDF("set_id", "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        first = F.min(F.struct("rank", "set_id", "component")).alias("hub")
+        hubs = placed.groupBy("entry").agg(first, F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        return placed, store.keep(hubs.select("entry", F.col("hub.set_id").alias("hub"), F.col("hub.component").alias("hub_component")))
+
+    def add(pairs: DataFrame) -> None:
+        nonlocal links, found
         new = store.keep(similar(store.keep(pairs.distinct()), sets))
         if not new.isEmpty():
             links = links.union(new)
             found = components(links, store)
+
+    def add_hubs(placed: DataFrame, hubs: DataFrame) -> None:
+        add(placed.join(hubs, "entry").where("component <> hub_component").select(F.col("hub").alias("a"), F.col("set_id").alias("b")))
+
+    index = index.withColumn("rank", F.xxhash64("set_id"))
+    add_hubs(*place(index))
+    placed, hubs = place(index)
+    able = promising(placed.join(hubs, "entry", "left_semi").select("set_id", "entry"), sets, store)
+    able = able.withColumn("rank", -F.col("common") / F.col("n"))
+    add_hubs(*place(able))
+    placed, hubs = place(able)
+    apart = store.keep(placed.join(hubs, "entry", "left_semi").select("entry", "set_id", "component", "n", "common"))
+    a, b = (apart.select("entry", F.col("set_id").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in ("component", "n", "common")]) for x in "ab")
+    most = F.least("a_common", "b_common")
+    may_be = 100 * most >= SIMILAR * (F.col("a_n") + F.col("b_n") - most)
+    pairs = a.join(b, "entry").where((F.col("a_component") < F.col("b_component")) & may_be).select("a", "b")
+    add(maybe_similar(store.keep(pairs.distinct()), sets))
     return found
 
 

@@ -72,7 +72,9 @@ def measure(docs: DataFrame, *carried: str) -> DataFrame:
             transform(starts, (s, k) -> least(3, coalesce(get(starts, k + 1) - s, 3))), 0L, (sum, n) -> sum + n), 0L)
     """)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return starts.select(*counts, repeated.alias("n_repeat_words")).withColumn("base_failed", failed)
+    measured = starts.select(*counts, repeated.alias("n_repeat_words")).withColumn("base_failed", failed)
+    # From a generator, so that a filter on the statistics doesn't take in their expressions.
+    return measured.select(F.inline(F.array(F.struct("*"))))
 
 
 class Condition(NamedTuple):
