@@ -86,6 +86,12 @@ def select_writes(events: DataFrame, prefixes: Sequence[str] = (SNAPSHOT_RESOURC
     )
 
 
+def _number(text: Column) -> Column:
+    """A number written plainly or with an exponent; anything else is null."""
+    plain = text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(plain, text.try_cast("double"))
+
+
 def _finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
@@ -98,8 +104,8 @@ def with_area(requests: DataFrame, payload: str = "payload") -> DataFrame:
     The payload is parsed once with both fields read as text, so a quoted
     number counts as its number."""
     j = F.from_json(F.col(payload), "length STRING, width STRING")
-    length = _finite(j.getField("length").try_cast("double"))
-    width = _finite(j.getField("width").try_cast("double"))
+    length = _finite(_number(j.getField("length")))
+    width = _finite(_number(j.getField("width")))
     area = _finite(length * width)
     return requests.select("request_id", area.alias("area")).select(
         "request_id",

@@ -35,13 +35,13 @@ def callsign_edges(table: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(edges: DataFrame, node: str = "icao24", link: str = "callsign", max_iterations: int = 1000) -> DataFrame:
+def connected_labels(edges: DataFrame, node: str = "icao24", link: str = "callsign") -> DataFrame:
     """(node, label): label is the smallest node of the node's component in
     the bipartite graph `edges(node, link)`."""
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select(node, link).checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         link_label = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("label"))
         hooked = edges.join(link_label, link).groupBy(node).agg(F.min("label").alias("label"))
         up = hooked.select(F.col(node).alias("label"), F.col("label").alias("_up"))
@@ -58,7 +58,6 @@ def connected_labels(edges: DataFrame, node: str = "icao24", link: str = "callsi
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {max_iterations} iterations")
 
 
 def identity_groups(table: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ EMERGENCY_SQUAWKS = {"7500": "hijack", "7600": "radio failure", "7700": "emergen
 
 
 def _utc_day(seconds) -> F.Column:
-    return F.to_date(F.timestamp_seconds(F.col(seconds) if isinstance(seconds, str) else seconds))
+    seconds = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
 
 
 def floor_to(seconds: str, step: int) -> F.Column:

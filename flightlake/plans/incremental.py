@@ -1,15 +1,12 @@
-"""Scheduled batch loads that read only the files landed since the last run.
+"""Scheduled batch loads that read only the files not loaded before.
 
 The stored table is a set of batch folders under `root/table` (the keyed
-sink's layout, read as the latest row per key). Each run loads the files
-whose landing time is past the previous run's high-water mark, writes them
-as the next batch folder, and only then appends its mark to `root/runs`.
-A run that fails before its mark is written is redone under the same batch
-id, which overwrites only its own folder, so after any sequence of runs the
-table equals a full load of every file landed up to the last mark. The cost
-of a run grows with its new files; the stored table is never rewritten.
-
-Files need a landing time; one without it is never picked up here.
+sink's layout, read as the latest row per key). Each run first lists the files
+that no finished run has listed, under `root/files`, loads exactly those as the
+next batch folder, and only then notes its batch in `root/runs`. A run that
+fails before that is redone under the same batch id, which overwrites only its
+own folders. So after any sequence of runs the table equals a full load of every
+listed file, whatever landing times the files carry and however late they show.
 """
 
 from __future__ import annotations
@@ -22,20 +19,18 @@ from flightlake.layouts import DEFAULT_BOX
 from flightlake.plans import load
 from flightlake.sinks import keyed as keyed_sink
 
-RUNS_SCHEMA = "batch_id int, landed_through long"
+RUNS_SCHEMA = "batch_id int, n_files long"
 
 
-def last_run(spark: SparkSession, root: str) -> tuple[int, int | None]:
-    """(batch id, landing-time mark in microseconds) of the last finished
-    run under `root`; (-1, None) before the first."""
+def last_batch(spark: SparkSession, root: str) -> int:
+    """The batch id of the last finished run under `root`; -1 before the first."""
     try:
-        runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{root}/runs")
-        row = runs.agg(F.max("batch_id"), F.max("landed_through")).first()
-    except AnalysisException:
-        return -1, None
-    if row[0] is None:
-        return -1, None
-    return row[0], row[1]
+        row = spark.read.schema(RUNS_SCHEMA).parquet(f"{root}/runs").agg(F.max("batch_id")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+    return -1 if row[0] is None else row[0]
 
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
@@ -45,25 +40,26 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
 
 def load_new_files(spark: SparkSession, docs: DataFrame, root: str, bbox: dict | None = DEFAULT_BOX) -> DataFrame:
     """One scheduled run over landed documents (`source_file, landed_at,
-    doc`): load the files landed after the last run's mark into the stored
+    doc`): load the files that earlier runs have not loaded into the stored
     table at `root` and return the table.
 
-    The new mark is the greatest landing time seen now; files landing while
-    the run works have later times and wait for the next run. The filter on
-    landing time reaches the file scan, so older files are not read."""
-    batch_id, through = last_run(spark, root)
-    landed = F.col("landed_at")
-    new = docs.filter(landed.isNotNull())
-    if through is not None:
-        new = new.filter(landed > F.timestamp_micros(F.lit(through)))
-    mark = new.agg(F.max(F.unix_micros(landed))).first()[0]
-    if mark is None:
+    Files that show up while the run works are not on its list and wait for
+    the next one."""
+    batch_id = last_batch(spark, root) + 1
+    names = docs.select("source_file").distinct()
+    if batch_id:
+        loaded = spark.read.schema("source_file string, batch_id int").parquet(f"{root}/files")
+        names = names.join(loaded.filter(F.col("batch_id") < batch_id), "source_file", "left_anti")
+    listed = f"{root}/files/batch_id={batch_id}"
+    names.write.mode("overwrite").parquet(listed)
+    names = spark.read.schema("source_file string").parquet(listed)
+    n_files = names.count()
+    if not n_files:
         return current_table(spark, root)
-    new = new.filter(landed <= F.timestamp_micros(F.lit(mark)))
-    table, rejects = load.load_states(new, bbox=bbox)
-    keyed_sink.write_batch(table, f"{root}/table", batch_id + 1)
-    keyed_sink.write_batch(rejects, f"{root}/rejects", batch_id + 1)
-    spark.createDataFrame([(batch_id + 1, mark)], RUNS_SCHEMA).write.mode("append").parquet(f"{root}/runs")
+    table, rejects = load.load_states(docs.join(names, "source_file", "left_semi").select(*docs.columns), bbox=bbox)
+    keyed_sink.write_batch(table, f"{root}/table", batch_id)
+    keyed_sink.write_batch(rejects, f"{root}/rejects", batch_id)
+    spark.createDataFrame([(batch_id, n_files)], RUNS_SCHEMA).write.mode("append").parquet(f"{root}/runs")
     return current_table(spark, root)
 
 

@@ -27,6 +27,7 @@ def read_partitioned_csv(spark: SparkSession, root: str, columns: Sequence[str]
     return (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "false")
         .option("basePath", root)
@@ -48,14 +49,14 @@ def register_table(
     definition, never the files."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     if columns is None:
-        inferred = spark.read.option("header", "true").option("inferSchema", "true").csv(root).schema
+        inferred = spark.read.option("header", "true").option("escape", '"').option("inferSchema", "true").csv(root).schema
         data = [f"`{f.name}` {f.dataType.simpleString()}" for f in inferred.fields if f.name != partition]
         cols = ", ".join([*data, f"`{partition}` STRING"])
     else:
         cols = text_schema([*columns, partition])
     spark.sql(
         f"CREATE TABLE {name} ({cols}) USING csv PARTITIONED BY ({partition}) "
-        f"LOCATION '{root}' OPTIONS (header 'true')"
+        f"LOCATION '{root}' OPTIONS (header 'true', escape '\"')"
     )
     spark.catalog.recoverPartitions(name)
     return spark.table(name)
@@ -66,7 +67,10 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[str] = CUSTOMER_COLUMNS,
     the same way the file reader does: header lines and blank lines are
     dropped, quoted fields may hold commas, an empty field is null."""
     header = ",".join(columns)
-    kept = lines.filter((F.trim(F.col(line)) != "") & (F.col(line) != header))
-    parsed = F.from_csv(F.col(line), text_schema(columns))
+    is_header = F.col(line) == header
+    if "line_no" in lines.columns:
+        is_header = is_header & (F.col("line_no") == 1)
+    kept = lines.filter((F.trim(F.col(line)) != "") & ~is_header)
+    parsed = F.from_csv(F.col(line), text_schema(columns), {"escape": '"'})
     others = [c for c in lines.columns if c != line]
     return kept.select(*others, parsed.alias("_r")).select(*others, *[F.col(f"_r.{c}").alias(c) for c in columns])

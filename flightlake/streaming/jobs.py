@@ -9,14 +9,14 @@ latest-row-per-key rule the batch jobs use, so the final table does not
 depend on how the input was split into batches or in which order it
 arrived.
 
-Stateful views (five-minute windows, live counts, latest positions) keep
-Spark state with a watermark on the time of observation (last_contact) and
-emit updated rows each batch; their readers keep the latest update per key.
+Views over the message stream (five-minute windows, live counts, latest
+positions) keep the rows they need per batch and are put together when read.
+No watermark drops a row, so late rows count like any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,6 @@ from flightlake.plans import load
 from flightlake.sinks import files
 from flightlake.sinks import keyed as keyed_sink
 
-WINDOW = "5 minutes"
 WINDOW_SECONDS = 300
 
 
@@ -119,48 +118,28 @@ def state_changes(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------- message stream
 
 
-def first_deliveries(records: DataFrame, delay: str = "1 hour", horizon_seconds: int = 86400) -> DataFrame:
-    """The earliest delivery of each record, as a stateful stream.
-
-    Deliveries are grouped by sequence number in sliding windows of arrival
-    time, two horizons long and one horizon apart, and each group keeps its
-    earliest delivery. A group is emitted only when that earliest delivery
-    lies in the second half of its window. A first delivery at time t is
-    thus emitted from exactly one window (the one ending within a horizon
-    after t), and a redelivery within a horizon of it always shares that
-    window or lands in the first half of a later one, so it is never emitted
-    on its own; at most it re-emits the first delivery unchanged. The
-    watermark on arrival time lets Spark drop the state of closed windows,
-    so state holds about two horizons of records."""
-    h = int(horizon_seconds)
-    first = F.min_by(F.struct("shard_id", "partition_key", "arrival_time", "data"), F.col("arrival_time"))
-    second_half = F.unix_micros(F.col("_f.arrival_time")) >= F.unix_micros(F.col("_w.start")) + h * 1_000_000
-    return (
-        records.withWatermark("arrival_time", delay)
-        .groupBy(F.window("arrival_time", f"{2 * h} seconds", f"{h} seconds").alias("_w"), "sequence_number")
-        .agg(first.alias("_f"))
-        .filter(second_half)
-        .select("sequence_number", "_f.shard_id", "_f.partition_key", "_f.arrival_time", "_f.data")
-    )
-
-
 def typed_messages(records: DataFrame) -> DataFrame:
     """Valid typed rows of message records, stream or table."""
     good, _ = messages.typed_message_states(records)
     return good
 
 
-def stream_message_etl(records: DataFrame, out: str, checkpoint: str, delay: str = "1 hour", horizon_seconds: int = 86400, **trigger) -> StreamingQuery:
-    """Type every vector of each record's first delivery: valid rows to
-    `out/rows/batch_id=N`, rejects (with sequence_number and reason) to
-    `out/rejects/batch_id=N`, both with the delivery's arrival_time."""
+def stream_message_etl(records: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Type every vector of every delivery: valid rows to `out/rows/batch_id=N`,
+    rejects (with sequence_number and reason) to `out/rejects/batch_id=N`, both
+    with the delivery's arrival_time.
+
+    No delivery is held back or dropped for being late; the readers pick each
+    record's first one. A delivery with rejects also leaves an empty row (null
+    `pos`) among the valid ones, so that a later delivery doesn't take its place."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         good, bad = messages.typed_message_states(batch, extra=("arrival_time",))
-        keyed_sink.write_batch(good, f"{out}/rows", batch_id)
+        marks = bad.select("sequence_number", "arrival_time").distinct()
+        keyed_sink.write_batch(good.unionByName(marks, allowMissingColumns=True), f"{out}/rows", batch_id)
         keyed_sink.write_batch(bad, f"{out}/rejects", batch_id)
 
-    return start(first_deliveries(records, delay, horizon_seconds), write, checkpoint, output_mode="update", **trigger)
+    return start(records, write, checkpoint, **trigger)
 
 
 def _earliest_arrival(rows: DataFrame) -> DataFrame:
@@ -169,17 +148,23 @@ def _earliest_arrival(rows: DataFrame) -> DataFrame:
     w = Window.partitionBy("sequence_number")
     return (
         rows.withColumn("_first", F.min("arrival_time").over(w))
-        .filter(F.col("arrival_time") == F.col("_first"))
+        .filter(F.col("arrival_time").eqNullSafe(F.col("_first")))
         .drop("_first")
     )
 
 
+def _first_rows(rows: DataFrame) -> DataFrame:
+    """Typed rows of each record's first delivery, one per (sequence_number, pos)."""
+    if "arrival_time" in rows.columns:
+        rows = _earliest_arrival(rows)
+    return rows.filter(F.col("pos").isNotNull()).dropDuplicates(["sequence_number", "pos"])
+
+
 def message_rows(spark: SparkSession, out: str) -> DataFrame:
     """Typed message rows over every batch: the first delivery of each
     record, one row per (sequence_number, pos)."""
     rows = spark.read.parquet(f"{out}/rows").drop("batch_id")
-    first = _earliest_arrival(rows).dropDuplicates(["sequence_number", "pos"])
-    return first.select(*messages.MESSAGE_STATE_COLUMNS)
+    return _first_rows(rows).select(*messages.MESSAGE_STATE_COLUMNS)
 
 
 def message_rejects(spark: SparkSession, out: str) -> DataFrame:
@@ -189,8 +174,7 @@ def message_rejects(spark: SparkSession, out: str) -> DataFrame:
 
 def message_row_stream(spark: SparkSession, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The typed rows written by `stream_message_etl` under `out`, read as a
-    stream as their batches complete. They are first deliveries only; a
-    record may appear again, unchanged, when a redelivery re-emits it."""
+    stream as their batches complete: every delivery of a record."""
     schema = spark.read.parquet(f"{out}/rows").drop("batch_id").schema
     return read_table_stream(spark, f"{out}/rows/*", schema, max_files_per_trigger)
 
@@ -198,60 +182,49 @@ def message_row_stream(spark: SparkSession, out: str, max_files_per_trigger: int
 # ------------------------------------------------------ windowed and latest
 
 
-def _observed(rows: DataFrame, delay: str) -> DataFrame:
-    """Rows with an observation time, watermarked on it."""
-    return (
-        rows.filter(F.col("last_contact").isNotNull())
-        .withColumn("observed_at", F.timestamp_seconds("last_contact"))
-        .withWatermark("observed_at", delay)
-    )
+def _keep_rows(rows: DataFrame, columns: Sequence[str], out: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Write the columns of a view's rows per batch. The view is made when it is
+    read, so a row counts however late it comes, and one with a time far ahead
+    shuts out no other."""
+    wanted = dict.fromkeys([*columns, "sequence_number", "pos", "arrival_time"])
+    kept = rows.select(*[c for c in wanted if c in rows.columns])
+    return start(kept, lambda b, i: keyed_sink.write_batch(b, out, i), checkpoint, **trigger)
+
+
+def _view_rows(spark: SparkSession, out: str) -> DataFrame:
+    return _first_rows(spark.read.parquet(out).drop("batch_id"))
+
+
+def _windowed(rows: DataFrame) -> DataFrame:
+    """Rows with an observation time, and the start of its 5-minute window."""
+    observed = F.col("last_contact")
+    return rows.filter(observed.isNotNull()).withColumn("window_start", observed - F.pmod(observed, F.lit(WINDOW_SECONDS)))
 
 
 FIVE_MINUTE_COLUMNS = ("last_contact", "time_position", "latitude", "longitude", "baro_altitude", "on_ground")
 FIVE_MINUTE_ORDER = ("last_contact", "time_position", "sequence_number", "pos")
 
 
-def stream_five_minute_states(rows: DataFrame, out: str, checkpoint: str, delay: str = "1 day", **trigger) -> StreamingQuery:
-    """Each aircraft's last state in each 5-minute window of observation
-    time; updated windows are written each batch."""
-    order = F.struct(*[F.col(c) for c in FIVE_MINUTE_ORDER])
-    value = F.struct(*[F.col(c) for c in dict.fromkeys([*FIVE_MINUTE_COLUMNS, *FIVE_MINUTE_ORDER])])
-    agg = (
-        _observed(rows, delay)
-        .groupBy(F.window("observed_at", WINDOW).alias("w"), "icao24")
-        .agg(F.max_by(value, order).alias("s"))
-        .select(F.unix_seconds(F.col("w.start")).alias("window_start"), "icao24", "s.*")
-    )
-    return start(agg, lambda b, i: keyed_sink.write_batch(b, out, i), checkpoint, output_mode="update", **trigger)
+def stream_five_minute_states(rows: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep what `five_minute_states` needs of each batch."""
+    return _keep_rows(rows, ("icao24", *FIVE_MINUTE_COLUMNS), out, checkpoint, **trigger)
 
 
 def five_minute_states(spark: SparkSession, out: str) -> DataFrame:
-    rows = spark.read.parquet(out).drop("batch_id")
-    latest = keyed.latest_by_key(rows, ("window_start", "icao24"), FIVE_MINUTE_ORDER)
+    """Each aircraft's last state in each 5-minute window of observation time."""
+    latest = keyed.latest_by_key(_windowed(_view_rows(spark, out)), ("window_start", "icao24"), FIVE_MINUTE_ORDER)
     return latest.select("window_start", "icao24", *FIVE_MINUTE_COLUMNS)
 
 
-def stream_country_counts(rows: DataFrame, out: str, checkpoint: str, delay: str = "1 day", **trigger) -> StreamingQuery:
-    """Live positions per (5-minute window, country, aircraft); updated
-    counts are written each batch. A position is counted once per
-    (sequence_number, pos): repeated copies are dropped first, with one
-    small state row per position kept until the watermark passes it, so a
-    busy aircraft's state does not grow into one large row."""
-    agg = (
-        _observed(rows, delay)
-        .dropDuplicatesWithinWatermark(["sequence_number", "pos"])
-        .groupBy(F.window("observed_at", WINDOW).alias("w"), "origin_country", "icao24")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.unix_seconds(F.col("w.start")).alias("window_start"), "origin_country", "icao24", "n")
-    )
-    return start(agg, lambda b, i: keyed_sink.write_batch(b, out, i), checkpoint, output_mode="update", **trigger)
+def stream_country_counts(rows: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep what `country_counts` needs of each batch."""
+    return _keep_rows(rows, ("icao24", "origin_country", "last_contact"), out, checkpoint, **trigger)
 
 
 def country_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Positions and distinct aircraft per window and country: the latest
-    (largest) count of each aircraft, summed."""
-    rows = spark.read.parquet(out).drop("batch_id")
-    per_aircraft = rows.groupBy("window_start", "origin_country", "icao24").agg(F.max("n").alias("n"))
+    """Positions and distinct aircraft per 5-minute window and country."""
+    rows = _windowed(_view_rows(spark, out))
+    per_aircraft = rows.groupBy("window_start", "origin_country", "icao24").agg(F.count(F.lit(1)).alias("n"))
     return per_aircraft.groupBy("window_start", "origin_country").agg(
         F.sum("n").cast("bigint").alias("n_positions"), F.count(F.lit(1)).alias("n_aircraft")
     )
@@ -262,38 +235,30 @@ LATEST_ORDER = ("time_position", "last_contact", "sequence_number", "pos")
 
 
 def stream_latest_positions(rows: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Each aircraft's latest state, kept in state (one row per aircraft)
-    and written each batch for the aircraft that changed."""
-    order = F.struct(*[F.col(c) for c in LATEST_ORDER])
-    value = F.struct(*[F.col(c) for c in dict.fromkeys([*LATEST_COLUMNS, *LATEST_ORDER])])
-    agg = rows.groupBy("icao24").agg(F.max_by(value, order).alias("s")).select("icao24", "s.*")
-    return start(agg, lambda b, i: keyed_sink.write_batch(b, out, i), checkpoint, output_mode="update", **trigger)
+    """Keep what `latest_positions` needs of each batch."""
+    return _keep_rows(rows, ("icao24", *LATEST_COLUMNS), out, checkpoint, **trigger)
 
 
 def latest_positions(spark: SparkSession, out: str) -> DataFrame:
-    rows = spark.read.parquet(out).drop("batch_id")
-    return keyed.latest_by_key(rows, ("icao24",), LATEST_ORDER).select("icao24", *LATEST_COLUMNS)
+    """Each aircraft's latest state."""
+    return keyed.latest_by_key(_view_rows(spark, out), ("icao24",), LATEST_ORDER).select("icao24", *LATEST_COLUMNS)
 
 
 UPSERT_COLUMNS = ("icao24", "time_position", "snapshot_time", "sequence_number", "latitude", "longitude", "baro_altitude", "pos")
 UPSERT_ORDER = ("snapshot_time", "sequence_number", "pos")
 
 
-def stream_keyed_upsert(rows: DataFrame, out: str, checkpoint: str, bbox: dict | None = DEFAULT_BOX, **trigger) -> StreamingQuery:
-    """Upsert typed message rows inside the box by (icao24, time_position):
-    each batch's latest row per key goes to its own folder."""
-    if bbox is not None:
-        rows = states.within_bbox(rows, **bbox)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latest = keyed.latest_by_key(batch.select(*UPSERT_COLUMNS), KEY, UPSERT_ORDER)
-        keyed_sink.write_batch(latest, out, batch_id)
-
-    return start(rows, write, checkpoint, **trigger)
+def stream_keyed_upsert(rows: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep what `keyed_positions` needs of each batch."""
+    return _keep_rows(rows, UPSERT_COLUMNS, out, checkpoint, **trigger)
 
 
-def keyed_positions(spark: SparkSession, out: str) -> DataFrame:
-    return keyed_sink.read_batches(spark, out, KEY, UPSERT_ORDER).select(*UPSERT_COLUMNS[:-1])
+def keyed_positions(spark: SparkSession, out: str, bbox: dict | None = DEFAULT_BOX) -> DataFrame:
+    """The latest row per (icao24, time_position) of the positions in the box."""
+    rows = _view_rows(spark, out)
+    if bbox is not None:
+        rows = states.within_bbox(rows, **bbox)
+    return keyed.latest_by_key(rows, KEY, UPSERT_ORDER).select(*UPSERT_COLUMNS[:-1])
 
 
 # -------------------------------------------------------- polls and events
@@ -315,13 +280,10 @@ def poll_landing_results(spark: SparkSession, out: str) -> DataFrame:
     return rows.dropDuplicates(["request_id"])
 
 
-def stream_file_events(storage_events: DataFrame, out: str, checkpoint: str, delay: str = "1 hour", **trigger) -> StreamingQuery:
-    """Matching storage events, one row per event id, written per batch;
-    redeliveries within `delay` are dropped in the stream."""
-    matched = events.object_events(
-        events.match_events(storage_events.withWatermark("event_time", delay)), distinct=False
-    )
-    matched = matched.dropDuplicatesWithinWatermark(["event_id"])
+def stream_file_events(storage_events: DataFrame, out: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Matching storage events, written per batch. An event counts however late
+    it comes; redeliveries are dropped when the events are read."""
+    matched = events.object_events(events.match_events(storage_events), distinct=False)
     return start(matched, lambda b, i: keyed_sink.write_batch(b, out, i), checkpoint, **trigger)
 
 
