@@ -148,8 +148,16 @@ def often_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(tokens[often]), pa.array(n[often])], ["token", "n"])
 
 
-def signatures(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+def among(tokens: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Which tokens are in the sorted array `some`."""
+    if not len(some):
+        return np.zeros(len(tokens), bool)
+    return some[np.minimum(np.searchsorted(some, tokens), len(some) - 1)] == tokens
+
+
+def signatures(own: np.ndarray, often: np.ndarray) -> np.ndarray:
     """The index entries of a set: such that similar sets have one in common.
+    `often` tells which of its tokens are frequent.
 
     In the order "rare, then frequent, each by hash", a prefix is taken in which
     a similar set can't lack all entries. Rare tokens are entries themselves.
@@ -157,7 +165,6 @@ def signatures(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     entry; a class with n tokens is exhausted when n - 1 of them are lacking. The
     number of classes goes by the size of the larger set of a pair, so that
     a set has few entries at any size, under one or two such sizes."""
-    often = np.isin(own, frequent, assume_unique=True)
     need = differing(len(own)) + 1
     rare, common = own[~often], own[often]
     if len(rare) >= need:
@@ -181,13 +188,14 @@ def signatures(own: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def index_sets(sets: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The entries (entry, set_id) of all sets."""
-    sent = sets.sparkSession.sparkContext.broadcast(frequent)
+    sent = sets.sparkSession.sparkContext.broadcast(np.sort(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = batch["tokens"].flatten().to_numpy().view(np.uint64)
-            ends = np.cumsum(pc.list_value_length(batch["tokens"]).to_numpy())
-            entries = [signatures(own, sent.value) for own in np.split(tokens, ends[:-1])]
+            ends = np.cumsum(pc.list_value_length(batch["tokens"]).to_numpy())[:-1]
+            often = among(tokens, sent.value)
+            entries = [signatures(*own) for own in zip(np.split(tokens, ends), np.split(often, ends))]
             ids = np.repeat(batch["set_id"].to_numpy(), [len(own) for own in entries])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(ids)], ["entry", "set_id"])
 
@@ -327,7 +335,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = store.keep(sets.mapInArrow(whole_sets, "set_id bigint, tokens array<bigint>"))
     often = sets.mapInArrow(often_seen, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
     often = often.where(F.col("n") > max(FEW, FREQUENT * sets.count())).select("token").toArrow()
-    entries = index_sets(sets, often["token"].to_numpy().view(np.uint64))
+    entries = store.keep(index_sets(sets, often["token"].to_numpy().view(np.uint64)))
     met_entries = entries.groupBy("entry").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).where("x <> y")
     index = store.keep(entries.join(store.keep(met_entries.select("entry")), "entry", "left_semi").select("set_id", "entry").distinct())
 
