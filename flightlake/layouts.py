@@ -85,7 +85,7 @@ SUMMARY_FIELDS = (
 
 # Snapshot document read schema: every slot is read as a variant so that its
 # JSON type survives; `time` is read as text because it is sometimes quoted.
-SNAPSHOT_SCHEMA = "time STRING, states ARRAY<ARRAY<VARIANT>>, _corrupt_record STRING"
+SNAPSHOT_SCHEMA = "time STRING, states ARRAY<ARRAY<VARIANT>>"
 
 # Reject reasons.
 CORRUPT_JSON = "corrupt_json"

@@ -65,15 +65,11 @@ def typed_message_states(records: DataFrame, data: str = "data", extra=()) -> tu
     extra = list(extra)
     docs = records.select("sequence_number", *extra, F.col(data).alias("doc"))
     parsed = states.parse_snapshots(docs)
-    vectors = states.explode_states(parsed)
-    typed = states.type_states(vectors, STATE_LAYOUT, keep=["sequence_number", *extra, "snapshot_time", "pos"])
-    good, bad = states.split_valid(typed)
+    vectors = states.explode_states(parsed, keep_empty=True)
+    typed = states.type_states(vectors, STATE_LAYOUT, keep=["sequence_number", *extra, "snapshot_time", "parsed", "pos"])
+    good, _ = states.split_valid(typed.filter(F.col("pos").isNotNull()))
     good = good.withColumn("pos", F.col("pos").cast("int")).select(*MESSAGE_STATE_COLUMNS, *extra)
-    rejects = bad.select("sequence_number", F.col("pos").cast("int").alias("pos"), "reason", *extra).unionByName(
-        parsed.filter(~F.col("parsed")).select(
-            "sequence_number", F.lit(None).cast("int").alias("pos"), F.lit("corrupt_json").alias("reason"), *extra
-        )
-    )
+    rejects = states.rejected_rows(typed).select("sequence_number", F.col("pos").cast("int").alias("pos"), "reason", *extra)
     return good, rejects
 
 

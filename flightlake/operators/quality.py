@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions.casts import slot_json_type
-from flightlake.layouts import CORRUPT_JSON, STATE_LAYOUT
+from flightlake.layouts import STATE_LAYOUT
 from flightlake.operators import states, tracks
 from flightlake.session import materialize
 
@@ -54,11 +54,9 @@ def reject_rows(docs: DataFrame, lineage: Sequence[str] = ("source_file",)) -> D
     row per unparsable file, with the document's `lineage` columns."""
     lineage = list(lineage)
     parsed = states.parse_snapshots(docs)
-    exploded = states.explode_states(parsed)
-    typed = states.type_states(exploded, STATE_LAYOUT, keep=lineage)
-    bad = typed.filter(F.col("reject_reason").isNotNull()).select(*lineage, F.col("reject_reason").alias("reason"))
-    corrupt = parsed.filter(~F.col("parsed")).select(*lineage, F.lit(CORRUPT_JSON).alias("reason"))
-    return bad.unionByName(corrupt)
+    exploded = states.explode_states(parsed, keep_empty=True)
+    typed = states.type_states(exploded, STATE_LAYOUT, keep=[*lineage, "parsed", "pos"])
+    return states.rejected_rows(typed).select(*lineage, "reason")
 
 
 def reject_summary(docs: DataFrame) -> DataFrame:

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from flightlake.functions import casts
 from flightlake.layouts import BAD_CAST, CORRUPT_JSON, EMPTY_KEY, NULL_KEY
+from flightlake.operators.states import json_list
 
 
 def explode_records(docs: DataFrame, doc: str = "doc") -> DataFrame:
     """One row per record: the document's other columns, `parsed`, `pos` and
     `record` (a variant). Unparsable documents keep one row with null pos;
     empty arrays give none."""
-    v = F.try_parse_json(F.col(doc))
+    whole = F.try_parse_json(json_list(F.col(doc)))
+    alone = F.size(F.try_variant_get(whole, "$", "array<variant>")) == 2
+    v = F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
     is_array = F.schema_of_variant(v).startswith("ARRAY")
     records = F.when(is_array, F.try_variant_get(v, "$", "array<variant>")).otherwise(F.array(v))
     cols = [c for c in docs.columns if c != doc]

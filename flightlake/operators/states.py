@@ -33,7 +33,14 @@ from flightlake.layouts import (
     Slot,
 )
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+
+def json_list(doc: Column) -> Column:
+    """The text as the first element of a two-element JSON array.
+
+    Spark's JSON functions stop reading at the end of a value, so they accept
+    `{...} anything`. Inside an array, text after the document either breaks
+    the array or adds to its elements."""
+    return F.concat(F.lit("["), doc, F.lit(",null]"))
 
 
 def evaluate_once(df: DataFrame, keep, **exprs: Column) -> DataFrame:
@@ -51,20 +58,22 @@ def evaluate_once(df: DataFrame, keep, **exprs: Column) -> DataFrame:
 def parse_snapshots(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Parse a text column holding `{"time": ..., "states": [[...], ...]}`.
 
-    Adds `parsed` (false for text that is not one JSON document, such as a
-    truncated file), `snapshot_time` (integer part of `time`) and `states`
+    Adds `parsed` (false for text that is not one JSON object, such as a
+    truncated file or one with more text after the object), `snapshot_time` (integer part of `time`) and `states`
     (each slot a variant, so its JSON type is kept). The schema is fixed; no
-    document influences how another is read. The document text is dropped.
+    document influences how another is read. An object whose `states` has
+    another shape is parsed, with null `states`. The document text is dropped.
     """
-    j = F.from_json(F.col(doc_col), SNAPSHOT_SCHEMA, _JSON_OPTIONS)
+    j = F.from_json(json_list(F.col(doc_col)), f"ARRAY<STRUCT<{SNAPSHOT_SCHEMA}>>")
     cols = [c for c in docs.columns if c != doc_col]
     parsed = evaluate_once(docs, cols, _j=j)
-    ok = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
+    found = F.get("_j", F.lit(0))
+    ok = F.coalesce(F.size("_j") == 2, F.lit(False)) & found.isNotNull()
     return parsed.select(
         *cols,
         ok.alias("parsed"),
-        F.when(ok, casts.to_long(F.col("_j.time"))).alias("snapshot_time"),
-        F.when(ok, F.col("_j.states")).alias("states"),
+        F.when(ok, casts.to_long(found.getField("time"))).alias("snapshot_time"),
+        F.when(ok, found.getField("states")).alias("states"),
     )
 
 
@@ -182,11 +191,13 @@ def require(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def corrupt_rejects(parsed: DataFrame, lineage: Sequence[str] = ("source_file",)) -> DataFrame:
-    """One reject row per unparsable document."""
-    return parsed.filter(~F.col("parsed")).select(
-        *lineage, F.lit(None).cast("int").alias("pos"), F.lit(CORRUPT_JSON).alias("reason")
-    )
+def rejected_rows(typed: DataFrame) -> DataFrame:
+    """The rejected rows of typed vectors that were exploded with
+    `keep_empty`, with their `reason`: each bad vector's first fault, and
+    `corrupt_json` for the one row that an unparsable document keeps."""
+    vector_fault = F.when(F.col("pos").isNotNull(), F.col("reject_reason"))
+    reason = F.when(F.col("parsed"), vector_fault).otherwise(F.lit(CORRUPT_JSON))
+    return typed.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("reject_reason")
 
 
 def split_valid(typed: DataFrame) -> tuple[DataFrame, DataFrame]:

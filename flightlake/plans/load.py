@@ -69,19 +69,11 @@ def valid_states(
 ) -> tuple[DataFrame, DataFrame]:
     """Valid typed rows before key dedup (box applied when given), and the
     rejects (corrupt documents and bad vectors)."""
-    typed, parsed = typed_vectors(docs, lineage=lineage, compat=compat)
-    good, bad = states.split_valid(typed)
+    typed, _ = typed_vectors(docs, lineage=lineage, compat=compat, keep_empty=True)
+    good, _ = states.split_valid(typed.filter(F.col("pos").isNotNull()).drop("parsed"))
     if bbox is not None:
         good = states.within_bbox(good, **bbox)
-    rejects = bad.select(*lineage, "pos", "snapshot_time", "icao24", "reason").unionByName(
-        states.corrupt_rejects(parsed, lineage).select(
-            *lineage,
-            "pos",
-            F.lit(None).cast("bigint").alias("snapshot_time"),
-            F.lit(None).cast("string").alias("icao24"),
-            "reason",
-        )
-    )
+    rejects = states.rejected_rows(typed).select(*lineage, "pos", "snapshot_time", "icao24", "reason")
     return good, rejects
 
 

@@ -19,23 +19,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Session setting: the number of partitions that landing tables are dealt to
+# after the scan. Unset, they are processed as they are split.
+SCAN_PARTITIONS = "flightlake.scan.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has task slots.
+    """Deal a scan's rows to as many partitions as the session asks for.
 
-    A Parquet file is split only at row-group boundaries, so a small table
-    in one row group is read, and its JSON parsed, by a single task. Such a
-    scan is redistributed round-robin to the default parallelism. A large
-    input already has at least that many splits and is left as it is, so
-    this never shuffles a big table.
+    A Parquet file is split only at row-group boundaries, so a table written
+    as one row group is parsed by a single task. Set `flightlake.scan.partitions`
+    for such tables; it costs a shuffle of the documents. Off by default.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One landing table, spread over the task slots if its scan is narrow."""
+    """One landing table, dealt to `flightlake.scan.partitions` if that is set."""
     return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlake.functions import casts
-from flightlake.operators import events, identity, items, keyed, polls, quality, records, tracks, traffic
+from flightlake.operators import events, identity, items, keyed, polls, quality, records, states, tracks, traffic
 from flightlake.plans import load
 
 
@@ -431,3 +431,35 @@ def test_distinct_aircraft_sketch_within_bounds(spark):
     assert set(got) == {(hour, "Poland"), (hour, None)}
     assert abs(got[(hour, "Poland")] - 7000) <= 0.05 * 7000
     assert got[(hour, None)] == 2
+
+
+# ----------------------------------------------------- documents and rejects
+
+
+def test_only_whole_json_objects_are_documents(spark):
+    good = snap(1741000000, [vec()])
+    docs = docs_df(spark, [
+        ("good", good), ("text after", good + " junk"), ("two", good + "," + good), ("bracket", good + "]"),
+        ("cut", good[:-5]), ("empty", ""), ("null", None), ("other shape", '{"time": 1, "states": "none"}'),
+    ])
+    found = {r.source_file: (r.parsed, r.n_vectors) for r in quality.source_files(states.parse_snapshots(docs)).collect()}
+    assert found.pop("good") == (True, 1)
+    assert found.pop("other shape") == (True, 0)
+    assert len(found) == 6 and set(found.values()) == {(False, 0)}
+    table, rejects = load.load_states(docs)
+    assert [r.source_file for r in table.collect()] == ["good"]
+    assert {(r.source_file, r.pos, r.reason) for r in rejects.collect()} == {(name, None, "corrupt_json") for name in found}
+
+
+def test_text_after_a_flat_record_makes_it_corrupt(spark):
+    record = '{"icao24": "abc123", "time_position": 1741000000}'
+    docs = docs_df(spark, [("one", record), ("many", f"[{record}, {record}]"), ("text after", record + " junk")])
+    found = {(r.source_file, r.pos, r.parsed) for r in records.explode_records(docs).collect()}
+    assert found == {("one", 0, True), ("many", 0, True), ("many", 1, True), ("text after", None, False)}
+
+
+def test_rejects_come_from_one_parse(spark):
+    docs = docs_df(spark, [("bad", snap(1741000000, [vec(icao="")])), ("cut", "{")])
+    for rows in (quality.reject_rows(docs), load.load_states(docs)[1]):
+        assert sorted(r.reason for r in rows.collect()) == ["corrupt_json", "empty_key"]
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
