@@ -114,7 +114,9 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
     known = targets.where("doc_id is not null").select("doc_id").distinct().withColumn("is_target", F.lit(True))
     texts = docs.selectExpr("cast(doc_id as bigint) as doc_id", "text")
     vocabulary = characters(texts)
-    flagged = texts.join(known, "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
+    # A merge join at every size: time and disk then grow with the texts, without a jump
+    # where the targets get too many to broadcast.
+    flagged = texts.join(known.hint("merge"), "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
     target, everything = count_trigrams(flagged, vocabulary)
     total = float(min(target.sum() or everything.sum(), everything.sum()))
     by_model = docs.sparkSession.sparkContext.broadcast(np.stack([losses(target, total), losses(everything, total)]))
