@@ -264,13 +264,51 @@ def promising(apart: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
     return store.keep(apart.join(common.where(100 * F.col("common") >= SIMILAR * F.col("n")), "set_id"))
 
 
+def pairs_beyond_least(apart: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+    """The pairs (a, b) of different components that share an entry and may be similar.
+
+    Each bucket is extended by a second token, one that its least set lacks. Say
+    that a and b are similar, a and the least set are not. As b is no smaller than
+    the least set, a has more in common with b than with the least set, so a and b
+    share a token outside it: at least `lack` of them, the number by which a misses
+    being similar to the least set. Of near copies that differ in places of
+    their own, hardly any meet again."""
+    least = F.min(F.struct("n", "set_id", "component")).alias("least")
+    least = apart.groupBy("entry").agg(least).select("entry", F.col("least.set_id").alias("hub"), F.col("least.component").alias("hub_component"))
+    met = store.keep(apart.join(least, "entry").where("set_id <> hub").select("hub", "hub_component", "set_id", "component").distinct())
+    own = met.join(sets.select(F.col("set_id").alias("hub"), F.col("tokens").alias("hub_tokens")), "hub").join(sets, "set_id")
+    own = own.withColumn("n", F.size("tokens")).withColumn("outside", F.array_except("tokens", "hub_tokens"))
+    own = own.withColumn("inside", F.col("n") - F.size("outside"))
+    needed = F.ceil(SIMILAR * (F.col("n") + F.size("hub_tokens")) / (100 + SIMILAR)).cast("int")
+    own = store.keep(own.withColumn("lack", F.greatest(needed - F.col("inside"), F.lit(0))).drop("tokens", "hub_tokens"))
+    with_least = own.where("lack = 0 and component <> hub_component").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
+
+    tokens = own.select("hub", "set_id", "component", "n", "inside", "lack", F.explode("outside").alias("token"))
+    shared = tokens.groupBy("hub", "token").agg(F.count("*").alias("held"), F.min("component").alias("x"), F.max("component").alias("y"), F.max("lack").alias("most"))
+    shared = store.keep(shared.where("x <> y and most > 0").select("hub", "token", "held"))
+    rest = tokens.join(shared, ["hub", "token"]).groupBy("hub", "set_id", "component", "n", "inside", "lack")
+    rest = rest.agg(F.sort_array(F.collect_list(F.struct("held", "token"))).alias("tokens"))
+    # Of so many tokens in common, one is among each set's rarest.
+    spare = F.greatest("lack", F.lit(1)) - 1
+    prefix = F.slice("tokens", F.lit(1), F.greatest(F.size("tokens") - spare, F.lit(0)))
+    rest = rest.select("*", F.posexplode(prefix).alias("place", "entry")).withColumn("left", F.size("tokens") - F.col("place"))
+    rest = store.keep(rest.withColumn("token", F.col("entry.token")).drop("tokens", "entry", "place"))
+    a, b = (rest.select("hub", "token", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "component", "n", "inside", "lack", "left")]) for x in "ab")
+    # The first token in common leaves room for no more than those that are left.
+    most = F.least("a_inside", "b_inside") + F.least("a_left", "b_left")
+    may_be = (F.greatest("a_lack", "b_lack") > 0) & (100 * most >= SIMILAR * (F.col("a_n") + F.col("b_n") - most))
+    pairs = a.join(b, ["hub", "token"]).where((F.col("a_component") < F.col("b_component")) & may_be)
+    return with_least.union(pairs.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))).distinct()
+
+
 def link_sets(index: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
     """(node, component) of all sets that are similar to another.
 
     First the sets of each bucket are compared with any one of them. Where some are
     still apart, they are compared with the one that has most in common with all;
-    near copies of one text are mostly linked by then. Only sets that are apart
-    even so, and may be similar by their counts, are paired."""
+    near copies of one text are mostly linked by then. Sets that are apart even so
+    are paired only where they share a second token besides, and may be similar by
+    their counts."""
     links = store.keep(index.sparkSession.createDataFrame([], "a bigint, b bigint"))
     found = components(links, store)
 
@@ -299,12 +337,8 @@ def link_sets(index: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
     able = able.withColumn("rank", -F.col("common") / F.col("n"))
     add_hubs(*place(able))
     placed, hubs = place(able)
-    apart = store.keep(placed.join(hubs, "entry", "left_semi").select("entry", "set_id", "component", "n", "common"))
-    a, b = (apart.select("entry", F.col("set_id").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in ("component", "n", "common")]) for x in "ab")
-    most = F.least("a_common", "b_common")
-    may_be = 100 * most >= SIMILAR * (F.col("a_n") + F.col("b_n") - most)
-    pairs = a.join(b, "entry").where((F.col("a_component") < F.col("b_component")) & may_be).select("a", "b")
-    add(maybe_similar(store.keep(pairs.distinct()), sets))
+    apart = store.keep(placed.join(hubs, "entry", "left_semi").select("entry", "set_id", "component", "n"))
+    add(maybe_similar(store.keep(pairs_beyond_least(apart, sets, store)), sets))
     return found
 
 

@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -217,6 +218,26 @@ def test_near_duplicate_groups_agree_with_all_pairs(spark, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_around_the_limit_agree_with_all_pairs(spark):
+    """Copies of one text with edits of their own, most of them too far from any hub."""
+    base, draw, copies = sentence(40, 140).split(), random.Random(41), {}
+    for i in range(120):
+        words = base.copy() if i % 3 or i < 3 else copies[i - 3].split()
+        for _ in range(draw.randint(3, 7)):
+            at = draw.randrange(len(words))
+            words[at : at + 1] = draw.choice([[], [sentence(draw.randrange(10**6), 1)], [words[at], "and"]])
+        copies[i] = " ".join(words)
+    sets = {i: shingles(text) for i, text in copies.items()}
+    least = {i: i for i in sets}
+    for i, j in itertools.combinations(sets, 2):
+        if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and least[i] != least[j]:
+            low, high = sorted((least[i], least[j]))
+            least = {k: low if v == high else v for k, v in least.items()}
+    assert 5 < len(set(least.values())) < 115
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(copies.items()), "doc_id long, text string"))
+    assert {row.doc_id: row.component_id for row in found.collect()} == least
+
+
 def test_repeated_passages_are_found_and_cut(docs, texts, empty):
     passages = substrings.repeated_passages(docs).cache()
     assert {row.doc_id for row in passages.select("doc_id").distinct().collect()} == {1, 2, 3, 4, 5, 6}
