@@ -275,12 +275,14 @@ def pairs_beyond_least(apart: DataFrame, sets: DataFrame, store: Store) -> DataF
     their own, hardly any meet again."""
     least = F.min(F.struct("n", "set_id", "component")).alias("least")
     least = apart.groupBy("entry").agg(least).select("entry", F.col("least.set_id").alias("hub"), F.col("least.component").alias("hub_component"))
-    met = store.keep(apart.join(least, "entry").where("set_id <> hub").select("hub", "hub_component", "set_id", "component").distinct())
+    met = store.keep(apart.join(least, "entry").where("set_id <> hub").select("hub", "hub_component", "set_id", "component", "common").distinct())
     own = met.join(sets.select(F.col("set_id").alias("hub"), F.col("tokens").alias("hub_tokens")), "hub").join(sets, "set_id")
     own = own.withColumn("n", F.size("tokens")).withColumn("outside", F.array_except("tokens", "hub_tokens"))
     own = own.withColumn("inside", F.col("n") - F.size("outside"))
     needed = F.ceil(SIMILAR * (F.col("n") + F.size("hub_tokens")) / (100 + SIMILAR)).cast("int")
-    own = store.keep(own.withColumn("lack", F.greatest(needed - F.col("inside"), F.lit(0))).drop("tokens", "hub_tokens"))
+    # What a set has in common with all others must make up for what it lacks.
+    own = own.withColumn("lack", F.greatest(needed - F.col("inside"), F.lit(0))).where("inside + lack <= common")
+    own = store.keep(own.drop("tokens", "hub_tokens", "common"))
     with_least = own.where("lack = 0 and component <> hub_component").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
 
     tokens = own.select("hub", "set_id", "component", "n", "inside", "lack", F.explode("outside").alias("token"))
@@ -337,7 +339,7 @@ def link_sets(index: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
     able = able.withColumn("rank", -F.col("common") / F.col("n"))
     add_hubs(*place(able))
     placed, hubs = place(able)
-    apart = store.keep(placed.join(hubs, "entry", "left_semi").select("entry", "set_id", "component", "n"))
+    apart = store.keep(placed.join(hubs, "entry", "left_semi").select("entry", "set_id", "component", "n", "common"))
     add(maybe_similar(store.keep(pairs_beyond_least(apart, sets, store)), sets))
     return found
 
