@@ -1,136 +1,171 @@
 """Language-model scores of documents, by cross-entropy difference.
 
-Two n-gram models over the same characters, one of target texts and one of all
-texts, are counted from the whole corpus. Both are matched: one vocabulary, one
-order, and counts brought to one total before smoothing. A document's score is
-the mean difference of the two losses per token; the lower, the more it reads
-like the target.
+Two models of word pairs, one of target texts and one of all texts, are counted
+from the whole corpus. A pair's estimate is smoothed by the word's own, and that
+by the word's spelling, a model of character pairs; so any word in any script has
+a probability. Both models are matched: one open vocabulary, one order, and counts
+brought to one total before smoothing. A document's score is the mean difference of
+the two losses per token; the lower, the more it reads like the target.
+
+Texts are dealt into blocks. A block asks for the counts of its distinct grams in
+packed messages, one for each slot of the count tables; so a frequent gram is asked
+for once per block, and neither table has to fit in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.llm.bpe import groups
+from flightlake.llm.near_duplicates import STEP, mixed
 
-# Tokens are the SYMBOLS - 2 most frequent characters, "unknown" and the text's edge.
-# A model has SYMBOLS ** 3 trigrams whatever the corpus: 2 MB as doubles.
-SYMBOLS = 64
-UNKNOWN, EDGE = 0, 1
-CELLS = SYMBOLS**3
-# Weight of the shorter history, in words seen.
+# Bytes of text in a block, on average.
+BLOCK = 1 << 22
+# Weight of the shorter history, in words or characters seen.
 SMOOTHING = 4.0
-
-
-def characters(docs: DataFrame) -> list[int]:
-    """The vocabulary: code points of the most frequent characters of all texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0x110000, np.int64)
-        for batch in batches:
-            for part in groups(batch, "text"):
-                seen += np.bincount(code_points(part["text"])[0], minlength=len(seen))
-        points = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(points), pa.array(seen[points])], ["point", "n"])
-
-    counts = docs.select("text").mapInArrow(run, "point bigint, n bigint").groupBy("point").agg(F.sum("n").alias("n"))
-    return [row.point for row in counts.orderBy(F.desc("n"), "point").limit(SYMBOLS - 2).collect()]
-
-
-def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' code points in one array, and where each text ends."""
-    texts = pc.fill_null(texts, "")
-    ends = np.cumsum(pc.utf8_length(texts).to_numpy())
-    return np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32), ends
-
-
-class Reader:
-    """Turns texts into trigram numbers over a vocabulary."""
-
-    def __init__(self, vocabulary: list[int]) -> None:
-        self.symbol = np.full(0x110000, UNKNOWN, np.int32)
-        self.symbol[vocabulary] = np.arange(2, 2 + len(vocabulary))
-
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One number per character and text end, and where each text starts.
-        A text is preceded by two edges and followed by one."""
-        points, ends = code_points(texts)
-        symbols = np.insert(self.symbol[points], np.repeat(ends, 2), EDGE)
-        symbols = np.concatenate([np.full(2, EDGE, np.int32), symbols])
-        starts = np.concatenate([[0], ends[:-1] + 2 * np.arange(1, len(ends))]) if len(ends) else ends
-        numbers = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
-        # The second of two edges starts the next text; as a token it is no text's.
-        keep = np.ones(len(numbers), bool)
-        keep[ends + 2 * np.arange(len(ends)) + 1] = False
-        return numbers[keep], starts - np.arange(len(starts))
-
-
-def count_trigrams(docs: DataFrame, vocabulary: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram counts of the target texts and of all texts.
-
-    `docs` has text and is_target. Each task adds up its own texts first."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, counts = Reader(vocabulary), np.zeros((2, CELLS), np.int64)
-        for batch in batches:
-            for part in groups(batch, "text"):
-                target = part.filter(part["is_target"])
-                counts[0] += np.bincount(reader.trigrams(target["text"])[0], minlength=CELLS)
-                counts[1] += np.bincount(reader.trigrams(part["text"])[0], minlength=CELLS)
-        some = np.flatnonzero(counts[1])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (some, *counts[:, some])], ["cell", "target", "all"])
-
-    parts = docs.select("text", "is_target").mapInArrow(run, "cell bigint, target bigint, all bigint")
-    summed = parts.groupBy("cell").agg(F.sum("target").alias("target"), F.sum("all").alias("all")).toArrow()
-    counts = np.zeros((2, CELLS), np.int64)
-    for own, name in zip(counts, ("target", "all")):
-        own[summed["cell"].to_numpy()] = summed[name].to_numpy()
-    return counts[0], counts[1]
-
-
-def losses(counts: np.ndarray, total: float) -> np.ndarray:
-    """Bits per trigram: each order's estimate is smoothed by the next shorter one.
-    Counts are first brought to `total`."""
-    cube = counts.reshape((SYMBOLS,) * 3) * (total / max(1, counts.sum()))
-    estimate = np.full(SYMBOLS, 1 / SYMBOLS)
-    for seen in (cube.sum((0, 1)), cube.sum(0), cube):
-        estimate = (seen + SMOOTHING * estimate) / (seen.sum(-1, keepdims=True) + SMOOTHING)
-    return -np.log2(estimate).ravel()
+# Every code point is equally likely to a model that has seen none.
+CODE_POINTS = 0x110000
+# Names of the empty history of words and of characters.
+NO_WORD, NO_CHARACTER = np.uint64(1), np.uint64(2)
+
+
+def pack(counts: np.ndarray) -> bytes:
+    """Counts by byte place, so that their leading zeros compress."""
+    return np.ascontiguousarray(counts, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def smoothed(counts: np.ndarray, history: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
+    """Logarithms of the estimates by `counts` after a history, given those after a shorter one."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp2(np.log2(counts), np.log2(SMOOTHING) + shorter) - np.log2(history + SMOOTHING)
+
+
+class Chain:
+    """Sequences of symbols in one array, each closed by the same last symbol, and their grams.
+
+    `names` has a 64-bit name per distinct symbol, `at` the place in it of each symbol."""
+
+    def __init__(self, names: np.ndarray, at: np.ndarray, nothing: np.uint64) -> None:
+        self.at = at
+        pairs = pa.array(np.append(at[-1:], at[:-1]) * len(names) + at).dictionary_encode()
+        self.pair = pairs.indices.to_numpy()
+        self.before, self.last = np.divmod(pairs.dictionary.to_numpy(), len(names))
+        self.sizes = len(names), len(self.last)
+        self.grams = np.concatenate([names, mixed(names[self.before] * np.uint64(STEP) + names[self.last]), [nothing]])
+
+    def count(self, weight: np.ndarray) -> np.ndarray:
+        """Counts of `grams`, with a weight per symbol."""
+        singles, pairs = (np.bincount(at, weight, n) for at, n in zip((self.at, self.pair), self.sizes))
+        return np.concatenate([singles, pairs, [weight.sum()]])
+
+    def estimates(self, counts: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
+        """The logarithm of each symbol's estimate; `shorter` is that of each distinct one without any count."""
+        single, pair, total = np.split(counts, np.cumsum(self.sizes))
+        return smoothed(pair, single[self.before], smoothed(single, total, shorter)[self.last])[self.pair]
+
+
+class Block:
+    """The words and characters of some texts, and their grams in order.
+
+    A text ends with an empty word, and a word with an empty character."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        marks = rows.filter(rows["is_mark"])["doc_id"]
+        self.docs = rows.filter(pc.invert(rows["is_mark"])).select(["doc_id", "text"])
+        n = len(self.docs)
+        lists = pc.ascii_split_whitespace(pc.fill_null(self.docs["text"], "")).combine_chunks()
+        owner, flat = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists)
+        some = pc.not_equal(flat, "")
+        owner, coded = owner[some.to_numpy(zero_copy_only=False)], flat.filter(some).dictionary_encode()
+        words = [*coded.dictionary.to_pylist(), ""]
+        ends = np.cumsum(np.bincount(owner, minlength=n))
+        self.owner = np.insert(owner, ends, np.arange(n))
+        names = np.array([xxhash.xxh3_64_intdigest(word) for word in words], np.uint64)
+        self.words = Chain(names, np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(words) - 1), NO_WORD)
+
+        lengths = np.array([len(word) for word in words])
+        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32) + np.uint32(1)
+        coded = pa.array(np.insert(points, np.cumsum(lengths), 0)).dictionary_encode()
+        names = mixed(coded.dictionary.to_numpy().astype(np.uint64) + np.uint64(STEP))
+        self.characters = Chain(names, coded.indices.to_numpy().astype(np.int64), NO_CHARACTER)
+        self.speller = np.repeat(np.arange(len(words), dtype=np.int32), lengths + 1)
+
+        is_target = pc.is_in(self.docs["doc_id"], value_set=marks.combine_chunks()).to_numpy()
+        grams = np.concatenate([self.words.grams, self.characters.grams])
+        self.order = np.argsort(grams)
+        self.grams = grams[self.order]
+        self.counts = []
+        for weight in (is_target[self.owner].astype(np.int64), np.ones(len(self.owner), np.int64)):
+            spelled = np.bincount(self.words.at, weight, len(words))[self.speller]
+            self.counts.append(np.concatenate([self.words.count(weight), self.characters.count(spelled)])[self.order].astype(np.int64))
+
+    def losses(self, counts: np.ndarray, total: int) -> np.ndarray:
+        """Bits per token of each text, by a model's counts of `grams`, brought to `total` words."""
+        own = np.empty(len(counts))
+        own[self.order] = counts
+        words, characters = np.split(own * (total / max(1, own[len(self.words.grams) - 1])), [len(self.words.grams)])
+        spelling = np.bincount(self.speller, self.characters.estimates(characters, -np.log2(CODE_POINTS)))
+        return -np.bincount(self.owner, self.words.estimates(words, spelling)) / np.bincount(self.owner)
 
 
 def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Every document's score: doc_id, n_tokens, target_loss and corpus_loss (bits
     per token), and score, their difference.
 
-    `targets` lists the doc_id of target documents. Both models are counted from
-    all texts, none held back. A null or empty text has one token, its end.
-    Without targets the target model is uniform."""
-    known = targets.where("doc_id is not null").select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    texts = docs.selectExpr("cast(doc_id as bigint) as doc_id", "text")
-    vocabulary = characters(texts)
-    # A merge join at every size: time and disk then grow with the texts, without a jump
-    # where the targets get too many to broadcast.
-    flagged = texts.join(known.hint("merge"), "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
-    target, everything = count_trigrams(flagged, vocabulary)
-    total = float(min(target.sum() or everything.sum(), everything.sum()))
-    by_model = docs.sparkSession.sparkContext.broadcast(np.stack([losses(target, total), losses(everything, total)]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, own = Reader(vocabulary), by_model.value
-        for batch in batches:
-            for part in groups(batch, "text"):
-                numbers, starts = reader.trigrams(part["text"])
-                n = np.diff([*starts, len(numbers)])
-                means = [np.add.reduceat(loss[numbers], starts) / n for loss in own]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], *map(pa.array, (n.astype(np.int64), *means, means[0] - means[1]))],
-                    ["doc_id", "n_tokens", "target_loss", "corpus_loss", "score"],
-                )
-
-    return texts.mapInArrow(run, "doc_id bigint, n_tokens bigint, target_loss double, corpus_loss double, score double")
+    Tokens are words and the text's end. `targets` lists the doc_id of target
+    documents. Both models are counted from all texts, none held back. A null or
+    empty text has one token, its end. Without targets the target model finds all
+    characters equally likely."""
+    texts = docs.selectExpr("cast(doc_id as bigint) as doc_id", "text", "false as is_mark")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = 1 + size // BLOCK
+    marks = targets.where("doc_id is not null").selectExpr("cast(doc_id as bigint) as doc_id", "cast(null as string) as text", "true as is_mark").distinct()
+    block = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(n_blocks))
+    rows = texts.unionByName(marks).withColumn("block", block)
+    edges = np.array([k * 2**64 // n_blocks for k in range(1, n_blocks)], np.uint64)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        """A block's grams and own counts, for each slot."""
+        own = Block(rows)
+        bounds = [0, *np.searchsorted(own.grams, edges).tolist(), len(own.grams)]
+        asked = [(k, i, j) for k, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
+        return pa.table({
+            "slot": pa.array([k for k, _, _ in asked], pa.int64()),
+            "block": pa.array([rows["block"][0].as_py()] * len(asked), pa.int64()),
+            "grams": pa.array([own.grams[i:j].tobytes() for _, i, j in asked], pa.binary()),
+            "target": pa.array([pack(own.counts[0][i:j]) for _, i, j in asked], pa.binary()),
+            "all": pa.array([pack(own.counts[1][i:j]) for _, i, j in asked], pa.binary()),
+        })
+
+    def answer(asked: pa.Table) -> pa.Table:
+        """The whole corpus's counts of the grams that each block asked for, in their order."""
+        grams = [np.frombuffer(raw, np.uint64) for raw in asked["grams"].to_pylist()]
+        at, ends = np.unique(np.concatenate(grams), return_inverse=True)[1], np.cumsum([len(x) for x in grams])[:-1]
+        found = {"block": asked["block"], "slot": asked["slot"]}
+        for name in ("target", "all"):
+            summed = np.bincount(at, np.concatenate([unpack(raw) for raw in asked[name].to_pylist()])).astype(np.int64)
+            found[name] = pa.array([pack(part) for part in np.split(summed[at], ends)], pa.binary())
+        return pa.table(found)
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        own, answers = Block(rows), answers.sort_by("slot")
+        counts = [np.concatenate([unpack(raw) for raw in answers[name].to_pylist()]) for name in ("target", "all")]
+        target, everything = (int(x[np.searchsorted(own.grams, NO_WORD)]) for x in counts)
+        means = [own.losses(x, min(target or everything, everything)) for x in counts]
+        return pa.table({
+            "doc_id": own.docs["doc_id"], "n_tokens": np.bincount(own.owner),
+            "target_loss": means[0], "corpus_loss": means[1], "score": means[0] - means[1],
+        })
+
+    asked = rows.groupBy("block").applyInArrow(ask, "slot bigint, block bigint, grams binary, target binary, all binary")
+    answers = asked.groupBy("slot").applyInArrow(answer, "block bigint, slot bigint, target binary, all binary")
+    scores = "doc_id bigint, n_tokens bigint, target_loss double, corpus_loss double, score double"
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, scores)

@@ -274,5 +274,23 @@ def test_scores_tell_held_out_targets_from_others(spark, docs, empty):
     score = {i: row.score for i, row in by_id(lm_scores.score_documents(both, targets)).items()}
     assert max(score[i] for i in range(30, 60)) < min(score[i] for i in range(60, 120))
     odd = by_id(lm_scores.score_documents(docs, targets))
-    assert odd[7].n_tokens == odd[8].n_tokens == 1 and odd[10].n_tokens == 8
+    assert odd[7].n_tokens == odd[8].n_tokens == 1 and odd[10].n_tokens == 3
     assert lm_scores.score_documents(empty, targets).count() == 0
+
+
+def test_scores_know_words_and_phrases_in_any_script(spark, monkeypatch):
+    """The same words in another order, in a script that is rare in the corpus."""
+    monkeypatch.setattr(lm_scores, "BLOCK", 40_000)
+    common = " ".join(chr(0x4E00 + i) * 20 for i in range(70))
+    cyrillic = [chr(0x430 + i) + chr(0x431 + i) for i in range(20)]
+    rows = []
+    for i in range(120):
+        draw = random.Random(i)
+        phrases = [cyrillic[k : k + 2] for k in range(0, 20, 2)]
+        draw.shuffle(phrases)
+        words = [w for phrase in phrases for w in (phrase if i < 60 else phrase[::-1])]
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame([*rows, *((i, common) for i in range(200, 400))], "doc_id long, text string")
+    score = {i: row.score for i, row in by_id(lm_scores.score_documents(docs, docs.where("doc_id < 30"))).items()}
+    assert len(score) == 320
+    assert max(score[i] for i in range(30, 60)) < min(score[i] for i in range(60, 120))
