@@ -1,10 +1,10 @@
 """A mix of sources near given weights, by Sainte-Laguë apportionment.
 
-The words of each source lie on one line, documents in a seeded order, and the
-line is cut into blocks of near-equal length. The mix has a fixed number of
-blocks; each goes to the source with the highest quotient target / (2k + 1),
-where k is what the source has won so far. The source then fills its quota with
-blocks drawn by a seeded hash, each as often as any other or once more.
+The mix has a fixed number of blocks of words; each goes to the source with the
+highest quotient target / (2k + 1), where k is what the source has won so far. A
+source of few blocks would be rounded too much, so it has a quota of its own, in
+words. The words of each source lie on one line, documents in a seeded order; the
+source gives its whole line as often as the quota allows, then the line's start.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from flightlake.llm.text import count_words
 from flightlake.session import materialize
 
 BLOCKS = 20_000
+# A source with a smaller share of the blocks has a quota in words.
+LEAST_BLOCKS = 200
 LINE_PARTS = 4096
 MOST = 3
 
@@ -50,53 +52,36 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], most: int = MOST) -
 
 
 def quotas(targets: DataFrame, blocks: int = BLOCKS, most: int = MOST) -> DataFrame:
-    """Blocks per source (n_source, source_size, line_blocks, quota), by highest quotients.
-
-    A source has line_blocks blocks and wins at most `most` times as many."""
-    total = F.sum("target").over(Window.partitionBy())
-    lines = targets.where("source_size > 0").select(
-        "n_source", "source_size", "target",
-        F.greatest(F.lit(1), F.least("source_size", F.round(F.col("source_size") * blocks / total))).cast("long").alias("line_blocks"),
+    """The words that each source gives (n_source, quota), at most `most` times what it has."""
+    everything = Window.partitionBy()
+    lines = targets.where("source_size > 0").withColumn("length", F.sum("target").over(everything) / blocks)
+    few = F.col("target") < LEAST_BLOCKS * F.col("length")
+    small = lines.where(few).select("n_source", F.greatest(F.lit(1), F.round("target")).cast("long").alias("quota"))
+    large = lines.where(~few).select(
+        "n_source", "source_size", "target", "length",
+        F.round(F.sum("target").over(everything) / F.col("length")).alias("seats"),
         # With every quotient rounded, no source wins more than its share and a block per source.
-        (F.ceil(F.col("target") * blocks / total) + F.count("*").over(Window.partitionBy())).alias("bids"),
+        (F.ceil(F.col("target") / F.col("length")) + F.count("*").over(everything)).alias("bids"),
     )
-    bids = lines.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.least("bids", F.col("line_blocks") * most) - 1)).alias("k"))
+    bids = large.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bids") - 1)).alias("k"))
     won = bids.withColumn(
         "seat", F.row_number().over(Window.orderBy((F.col("target") / (2 * F.col("k") + 1)).desc(), "n_source"))
-    ).where(F.col("seat") <= blocks)
-    return won.groupBy("n_source", "source_size", "line_blocks").agg(F.count("*").alias("quota"))
-
-
-def drawn_blocks(quota: DataFrame, seed: int) -> DataFrame:
-    """How often each block of a source's line is taken: (n_source, block, first, last, repeats)."""
-    blocks = quota.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("line_blocks") - 1)).alias("block"))
-    draw = Window.partitionBy("n_source").orderBy(F.xxhash64(F.lit(seed), "n_source", "block"), "block")
-    return blocks.withColumn("draw", F.row_number().over(draw)).selectExpr(
-        "n_source",
-        "block",
-        "(block * source_size) div line_blocks as first",
-        "((block + 1) * source_size) div line_blocks as last",
-        "quota div line_blocks + if(draw <= quota % line_blocks, 1, 0) as repeats",
-    )
+    ).where(F.col("seat") <= F.col("seats"))
+    words = F.round(F.count("*") * F.first("length")).cast("long")
+    return small.unionByName(won.groupBy("n_source").agg(F.least(words, most * F.first("source_size")).alias("quota")))
 
 
-def line_parts(docs: DataFrame, weights: Sequence[int], blocks: int, most: int, seed: int) -> DataFrame:
-    """Each source's line in up to LINE_PARTS parts: where the part starts and the
-    blocks that meet it. Its size depends on the number of sources only."""
+def line_parts(docs: DataFrame, weights: Sequence[int], blocks: int, most: int) -> DataFrame:
+    """Each source's line in up to LINE_PARTS parts: where the part starts, and the
+    source's quota. Its size depends on the number of sources only."""
     parts = materialize(docs.groupBy("source", "no_source", "part").agg(F.sum("size").alias("size")))
     sources = parts.select(F.when(~F.col("no_source"), F.col("source")).alias("source"), "size")
     targets = materialize(source_targets(sources, weights, most))
-    drawn = drawn_blocks(quotas(targets, blocks, most), seed)
+    targets = targets.join(quotas(targets, blocks, most), "n_source", "left").fillna(0, ["quota"])
     targets = targets.withColumn("no_source", F.col("source").isNull()).withColumn("source", F.coalesce("source", F.lit("")))
     before = Window.partitionBy("source", "no_source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = parts.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0))).join(targets, ["source", "no_source"])
-    met = (
-        placed.alias("p")
-        .join(drawn.alias("b"), F.expr("p.n_source = b.n_source and b.first < p.start + p.size and b.last > p.start"))
-        .groupBy("p.source", "p.no_source", "part")
-        .agg(F.collect_list(F.struct("first", "last", "repeats")).alias("met"))
-    )
-    return placed.select("source", "no_source", "part", "start", "source_size", "target").join(met, ["source", "no_source", "part"], "left")
+    return placed.select("source", "no_source", "part", "start", "source_size", "target", "quota")
 
 
 def take_words(docs: DataFrame, weights: Sequence[int], blocks: int = BLOCKS, most: int = MOST, seed: int = 1) -> DataFrame:
@@ -115,12 +100,11 @@ def take_words(docs: DataFrame, weights: Sequence[int], blocks: int = BLOCKS, mo
         F.col("doc_id").alias("id"),
     ).withColumn("draw", F.xxhash64(F.lit(seed), "id", "size"))
     sized = sized.withColumn("part", F.pmod("draw", F.lit(LINE_PARTS)))
-    parts = line_parts(sized, weights, blocks, most, seed)
+    parts = line_parts(sized, weights, blocks, most)
     before = Window.partitionBy("source", "no_source", "part").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0))).join(parts, ["source", "no_source", "part"])
     taken = F.expr("""
-        aggregate(coalesce(met, array()), 0L, (sum, b) -> sum + b.repeats
-            * greatest(0L, least(start + offset + size, b.last) - greatest(start + offset, b.first)))
+        if(size = 0, 0L, quota div source_size * size + greatest(0L, least(size, quota % source_size - start - offset)))
     """)
     return placed.select("doc", "size", "source_size", "target", taken.alias("taken"))
 

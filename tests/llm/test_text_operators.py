@@ -187,6 +187,14 @@ def test_mix_comes_near_its_targets(spark, docs, empty):
     assert mixing.mix_documents(empty, (5, 2, 1)).count() == 0
 
 
+def test_small_sources_come_near_their_targets_beside_a_large_one(spark):
+    large = spark.range(300).selectExpr("id as doc_id", "repeat('word ', 10000) as text", "'large' as source")
+    small = spark.range(300, 340).selectExpr("id as doc_id", "repeat('word ', 10) as text", "concat('small', id div 2) as source")
+    sums = mixing.mix_documents(large.union(small), (5, 2, 1)).groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken"))
+    rows = sums.collect()
+    assert len(rows) == 21 and all(row.taken == pytest.approx(row.target, rel=0.01) for row in rows)
+
+
 def test_targets_stop_at_a_limit_and_share_the_rest(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 90)], "source string, size long")
     target = {row.source: row.target for row in mixing.source_targets(sizes, (5, 2, 1)).collect()}
