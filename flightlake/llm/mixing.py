@@ -4,7 +4,8 @@ The mix has a fixed number of blocks of words; each goes to the source with the
 highest quotient target / (2k + 1), where k is what the source has won so far. A
 source of few blocks would be rounded too much, so it has a quota of its own, in
 words. The words of each source lie on one line, documents in a seeded order; the
-source gives its whole line as often as the quota allows, then the line's start.
+source gives its whole line as often as the quota allows, then the documents at the
+line's start. Documents are taken whole.
 """
 
 from __future__ import annotations
@@ -103,8 +104,10 @@ def take_words(docs: DataFrame, weights: Sequence[int], blocks: int = BLOCKS, mo
     parts = line_parts(sized, weights, blocks, most)
     before = Window.partitionBy("source", "no_source", "part").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0))).join(parts, ["source", "no_source", "part"])
+    # The last document is in if that comes nearer the quota; no source with a quota gives nothing.
     taken = F.expr("""
-        if(size = 0, 0L, quota div source_size * size + greatest(0L, least(size, quota % source_size - start - offset)))
+        if(size = 0, 0L, size * (quota div source_size + if(
+            2 * (start + offset) + size <= 2 * (quota % source_size) or start + offset = 0 and quota between 1 and source_size - 1, 1, 0)))
     """)
     return placed.select("doc", "size", "source_size", "target", taken.alias("taken"))
 
@@ -116,12 +119,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[int], seed: int = 1) -> Dat
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[int], seed: int = 1) -> DataFrame:
-    """The mix itself, with the columns of `docs`: a document comes as many times
-    as it is taken whole, and once more cut after the words that remain."""
+    """The mix itself, with the columns of `docs`: each document comes as often as it is taken."""
     taken = take_words(docs, weights, seed=seed).where("taken > 0")
-    copies = taken.select("doc", "size", F.explode(F.expr("sequence(0L, (taken - 1) div size)")).alias("copy"), "taken")
-    left = F.col("taken") - F.col("copy") * F.col("size")
-    # Splitting before each white space that follows a word keeps the spaces.
-    pieces = F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    text = F.when(left >= F.col("size"), F.col("doc.text")).otherwise(F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), ""))
-    return copies.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
+    copies = taken.select("doc", F.explode(F.expr("sequence(1L, taken div size)")))
+    return copies.select("doc.*")

@@ -182,6 +182,7 @@ def test_mix_comes_near_its_targets(spark, docs, empty):
     assert all(taken[s] == pytest.approx(target[s], rel=0.02) for s in target)
     mixed = mixing.mixed_documents(many, (5, 2, 1))
     assert mixed.columns == many.columns
+    assert {row.text for row in mixed.collect()} <= {text for _, text, _ in rows}
     assert mixed.select(F.sum(F.size(F.split("text", " ")))).first()[0] == sum(taken.values())
     assert mixing.mixed_documents(docs, (5, 2, 1)).columns == docs.columns
     assert mixing.mix_documents(empty, (5, 2, 1)).count() == 0
