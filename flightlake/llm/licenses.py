@@ -9,6 +9,7 @@ whole document, and each of its lines, since a notice often is one line.
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,13 @@ def canonical(text: Column) -> Column:
     return reduce(lambda x, s: F.regexp_replace(x, rf"\b{s[0]}\b", s[1]), SPELLINGS, plain)
 
 
+def full_texts(spark: SparkSession) -> DataFrame:
+    """The full texts of common licenses (license_id, text), from this package's files.
+    A file is named by SPDX identifier; what follows a ~ tells wordings apart."""
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    return spark.createDataFrame([(f.stem.split("~")[0], f.read_text("utf-8")) for f in files], "license_id string, text string")
+
+
 def known_licenses(spark: SparkSession, texts: DataFrame | None = None) -> DataFrame:
     """Digests of known licenses (license_id, digest): the built-in ones, and
     those of `texts` (license_id, text)."""

@@ -46,7 +46,7 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Known licenses and license notices in all documents."""
-    return licenses.scan_licenses(table(spark, tables, "documents"), licenses.known_licenses(spark))
+    return licenses.scan_licenses(table(spark, tables, "documents"), licenses.known_licenses(spark, licenses.full_texts(spark)))
 
 
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,7 +16,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
 
-from flightlake.llm import bpe, licenses, lm_scores, mixing, near_duplicates, quality_rules, sharding, substrings, token_counts, topk
+from flightlake.llm import bpe, licenses, lm_scores, mixing, near_duplicates, quality_rules, queries, sharding, substrings, token_counts, topk
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size string, taken string"
@@ -275,6 +275,15 @@ def test_licenses_are_known_by_their_whole_text(spark, empty):
     assert licenses.scan_licenses(empty, licenses.known_licenses(spark)).count() == 0
 
 
+def test_full_texts_of_common_licenses_are_found(spark, tmp_path):
+    texts = licenses.full_texts(spark).withColumn("doc_id", F.monotonically_increasing_id())
+    texts.select("doc_id", F.concat(F.lit("Copyright (c) 2001 A. Nobody\n\n"), "text").alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_licenses(spark, str(tmp_path)).where("line_no is null")
+    expected = {row.doc_id: row.license_id for row in texts.collect()}
+    assert {row.doc_id: row.license_id for row in found.collect()} == expected
+    assert {"BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0-only", "MPL-2.0", "Zlib", "Unlicense"} <= set(expected.values())
+
+
 def test_scores_tell_held_out_targets_from_others(spark, docs, empty):
     like = [(i, sentence(i, 60)) for i in range(60)]
     unlike = [(i, sentence(i, 60).translate(str.maketrans("abcdefghij", "jihgfedcba")).replace("a", "zz")) for i in range(60, 120)]
