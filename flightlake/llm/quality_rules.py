@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,7 +102,7 @@ def cells(measured: DataFrame, labels: DataFrame, cuts: Sequence[float] = CUTS)
     """Cut points per feature, and label counts per cell of the grid they span.
 
     All labelled documents that passed the base limits are counted, by Spark.
-    The grid has at most (len(cuts) + 1) ** len(FEATURES) cells, whatever the
+    The grid has at most (2 * len(cuts) + 1) ** len(FEATURES) cells, whatever the
     number of labels. A third of the documents is held back for pruning."""
     labelled = (
         measured.where("not base_failed")
@@ -109,8 +110,10 @@ def cells(measured: DataFrame, labels: DataFrame, cuts: Sequence[float] = CUTS)
         .select("doc_id", "bad", *[F.expr(v).alias(k) for k, v in FEATURES.items()])
     )
     labelled = materialize(labelled)
-    row = labelled.agg(*[F.percentile_approx(k, list(cuts), 10_000).alias(k) for k in FEATURES]).first()
-    points = [sorted(set(row[k] or [])) for k in FEATURES]
+    # Quantiles of the bad documents too, which may be too few to show among all.
+    quantiles = [F.percentile_approx(v, list(cuts), 10_000) for k in FEATURES for v in (F.col(k), F.when(F.col("bad"), F.col(k)))]
+    row = labelled.agg(*quantiles).first()
+    points = [sorted({*(row[2 * f] or []), *(row[2 * f + 1] or [])}) for f in range(len(FEATURES))]
     bins = [sum((F.when(F.col(k) > c, 1).otherwise(0) for c in p), F.lit(0)).alias(k) for k, p in zip(FEATURES, points)]
     held = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     sums = [F.count_if(where & bad) for where, bad in product((~held, held), (F.col("bad"), ~F.col("bad")))]
@@ -123,45 +126,45 @@ def learn_rules(points: list[list[float]], grid: list[Cell], precision: float =
     """An ordered list of rules that reject, each a list of conditions.
 
     A rule stays if at least `precision` of the documents it covers, in the
-    growing and the held-back rows together, are bad. Without labels there are
-    no rules."""
-    tests = [(f, above, k) for f, p in enumerate(points) for k in range(len(p)) for above in (True, False)]
-    holds = lambda cell, test: (cell.bins[test[0]] > test[2]) == test[1]
-    count = lambda some, *names: sum(getattr(c, n) for c in some for n in names)
-
-    def gain(before: list[Cell], after: list[Cell]) -> float:
-        bad, good = count(after, "grow_bad"), count(after, "grow_good")
-        if not bad:
-            return 0.0
-        was = count(before, "grow_bad") / count(before, "grow_bad", "grow_good")
-        return bad * (math.log2(bad / (bad + good)) - math.log2(was))
-
-    def covered(rule: list[tuple]) -> list[Cell]:
-        return [c for c in left if all(holds(c, t) for t in rule)]
+    growing and the held-back rows together, are bad. If not, the next best first
+    condition is tried. Without labels there are no rules."""
+    grid = sorted(grid)
+    bins = np.array([cell.bins for cell in grid], np.int64).reshape(-1, len(FEATURES))
+    counts = np.array([cell[1:] for cell in grid], np.int64).reshape(-1, 4)
+    holds = {(f, above, k): (bins[:, f] > k) == above for f, p in enumerate(points) for k in range(len(p)) for above in (True, False)}
+    count = lambda some: counts[some].sum(0).tolist()
+
+    def gain(before: np.ndarray, after: np.ndarray) -> float:
+        (was_bad, was_good, *_), (bad, good, *_) = count(before), count(after)
+        return bad * (math.log2(bad / (bad + good)) - math.log2(was_bad / (was_bad + was_good))) if bad else 0.0
+
+    def covered(rule: list[tuple]) -> np.ndarray:
+        return np.logical_and.reduce([left, *(holds[t] for t in rule)])
 
     def worth(rule: list[tuple]) -> float:
-        some = covered(rule)
-        bad, good = count(some, "prune_bad"), count(some, "prune_good")
+        *_, bad, good = count(covered(rule))
         return (bad - good) / (bad + good) if bad + good else -1.0
 
-    rules, left = [], sorted(grid)
-    while len(rules) < most and count(left, "grow_bad"):
-        rule, some = [], left
-        while len(rule) < longest and count(some, "grow_good"):
-            best, test = max((gain(some, [c for c in some if holds(c, t)]), t) for t in tests)
+    rules, left, failed = [], np.ones(len(grid), bool), set()
+    while len(rules) < most and count(left)[0]:
+        rule = []
+        while len(rule) < longest and count(covered(rule))[1]:
+            some = covered(rule)
+            best, test = max(((gain(some, some & holds[t]), t) for t in holds if rule or t not in failed), default=(0, None))
             if best <= 0:
                 break
             rule.append(test)
-            some = [c for c in some if holds(c, test)]
         if not rule:
             break
+        first = rule[0]
         rule = max((rule[:n] for n in range(len(rule), 0, -1)), key=worth)
-        some = covered(rule)
-        bad, good = count(some, "grow_bad", "prune_bad"), count(some, "grow_good", "prune_good")
+        grow_bad, grow_good, prune_bad, prune_good = count(covered(rule))
+        bad, good = grow_bad + prune_bad, grow_good + prune_good
         if not bad or bad < precision * (bad + good):
-            break
+            failed.add(first)
+            continue
         rules.append([Condition(list(FEATURES)[f], above, points[f][k]) for f, above, k in rule])
-        left = [c for c in left if c not in set(some)]
+        left, failed = left & ~covered(rule), set()
     return rules
 
 

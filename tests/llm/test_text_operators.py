@@ -170,6 +170,15 @@ def test_learned_rules_judge_documents_they_have_not_seen(spark):
     assert quality_rules.judge(docs, labels.limit(0)).where("kept").count() == len(good + bad)
 
 
+def test_rules_are_learned_for_rare_junk(spark):
+    """2% junk full of symbols, and 10% good texts with a few."""
+    text = lambda i: sentence(i, 80).replace(" ", "# ", 79 if i % 50 == 0 else 3 + i % 4 if i % 10 == 1 else 0)
+    docs = spark.createDataFrame([(i, text(i)) for i in range(1000)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 50 = 0, 0, 1) as quality")
+    kept = by_id(quality_rules.judge(docs, labels))
+    assert {i for i, row in kept.items() if not row.kept} == set(range(0, 1000, 50))
+
+
 def test_mix_comes_near_its_targets(spark, docs, empty):
     rows = [(i, sentence(i, 40 + i % 90), None if i % 5 == 0 else f"s{i % 5}") for i in range(600)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")
