@@ -7,12 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import bpe, licenses, lm_scores, mixing, near_duplicates, quality_rules, sharding, substrings, token_counts, topk
+from flightlake.llm import (
+    bpe, divergence, licenses, lm_scores, mixing, near_duplicates, quality_rules,
+    resampling, sharding, substrings, token_counts, topk, toxicity,
+)
 
 SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
 CONTEXT_TOKENS = 4096
 VECTOR_SCALE, NEIGHBOURS = 1024, 10
+SAMPLE_PERCENT = 5
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -87,3 +91,18 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How much each document reads like those labelled good, against the whole corpus."""
     good = table(spark, tables, "labels").where("quality = 1 and toxic = 0")
     return lm_scores.score_documents(table(spark, tables, "documents"), good)
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic each document is, by a classifier learned from the labels."""
+    return toxicity.score_toxicity(table(spark, tables, "documents"), table(spark, tables, "labels"))
+
+
+def document_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """The 5% of documents drawn by how much they read like the benchmark."""
+    return resampling.resample(table(spark, tables, "documents"), table(spark, tables, "benchmark"), SAMPLE_PERCENT)
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that stand out in them."""
+    return divergence.audit_sources(table(spark, tables, "documents"))
