@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.session import materialize
+
 LENGTHS = range(3, 7)
 BUCKET_BITS = 18
 # Occurrences, at the rate of all texts, that are added to each count before ratios are taken.
@@ -24,8 +26,8 @@ SMOOTHING = 20.0
 MIN_RATIO, MIN_TEXTS = 0.5, 3
 # Runs added to a text's length, so that a few characters decide little.
 LENGTH_OFFSET = 20
-# The regression is fitted on about this many bytes of labelled text, whole texts drawn by hash.
-SAMPLE_BYTES = 32 << 20
+# The classifier is fitted on about this many labelled documents at most, drawn by hash.
+SAMPLE_DOCS = 10_000
 STEPS, STEP_SIZE, PENALTY = 150, 0.1, 1e-6
 THRESHOLD = 0.3
 
@@ -92,11 +94,9 @@ def fit(rows: np.ndarray, features: np.ndarray, values: np.ndarray, toxic: np.nd
 def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
     """One weight per bucket, and the offset, from rows of text and toxic (0 or 1).
 
-    Ratios come from all labelled texts. The regression is fitted in one task, on at
-    most about `SAMPLE_BYTES` of them, already reduced to features."""
+    The regression is fitted in one task, on texts already reduced to their features."""
+    labelled = materialize(labelled)
     ratios = log_ratios(bucket_counts(labelled).toArrow())
-    size = labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    rate = min(1.0, SAMPLE_BYTES / max(1, size))
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,8 +122,7 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
         used = np.flatnonzero(weights)
         yield pa.record_batch({"bucket": np.append(used, -1), "weight": np.append(weights[used] / length, offset)})
 
-    name = F.xxhash64("text")
-    sample = labelled.select("text", "toxic", name.alias("name")).where(F.pmod(name, F.lit(1 << 20)) < rate * (1 << 20))
+    sample = labelled.select("text", "toxic", F.xxhash64("text").alias("name"))
     found = sample.mapInArrow(scaled, "name bigint, toxic int, features array<int>, values array<double>").coalesce(1).mapInArrow(fitted, "bucket bigint, weight double").toArrow()
     if not len(found):
         return np.zeros(1 << BUCKET_BITS), float(np.log(1 / 9))
@@ -137,7 +136,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """How likely each document is to be labelled toxic: doc_id, held_out, score (0 to 1) and predicted.
 
     A quarter of the ids, by checksum, is held out: their labels are never learned
-    from and serve to measure the model. Labels without an id or a toxic value are
+    from and serve to measure the model. Of the other labels at most about
+    `SAMPLE_DOCS` are used, so no text is shuffled to meet its label. Labels without an id or a toxic value are
     left out; of several for one id the toxic one counts. Null texts score like
     empty ones, which have the model's offset alone. Without labels every text
     scores 0.1. Repeated rows score alike, and other columns have no effect.
@@ -145,8 +145,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     doc_id = F.col("doc_id").cast("long")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
     texts = docs.select(doc_id.alias("doc_id"), held_out.alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
-    known = labels.where("toxic is not null").groupBy(doc_id.alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    weights, offset = train(texts.where("not held_out").join(known, "doc_id").select("text", "toxic"))
+    known = labels.where(~held_out & F.col("toxic").isNotNull()).groupBy(doc_id.alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    share = min(1.0, SAMPLE_DOCS / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    weights, offset = train(texts.where("not held_out").join(F.broadcast(drawn), "doc_id").select("text", "toxic"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
