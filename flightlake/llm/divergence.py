@@ -14,7 +14,7 @@ posting lists only correct it.
 from __future__ import annotations
 
 import heapq
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flightlake.session import materialize
 
@@ -33,8 +34,8 @@ MIN_DOCS = 3
 TOP_TERMS = 200
 # Estimates are in billionths.
 UNIT = 1_000_000_000
-# Distinct terms per source that a task holds before it spills them.
-BLOCK_POSTINGS = 500_000
+# Bytes of text that a task counts before it spills their terms.
+BLOCK_BYTES = 1 << 25
 # Bytes of text per shard of the index, on average.
 SHARD_BYTES = 1 << 24
 # Pairs of postings compared at once.
@@ -44,65 +45,72 @@ PAIR_BLOCK = 1 << 19
 KEPT = {*b"abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)}
 TERM_BYTES = bytes(b if b in KEPT else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
-RUN = "shard int, langs array<string>, sources array<string>, terms binary, owners array<int>, counts array<bigint>, docs array<bigint>"
+# A run: its terms, and for each the place of its language and source in their lists.
+RUN = pa.schema({
+    "shard": pa.int64(), "langs": pa.list_(pa.string()), "sources": pa.list_(pa.string()), "terms": pa.binary(),
+    "owners": pa.list_(pa.int32()), "counts": pa.list_(pa.int64()), "docs": pa.list_(pa.int64()),
+})
 POSTINGS = "lang string, term string, sources array<string>, counts array<bigint>"
 
 
-class TermBlock:
-    """Term counts of the documents read since the last spill."""
-
-    def __init__(self) -> None:
-        self.counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
-        self.docs: dict[tuple[str, str], Counter] = defaultdict(Counter)
-        self.size = 0
-
-    def add(self, group: tuple[str, str], text: bytes) -> None:
-        terms = text.translate(TERM_BYTES).split()
-        counts = self.counts[group]
-        before = len(counts)
-        counts.update(terms)
-        self.docs[group].update(set(terms))
-        self.size += len(counts) - before
-
-    def runs(self, shards: int) -> pa.RecordBatch:
-        """One run per shard, sorted by term, language and source."""
-        groups = sorted(self.counts)
-        dealt = defaultdict(list)
-        for owner, group in enumerate(groups):
-            docs = self.docs[group]
-            for term, n in self.counts[group].items():
-                dealt[crc32(term) % shards].append((term, owner, n, docs[term]))
-        columns = defaultdict(list)
-        for shard, run in dealt.items():
-            run.sort()
-            terms, owners, counts, docs = zip(*run)
-            found = (shard, [lang for lang, _ in groups], [source for _, source in groups], b" ".join(terms), owners, counts, docs)
-            for column, value in zip(("shard", "langs", "sources", "terms", "owners", "counts", "docs"), found):
-                columns[column].append(value)
-        types = [pa.int32(), pa.list_(pa.string()), pa.list_(pa.string()), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
-        return pa.record_batch({name: pa.array(values, kind) for (name, values), kind in zip(columns.items(), types)})
+def block_runs(texts: list[bytes], owners: list[tuple[str, str]], shards: int) -> pa.RecordBatch:
+    """The term counts of a block of texts, each of one language and source.
+
+    One run per shard, sorted by term, language and source."""
+    lists = pc.ascii_split_whitespace(pa.array([text.translate(TERM_BYTES) for text in texts], pa.binary()).cast(pa.string()))
+    doc, words = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists)
+    some = pc.not_equal(words, "")
+    doc, coded = doc[some.to_numpy(zero_copy_only=False)], words.filter(some).dictionary_encode()
+    by_name = pc.sort_indices(coded.dictionary).to_numpy()
+    terms = coded.dictionary.take(pa.array(by_name)).cast(pa.binary()).to_pylist()
+    place = np.empty(len(terms), np.int64)
+    place[by_name] = np.arange(len(terms))
+    groups = sorted(set(owners))
+    number = {group: k for k, group in enumerate(groups)}
+    owner = np.array([number[group] for group in owners], np.int64)
+
+    # Occurrences per document and term, then per term and group.
+    in_doc, n = np.unique(doc * len(terms) + place[coded.indices.to_numpy()], return_counts=True)
+    doc, term = np.divmod(in_doc, max(1, len(terms)))
+    posting, at = np.unique(term * len(groups) + owner[doc], return_inverse=True)
+    counts = np.bincount(at, n, len(posting)).astype(np.int64)
+    docs = np.bincount(at, minlength=len(posting))
+    term, group = np.divmod(posting, len(groups))
+    shard = np.fromiter(map(crc32, terms), np.int64, len(terms))[term] % shards
+    found = []
+    order = np.argsort(shard, kind="stable")
+    for mine in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []:
+        present, own = np.unique(group[mine], return_inverse=True)
+        langs, sources = zip(*(groups[k] for k in present))
+        found.append({
+            "shard": shard[mine[0]], "langs": langs, "sources": sources, "terms": b" ".join([terms[k] for k in term[mine]]),
+            "owners": own, "counts": counts[mine], "docs": docs[mine],
+        })
+    return pa.RecordBatch.from_pylist(found, RUN)
 
 
 def merge_runs(runs: pa.Table) -> pa.Table:
     """The posting lists of a shard's terms that enough documents hold."""
 
-    def entries(run: dict) -> Iterator[tuple]:
-        names = list(zip(run["langs"], run["sources"]))
-        for term, owner, n, docs in zip(run["terms"].split(), run["owners"], run["counts"], run["docs"]):
-            yield term, *names[owner], n, docs
+    def entries(i: int) -> Iterator[tuple]:
+        own = runs["owners"][i].values.to_numpy()
+        langs, sources = (np.array(runs[name][i].as_py(), object)[own].tolist() for name in ("langs", "sources"))
+        counts, docs = (runs[name][i].values.to_numpy().tolist() for name in ("counts", "docs"))
+        return zip(runs["terms"][i].as_py().split(), langs, sources, counts, docs)
 
     found = {"lang": [], "term": [], "sources": [], "counts": []}
-    merged = heapq.merge(*(entries({name: runs[name][i].as_py() for name in runs.column_names}) for i in range(len(runs))))
+    merged = heapq.merge(*map(entries, range(len(runs))))
     for (term, lang), same in groupby(merged, itemgetter(0, 1)):
-        counts, n_docs = defaultdict(int), 0
-        for _, _, source, n, docs in same:
+        same = list(same)
+        if sum(map(itemgetter(4), same)) < MIN_DOCS:
+            continue
+        counts = defaultdict(int)
+        for _, _, source, n, _ in same:
             counts[source] += n
-            n_docs += docs
-        if n_docs >= MIN_DOCS:
-            found["lang"].append(lang)
-            found["term"].append(term.decode())
-            found["sources"].append(list(counts))
-            found["counts"].append(list(counts.values()))
+        found["lang"].append(lang)
+        found["term"].append(term.decode())
+        found["sources"].append(list(counts))
+        found["counts"].append(list(counts.values()))
     types = pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())
     return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(found.items(), types)})
 
@@ -118,17 +126,18 @@ def term_index(docs: DataFrame, block: int) -> DataFrame:
     shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
 
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = TermBlock()
+        held, owners, size = [], [], 0
         for batch in batches:
             for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
-                held.add((lang, source), text.as_py())
-                if held.size >= block:
-                    yield held.runs(shards)
-                    held = TermBlock()
-        if held.size:
-            yield held.runs(shards)
+                held.append(text.as_py())
+                owners.append((lang, source))
+                size += len(held[-1])
+                if size >= block:
+                    yield block_runs(held, owners, shards)
+                    held, owners, size = [], [], 0
+        yield block_runs(held, owners, shards)
 
-    return texts.mapInArrow(spill, RUN).groupBy("shard").applyInArrow(merge_runs, POSTINGS)
+    return texts.mapInArrow(spill, from_arrow_schema(RUN)).groupBy("shard").applyInArrow(merge_runs, POSTINGS)
 
 
 def estimate(count: Column, n: Column, terms: Column) -> Column:
@@ -186,7 +195,7 @@ def pair_corrections(index: DataFrame, groups: dict[str, dict[str, tuple[int, in
     return index.select("lang", "sources", "counts").mapInArrow(corrections, "lang string, source string, item string, value bigint")
 
 
-def audit_sources(docs: DataFrame, top_terms: int = TOP_TERMS, block: int = BLOCK_POSTINGS) -> DataFrame:
+def audit_sources(docs: DataFrame, top_terms: int = TOP_TERMS, block: int = BLOCK_BYTES) -> DataFrame:
     """Each source against the others of its language, and the terms it uses more than the language does.
 
     Returns lang, source, part, item, value and rank. Part `pair` has a row for each

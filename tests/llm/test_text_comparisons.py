@@ -33,11 +33,12 @@ def brute_sample(docs, targets, percent, seed):
         corpus.update(runs(text)[1])
     for text in targets:
         target.update(runs(text)[1])
+    s, t = corpus.total(), target.total()
     rows = []
     for doc_id, text in docs:
         n_words, found = runs(text)
         weight = sum(
-            math.floor(1000 * math.log((target[b] + 1) * (corpus.total() + 10_000) / ((corpus[b] + 1) * (target.total() + 10_000))))
+            math.floor(1000 * math.log((target[b] + 1) * (s + 10_000) / ((corpus[b] + 1) * (t + 10_000))))
             for b in found
         )
         h = int(hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
