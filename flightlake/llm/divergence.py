@@ -35,7 +35,7 @@ TOP_TERMS = 200
 # Estimates are in billionths.
 UNIT = 1_000_000_000
 # Bytes of text that a task counts before it spills their terms.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 # Bytes of text per shard of the index, on average.
 SHARD_BYTES = 1 << 24
 # Pairs of postings compared at once.
