@@ -75,6 +75,11 @@ def to_text(value) -> Column:
     return _col(value).cast("string")
 
 
+def is_number(text) -> Column:
+    """Whether a text is a number, written plainly or with an exponent."""
+    return _col(text).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+
+
 def plain_number_text(text) -> Column:
     """Shortest plain decimal text of a number: trailing fractional zeros and a
     bare point removed (`50.250` gives `50.25`, `7.0` gives `7`)."""
@@ -83,6 +88,15 @@ def plain_number_text(text) -> Column:
     return F.regexp_replace(no_zeros, r"\.$", "")
 
 
+def float_text(text) -> Column:
+    """The shortest plain text of a number as a double, with at least one
+    fractional digit (`5259.00` gives `5259.0`)."""
+    shortest = _col(text).try_cast("double").cast("string")
+    plain = plain_number_text(shortest.try_cast("decimal(38,20)").cast("string"))
+    plain = F.when(plain.contains("."), plain).otherwise(F.concat(plain, F.lit(".0")))
+    return F.when(shortest.contains("E"), F.coalesce(plain, shortest)).otherwise(shortest)
+
+
 def resolve_choice(value, order=("string", "double", "int"), to: str = "string") -> Column:
     """First non-null branch of a choice struct (one field per JSON type), in
     the given branch order, converted to `to` by way of its text."""

@@ -14,6 +14,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.functions import casts
+from flightlake.operators import states
+
 # The loader's trigger: a new object written to the snapshot bucket.
 NEW_SNAPSHOT_PATTERN = {
     "detail_type": ["Storage API Call via Audit Trail"],
@@ -87,9 +90,8 @@ def select_writes(events: DataFrame, prefixes: Sequence[str] = (SNAPSHOT_RESOURC
 
 
 def _number(text: Column) -> Column:
-    """A number written plainly or with an exponent; anything else is null."""
-    plain = text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
-    return F.when(plain, text.try_cast("double"))
+    """The number that a text holds; anything else is null."""
+    return F.when(casts.is_number(text), text.try_cast("double"))
 
 
 def _finite(x: Column) -> Column:
@@ -103,7 +105,7 @@ def with_area(requests: DataFrame, payload: str = "payload") -> DataFrame:
 
     The payload is parsed once with both fields read as text, so a quoted
     number counts as its number."""
-    j = F.from_json(F.col(payload), "length STRING, width STRING")
+    j = states.parse_whole(F.col(payload), "STRUCT<length: STRING, width: STRING>")
     length = _finite(_number(j.getField("length")))
     width = _finite(_number(j.getField("width")))
     area = _finite(length * width)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from flightlake.functions import casts
 from flightlake.layouts import DECIMAL, FLAG, INT, LONG, TEXT
-from flightlake.operators import keyed
+from flightlake.operators import keyed, states
 
 ITEM_SCHEMA = "MAP<STRING, STRUCT<S: STRING, N: STRING, BOOL: BOOLEAN, NULL: BOOLEAN>>"
 
@@ -66,7 +66,7 @@ def from_items(
     """(typed rows, rejects). A line is rejected when it does not parse
     (`corrupt_json`), lacks a key attribute (`null_key`), or holds an N
     value that is not a number (`malformed_number`)."""
-    m = F.from_json(F.col(item), ITEM_SCHEMA)
+    m = states.parse_whole(F.col(item), ITEM_SCHEMA)
     d = lines.select(*lineage, m.alias("_m"))
     cols = {}
     for name, kind in attributes:
@@ -74,11 +74,10 @@ def from_items(
         if kind == FLAG:
             cols[name] = F.coalesce(v.getField("BOOL"), casts.to_flag(v.getField("S")))
         else:
-            text = F.coalesce(v.getField("S"), v.getField("N"), v.getField("BOOL").cast("string"))
-            cols[name] = _typed(text, kind)
+            cols[name] = _typed(casts.resolve_choice(v, order=("S", "N", "BOOL")), kind)
     bad_number = F.exists(
         F.map_values(F.col("_m")),
-        lambda x: x.getField("N").isNotNull() & x.getField("N").try_cast("decimal(38,10)").isNull(),
+        lambda x: x.getField("N").isNotNull() & ~casts.is_number(x.getField("N")),
     )
     missing_key = F.lit(False)
     for k in key:

@@ -80,12 +80,7 @@ def message_lag(deliveries: DataFrame, late_s: int = 600) -> DataFrame:
     The payload time is read from every delivery before the records are
     deduplicated, so only the shard, arrival time and payload time cross
     the shuffle, not the payload."""
-    j = F.from_json(
-        F.col("data"),
-        "time STRING, _corrupt_record STRING",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
-    t = F.when(j.getField("_corrupt_record").isNull(), j.getField("time").try_cast("decimal(38,6)"))
+    t = states.parse_whole(F.col("data"), "STRUCT<time: STRING>").getField("time").try_cast("decimal(38,6)")
     timed = states.evaluate_once(deliveries, ["sequence_number", "shard_id", "arrival_time"], _t=t)
     d = first_deliveries(timed, ("shard_id", "arrival_time", "_t")).filter(F.col("_t").isNotNull())
     lag = F.unix_micros("arrival_time").cast("double") / F.lit(1e6) - F.col("_t").cast("double")

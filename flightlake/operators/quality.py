@@ -34,7 +34,11 @@ def load_report(docs: DataFrame) -> DataFrame:
     included."""
     parsed = states.parse_snapshots(docs)
     exploded = states.explode_states(parsed, keep_empty=True)
-    typed = states.type_states(exploded, STATE_LAYOUT, keep=["source_file", "parsed", "pos"])
+    return vector_report(states.type_states(exploded, STATE_LAYOUT, keep=["source_file", "parsed", "pos"]))
+
+
+def vector_report(typed: DataFrame) -> DataFrame:
+    """`load_report` of vectors that are typed already, exploded with `keep_empty`."""
     # A file without vectors keeps one placeholder row (null pos), which
     # counts in no column but n_rejected's unparsable-file term.
     vector = F.col("pos").isNotNull()

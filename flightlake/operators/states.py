@@ -43,6 +43,12 @@ def json_list(doc: Column) -> Column:
     return F.concat(F.lit("["), doc, F.lit(",null]"))
 
 
+def parse_whole(text: Column, schema: str) -> Column:
+    """The text as one JSON value of a type; null if it is none or more text follows."""
+    found = F.from_json(json_list(text), f"ARRAY<{schema}>")
+    return F.when(F.size(found) == 2, F.get(found, F.lit(0)))
+
+
 def evaluate_once(df: DataFrame, keep, **exprs: Column) -> DataFrame:
     """Select `keep` plus the named expressions, computed once per row.
 
@@ -126,8 +132,8 @@ def type_states(
     numeric slot, in slot order, whose value is present but not a number.
 
     `compat=True` reproduces the deployed loader: booleans null, an array
-    `sensors` null, and geo_altitude and category as the slot's text. Rejects
-    are the same as without it.
+    `sensors` null, and geo_altitude and category as the slot's text (a number
+    with a fraction as a float's text, `5259.0`). Rejects are the same as without it.
     """
     keep = [c for c in (keep if keep is not None else exploded.columns) if c != "state"]
     state = F.col("state")
@@ -140,6 +146,11 @@ def type_states(
     if compat and "sensors" in text_cols:
         sensors = next(s for s in layout if s.name == "sensors")
         text_exprs["_sensors_is_array"] = F.schema_of_variant(_slot_value(state, sensors)).startswith("ARRAY")
+    if compat:
+        for s in layout:
+            if s.name in ("geo_altitude", "category"):
+                fraction = F.schema_of_variant(_slot_value(state, s)).rlike("^(DECIMAL|DOUBLE|FLOAT)")
+                text_exprs[f"_as_text_{s.index}"] = F.when(fraction, casts.float_text(text_exprs[text_cols[s.name]])).otherwise(text_exprs[text_cols[s.name]])
     with_texts = evaluate_once(exploded, keep, **text_exprs)
     texts = {s.name: F.col(text_cols[s.name]) for s in layout}
     with_values = evaluate_once(
@@ -172,9 +183,9 @@ def type_states(
                 out[flag] = F.lit(None).cast("boolean")
         if "sensors" in out:
             out["sensors"] = F.when(~F.col("_sensors_is_array"), texts["sensors"])
-        for name in ("geo_altitude", "category"):
-            if name in out:
-                out[name] = texts[name]
+        for s in layout:
+            if s.name in ("geo_altitude", "category"):
+                out[s.name] = F.col(f"_as_text_{s.index}")
 
     return with_values.select(
         *keep,

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.layouts import DEFAULT_BOX
-from flightlake.operators import traffic
+from flightlake.operators import encounters, traffic
 from flightlake.plans import load
+from flightlake.session import work_dir
 from flightlake.sources.snapshots import snapshot_documents
 
 STATE_TABLE_SQL = (Path(__file__).with_name("state_table.sql")).read_text()
@@ -31,8 +32,9 @@ def state_table(spark: SparkSession, tables_dir: str, bbox: dict | None = DEFAUL
 
 
 def load_states(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship load: typed, deduplicated 18-slot state table with lineage."""
-    return state_table(spark, tables_dir)
+    """Flagship load: typed, deduplicated 18-slot state table with lineage. Table,
+    rejects and report are written to a new shared folder; returns the table."""
+    return load.store_states(snapshot_documents(spark, tables_dir), work_dir(spark, "states"))
 
 
 LOAD_STATES_SQL = STATE_TABLE_SQL + "SELECT * FROM state_table"
@@ -40,22 +42,22 @@ LOAD_STATES_SQL = STATE_TABLE_SQL + "SELECT * FROM state_table"
 
 def load_states_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deployed loader's exact output: booleans and array sensors null,
-    geo_altitude and category as text."""
-    return state_table(spark, tables_dir, compat=True)
+    geo_altitude and category as text; written like `load_states`."""
+    return load.store_states(snapshot_documents(spark, tables_dir), work_dir(spark, "states-compat"), compat=True)
 
 
 # As the state table, with the deployed loader's four differences: no
 # booleans, no array sensors, geo_altitude and category as the slot's text
-# (a number as its shortest decimal text: 5259.00 gives 5259).
+# (a number with a fraction as a float's text: 5259.00 gives 5259.0).
 LOAD_STATES_COMPAT_SQL = STATE_TABLE_SQL + """
 , compat AS (
   SELECT icao24, time_position, callsign, origin_country, last_contact, longitude, latitude, baro_altitude,
          CAST(NULL AS BOOLEAN) AS on_ground, velocity, true_track, vertical_rate,
          CASE WHEN j12 = 'ARRAY' THEN NULL ELSE sensors END AS sensors,
-         CASE WHEN j13 IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN regexp_replace(t13, '[.]0$', '') ELSE t13 END
+         CASE WHEN j13 = 'DOUBLE' THEN CAST(CAST(t13 AS DOUBLE) AS VARCHAR) ELSE t13 END
            AS geo_altitude,
          squawk, CAST(NULL AS BOOLEAN) AS spi, position_source,
-         CASE WHEN j17 IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN regexp_replace(t17, '[.]0$', '') ELSE t17 END
+         CASE WHEN j17 = 'DOUBLE' THEN CAST(CAST(t17 AS DOUBLE) AS VARCHAR) ELSE t17 END
            AS category,
          snapshot_time, source_file, pos
   FROM judged_vectors
@@ -375,11 +377,21 @@ SELECT file_name, NULL, NULL, NULL, 'corrupt_json' FROM snapshot_docs
 WHERE starts_with(file_name, 'states/') AND NOT json_valid(doc)"""
 
 
-def run_load_states(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Run the flagship load and write its two outputs as Parquet: the keyed
-    table to `out/table` and the rejects to `out/rejects`. A rerun over the
-    same files writes the same rows. Returns the written table."""
-    table, rejects = load.load_states(snapshot_documents(spark, tables_dir))
-    table.write.mode("overwrite").parquet(f"{out}/table")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/table")
+def close_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airborne aircraft within five nautical miles and ten seconds of each other,
+    for a separation review."""
+    return encounters.close_encounters(state_table(spark, tables_dir))
+
+
+CLOSE_ENCOUNTERS_SQL = STATE_TABLE_SQL + """
+, air AS (SELECT * FROM state_table WHERE on_ground = false),
+pairs AS (
+  SELECT a.icao24 AS icao24_a, a.time_position AS time_a, b.icao24 AS icao24_b, b.time_position AS time_b,
+    2 * 6371000.0 * asin(sqrt(least(1.0,
+      pow(sin(radians(CAST(b.latitude AS DOUBLE) - CAST(a.latitude AS DOUBLE)) / 2), 2)
+      + cos(radians(CAST(a.latitude AS DOUBLE))) * cos(radians(CAST(b.latitude AS DOUBLE)))
+        * pow(sin(radians(CAST(b.longitude AS DOUBLE) - CAST(a.longitude AS DOUBLE)) / 2), 2)))) AS distance_m,
+    CAST(abs(a.baro_altitude - b.baro_altitude) AS DECIMAL(18,6)) AS altitude_diff
+  FROM air a JOIN air b ON b.time_position BETWEEN a.time_position - 10 AND a.time_position + 10
+    AND a.icao24 < b.icao24 AND lower(a.icao24) <> lower(b.icao24))
+SELECT * FROM pairs WHERE distance_m < 9260"""

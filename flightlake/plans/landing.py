@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlake.operators import quality, states
 from flightlake.plans import load
 from flightlake.plans.flights import STATE_TABLE_SQL
+from flightlake.session import work_dir
 from flightlake.sources.snapshots import snapshot_documents
 
 # Parsed 'states/' documents and their vectors, for the statements below.
@@ -173,9 +174,23 @@ def load_key_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_pair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per key-pair file: vectors that carried a time, before dedup."""
+    """Per key-pair file: vectors that carried a time, before dedup. The report is
+    written to a new shared folder and read back."""
     _, report = load.load_key_pairs(snapshot_documents(spark, tables_dir, prefix="pairs/"))
-    return report
+    out = work_dir(spark, "key-pair-report")
+    report.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+KEY_PAIR_REPORT_SQL = """
+WITH docs AS (
+  SELECT file_name, from_json(json_extract(doc, '$.states'), '["json"]') AS vl FROM snapshot_docs
+  WHERE starts_with(file_name, 'pairs/') AND json_valid(doc) AND json_type(doc, '$.states') = 'ARRAY'),
+timed AS (
+  SELECT file_name, count(*) AS n FROM (SELECT file_name, unnest(vl) AS v FROM docs)
+  WHERE TRY_CAST(json_extract_string(v, '$[1]') AS DECIMAL(38,10)) IS NOT NULL GROUP BY 1)
+SELECT DISTINCT file_name AS source_file, coalesce(n, 0) AS n_with_time
+FROM snapshot_docs LEFT JOIN timed USING (file_name) WHERE starts_with(file_name, 'pairs/')"""
 
 
 LOAD_KEY_PAIRS_SQL = """

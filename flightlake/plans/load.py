@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.layouts import DEFAULT_BOX, KEY, KEY_LAYOUT, LINEAGE, STATE_COLUMNS, STATE_LAYOUT
-from flightlake.operators import keyed, states
+from flightlake.operators import keyed, quality, states
+from flightlake.session import materialize
 
 # Output column order of the state table.
 STATE_TABLE_COLUMNS = (
@@ -94,6 +95,22 @@ def load_states(
     return table, rejects
 
 
+def store_states(docs: DataFrame, out: str, bbox: dict | None = DEFAULT_BOX, compat: bool = False) -> DataFrame:
+    """`load_states`, with its results written as Parquet under `out`: the keyed
+    `table`, the `rejects`, and a `report` of the vectors read, rejected, outside
+    the box and kept per file. The documents are parsed once for all three.
+    Returns the table as stored. A rerun over the same files stores the same rows."""
+    typed = materialize(typed_vectors(docs, compat=compat, keep_empty=True)[0])
+    good, _ = states.split_valid(typed.filter(F.col("pos").isNotNull()).drop("parsed"))
+    if bbox is not None:
+        good = states.within_bbox(good, **bbox)
+    rejects = states.rejected_rows(typed).withColumn("pos", F.col("pos").cast("int"))
+    keyed.latest_by_key(good, KEY, LINEAGE).select(*STATE_TABLE_COLUMNS).write.mode("overwrite").parquet(f"{out}/table")
+    rejects.select(*REJECT_COLUMNS).write.mode("overwrite").parquet(f"{out}/rejects")
+    quality.vector_report(typed).write.mode("overwrite").parquet(f"{out}/report")
+    return docs.sparkSession.read.parquet(f"{out}/table")
+
+
 def load_key_pairs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two-slot key-pair documents to the keyed table, and a per-file report
     of vectors that carried a time (counted before dedup; files with null,
@@ -128,5 +145,6 @@ __all__ = [
     "typed_vectors",
     "valid_states",
     "load_states",
+    "store_states",
     "load_key_pairs",
 ]

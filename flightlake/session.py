@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 # skewed join partitions; a generous shuffle partition count for AQE to
 # coalesce from; input splits of 256 MB; checkpoint files removed once their
 # DataFrame is gone; bucket pruning kept for key lookups on the keyed table;
+# joins on the full key that leave a table bucketed by its partition key in place;
 # streaming state in RocksDB (on local disk, not the executor heap) with
 # changelog checkpoints, so a day of windowed state stays cheap to commit.
 RECOMMENDED_CONF = {
@@ -28,6 +29,7 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

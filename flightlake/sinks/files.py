@@ -1,16 +1,20 @@
 """File sinks: landed snapshots, JSON and text exports, format conversion.
 
-Every writer takes its target path as an argument and writes through
-Spark's distributed writers, one file per task; nothing passes through the
-driver. Writers never delete anything; `mode` decides what happens to
+Every writer takes its target path as an argument and writes from the
+executors, through Spark's distributed writers or, where files need names of
+their own, one file per row; nothing passes through the driver. Writers never delete anything; `mode` decides what happens to
 existing output, and callers that need replays to be harmless write each
 batch to its own folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+import uuid
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +28,46 @@ def land_responses(responses: DataFrame, root: str, mode: str = "append") -> Non
     out = polls.landing_outcomes(responses, keep=("body",))
     stored = out.filter(F.col("stored") & F.col("body").isNotNull())
     stored.select("fetch_date", "body").write.mode(mode).partitionBy("fetch_date").text(f"{root}/landed")
-    failed = out.filter(~F.col("stored")).select(
+    write_failures(responses, f"{root}/failures", mode)
+
+
+def write_failures(responses: DataFrame, path: str, mode: str = "append") -> None:
+    """What the poller returns for a response other than 200, as JSON lines."""
+    failed = responses.filter(~polls.is_ok()).select(
         "request_id", F.col("status_code").alias("statusCode"), F.lit(polls.FAILED_MESSAGE).alias("body")
     )
-    failed.write.mode(mode).json(f"{root}/failures")
+    failed.write.mode(mode).json(path)
+
+
+def write_named_files(files: DataFrame, root: str) -> int:
+    """Write each row's text `content` to the file `name` under `root`; return
+    how many were written. A name may hold folders and any characters, colons
+    included, which Spark's own writers would replace.
+
+    A file appears under its name only when it is complete, and a later one
+    with the same name replaces it; so retried tasks and reruns do no harm.
+    Names must be unique within `files`. Read them with
+    `sources.snapshots.read_snapshot_files`."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = FileSystem.from_uri(root)
+        folders = set()
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"].to_pylist()):
+                path = posixpath.join(base, name)
+                folder = posixpath.dirname(path)
+                if folder not in folders:
+                    store.create_dir(folder, recursive=True)
+                    folders.add(folder)
+                # Readers skip names that begin with a dot.
+                partial = posixpath.join(folder, f".{uuid.uuid4().hex}")
+                with store.open_output_stream(partial) as out:
+                    out.write(content)
+                store.move(partial, path)
+            yield pa.record_batch({"n": pa.array([len(batch)], pa.int64())})
+
+    rows = files.select("name", F.col("content").cast("binary").alias("content"))
+    return rows.mapInArrow(write, "n bigint").agg(F.sum("n")).first()[0] or 0
 
 
 def write_text(df: DataFrame, column: str, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:

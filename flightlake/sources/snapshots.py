@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -56,6 +56,20 @@ def snapshot_documents(
     )
 
 
+# Options of a file reader that open files on local disks by their plain name. The
+# default reader looks for a checksum file first and fails on names with colons.
+# Other storage is read as usual.
+PLAIN_NAMES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def file_name(path: str | Column = "source_file") -> Column:
+    """The last part of a path: the file's name without folders."""
+    return F.substring_index(path, "/", -1)
+
+
 def read_snapshot_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read snapshot files, compact or pretty-printed, one document per file.
 
@@ -63,33 +77,10 @@ def read_snapshot_files(spark: SparkSession, paths: str | Sequence[str]) -> Data
     option) and parsed later with a fixed schema. Subfolders are read too.
     `source_file` is the file's path and `landed_at` its modification time.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.options(**PLAIN_NAMES).option("recursiveFileLookup", "true")
     df = reader.text(list(paths) if not isinstance(paths, str) else paths, wholetext=True)
     return df.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("doc"),
     )
-
-
-def read_json_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read files holding one compact document per line (the landed form)."""
-    df = spark.read.option("recursiveFileLookup", "true").text(
-        list(paths) if not isinstance(paths, str) else paths
-    )
-    return df.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("doc"),
-    )
-
-
-def with_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
-    """Tag each row of a file scan with its file's path. Must be applied
-    directly to a file-based DataFrame."""
-    return df.withColumn(name, F.col("_metadata.file_path"))
-
-
-def from_files(df: DataFrame, names: Sequence[str], column: str = "source_file") -> DataFrame:
-    """Keep the rows of the given input files."""
-    return df.filter(F.col(column).isin(list(names)))

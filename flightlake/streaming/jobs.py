@@ -27,6 +27,7 @@ from flightlake.operators import events, keyed, messages, polls, states
 from flightlake.plans import load
 from flightlake.sinks import files
 from flightlake.sinks import keyed as keyed_sink
+from flightlake.sources.snapshots import PLAIN_NAMES
 
 WINDOW_SECONDS = 300
 
@@ -76,7 +77,7 @@ def read_snapshot_file_stream(spark: SparkSession, path: str, max_files_per_trig
     """A stream of raw landed snapshot files under `path` and its
     subfolders, one row per file (compact or pretty-printed), with its path
     as `source_file`."""
-    r = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    r = spark.readStream.format("text").options(**PLAIN_NAMES).option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.load(path).select(

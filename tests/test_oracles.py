@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from flightlake.plans import customers, flights, landing, messages, polls, tables
+from flightlake.plans import customers, feeds, flights, landing, messages, polls, tables
 
 JOBS = [
     (flights, name)
@@ -14,22 +14,22 @@ JOBS = [
         "load_states load_states_compat country_summary daily_country_summary latest_position_per_aircraft hourly_traffic "
         "flight_legs takeoffs_landings position_jumps emergency_squawks callsign_changes busiest_aircraft "
         "altitude_bands grid_density velocity_stats_by_country aircraft_activity track_distance "
-        "stale_positions preview_rows flight_summary duplicate_keys_report load_rejects"
+        "stale_positions preview_rows flight_summary duplicate_keys_report load_rejects close_encounters"
     ).split()
 ] + [
     (landing, name)
     for name in (
         "distinct_files load_report reject_summary reject_trend profile_slot_types vector_length_profile "
-        "snapshot_gaps poll_coverage late_files load_key_pairs"
+        "snapshot_gaps poll_coverage late_files load_key_pairs key_pair_report"
     ).split()
 ] + [
     (polls, name)
-    for name in "land_poll_responses poll_log poll_health response_states new_file_events write_audit_events".split()
+    for name in "land_poll_responses load_polled_files land_summary_arrays poll_log poll_health response_states new_file_events write_audit_events".split()
 ] + [
     (messages, name) for name in "message_dedup message_lag message_states".split()
 ] + [
     (tables, name) for name in "load_flat_records import_table_items convert_product_drops".split()
-] + [(customers, "customer_latest")]
+] + [(customers, "customer_latest"), (feeds, "merge_feeds")]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
