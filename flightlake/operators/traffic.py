@@ -111,6 +111,66 @@ def takeoffs_landings(table: DataFrame) -> DataFrame:
     )
 
 
+def completed_flights(table: DataFrame) -> DataFrame:
+    """One row per flight, from a takeoff to the aircraft's next event, a landing:
+    where, how long, how far and how high. Rows with an unknown on_ground count.
+
+    Each track is cut before a takeoff and after a landing; the pieces that begin
+    with the one and end with the other are the flights."""
+    rows = materialize(table.select("icao24", "time_position", "callsign", "on_ground", "latitude", "longitude", "baro_altitude"))
+    events = takeoffs_landings(rows).select("icao24", "time_position", "event")
+    d = tracks.with_previous(rows.join(events, ["icao24", "time_position"], "left"), ["latitude", "longitude", "event"])
+    d = d.withColumn("_start", F.col("event").eqNullSafe("takeoff") | F.col("prev_event").eqNullSafe("landing"))
+    # The step into a piece's first row is not part of it.
+    within = ~F.col("_start")
+    step = haversine_m("prev_latitude", "prev_longitude", "latitude", "longitude")
+    pieces = tracks.number_runs(materialize(d), "_start", name="_piece").groupBy("icao24", "_piece").agg(
+        F.min_by(F.struct("time_position", "callsign", "latitude", "longitude", "event"), "time_position").alias("first"),
+        F.max_by(F.struct("time_position", "latitude", "longitude", "event"), "time_position").alias("last"),
+        F.count(F.lit(1)).alias("n_positions"),
+        F.sum(F.when(within, step)).alias("distance_m"),
+        F.max("baro_altitude").alias("max_baro_altitude"),
+        F.max(F.when(within, F.col("time_position") - F.col("prev_time_position"))).alias("longest_gap_s"),
+    )
+    return pieces.filter((F.col("first.event") == "takeoff") & (F.col("last.event") == "landing")).select(
+        "icao24",
+        F.col("first.time_position").alias("takeoff_time"),
+        F.col("last.time_position").alias("landing_time"),
+        "first.callsign",
+        F.col("first.latitude").alias("takeoff_latitude"),
+        F.col("first.longitude").alias("takeoff_longitude"),
+        F.col("last.latitude").alias("landing_latitude"),
+        F.col("last.longitude").alias("landing_longitude"),
+        "n_positions",
+        "distance_m",
+        "max_baro_altitude",
+        "longest_gap_s",
+    )
+
+
+def resampled_tracks(table: DataFrame, step: int = 60, max_gap: int = 1800) -> DataFrame:
+    """Every track at whole multiples of `step` seconds. A row at such a time gives
+    its own values; between neighbours up to `max_gap` seconds apart they lie on the
+    straight line in time. So each row makes at most max_gap / step others."""
+    values = ("latitude", "longitude", "baro_altitude")
+    d = tracks.with_previous(table.select("icao24", "time_position", *values), values)
+    time, before = F.col("time_position"), F.col("prev_time_position")
+    last = floor_to("time_position", step)
+    after_before = before - F.pmod(before, F.lit(step)) + step
+    # Without a near neighbour only the row's own time is left, if it is a whole step.
+    first = F.when(time - before <= max_gap, after_before).otherwise(F.when(last == time, time))
+    minutes = F.when(first <= last, F.sequence(first, last, F.lit(step).cast("bigint")))
+    d = d.withColumn("minute_time", F.explode(minutes))
+    exact = F.col("minute_time") == time
+    share = (F.col("minute_time") - before) / (time - before)
+
+    def value(name: str) -> F.Column:
+        now, then = F.col(name).cast("double"), F.col(f"prev_{name}").cast("double")
+        return F.when(exact, now).otherwise(then + (now - then) * share).alias(name)
+
+    return d.select("icao24", "minute_time", *[value(name) for name in values], (~exact).alias("interpolated"))
+
+
 def position_jumps(table: DataFrame, max_speed: float = 400.0) -> DataFrame:
     """Consecutive positions of one aircraft implying a ground speed over
     `max_speed` m/s (or any movement in zero time)."""

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators import keyed
+from flightlake.operators import history, keyed
 from flightlake.sources import catalog
 from flightlake.sources.snapshots import read_table
 
 CUSTOMER_TABLE = "customers"
+CUSTOMER_VALUES = tuple(c for c in catalog.CUSTOMER_COLUMNS if c != "customer_id")
 
 
 def customer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,6 +31,11 @@ def customer_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select(*catalog.CUSTOMER_COLUMNS, "dataload")
 
 
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer, with the loads between which it was valid."""
+    return history.versions(customer_rows(spark, tables_dir).filter(F.col("customer_id").isNotNull()), CUSTOMER_VALUES)
+
+
 # Data lines split into fields: a field is a quoted run (commas allowed,
 # "" for a quote) or text up to the next comma; an empty field is null.
 CUSTOMER_ROWS_SQL = """
@@ -57,6 +63,19 @@ SELECT customer_id, full_name, email, country, signup_date, tier, dataload FROM
   FROM customer_rows)
 WHERE rn = 1"""
 
+CUSTOMER_HISTORY_SQL = CUSTOMER_ROWS_SQL + """
+, loads AS (
+  SELECT *, (full_name, email, country, signup_date, tier)::VARCHAR AS state FROM customer_rows
+  WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, dataload ORDER BY line_no DESC, file_name DESC) = 1),
+starts AS (
+  SELECT * FROM loads
+  QUALIFY lag(state) OVER (PARTITION BY customer_id ORDER BY dataload) IS DISTINCT FROM state)
+SELECT customer_id, dataload AS valid_from,
+       lead(dataload) OVER (PARTITION BY customer_id ORDER BY dataload) AS valid_to,
+       full_name, email, country, signup_date, tier
+FROM starts"""
+
 CUSTOMER_TABLE_SQL = CUSTOMER_ROWS_SQL + """
 SELECT customer_id, full_name, email, country, signup_date, tier, dataload FROM customer_rows"""
 

@@ -395,3 +395,53 @@ pairs AS (
   FROM air a JOIN air b ON b.time_position BETWEEN a.time_position - 10 AND a.time_position + 10
     AND a.icao24 < b.icao24 AND lower(a.icao24) <> lower(b.icao24))
 SELECT * FROM pairs WHERE distance_m < 9260"""
+
+
+def completed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight log: each flight from takeoff to landing."""
+    return traffic.completed_flights(state_table(spark, tables_dir))
+
+
+_STEP_SQL = """2 * 6371000.0 * asin(sqrt(least(1.0,
+      pow(sin(radians(CAST(latitude AS DOUBLE) - CAST(lag(latitude) OVER w AS DOUBLE)) / 2), 2)
+      + cos(radians(CAST(latitude AS DOUBLE))) * cos(radians(CAST(lag(latitude) OVER w AS DOUBLE)))
+        * pow(sin(radians(CAST(longitude AS DOUBLE) - CAST(lag(longitude) OVER w AS DOUBLE)) / 2), 2))))"""
+
+COMPLETED_FLIGHTS_SQL = STATE_TABLE_SQL + f"""
+, known AS (
+  SELECT icao24, time_position, on_ground, lag(on_ground) OVER (PARTITION BY icao24 ORDER BY time_position) AS before
+  FROM state_table WHERE on_ground IS NOT NULL),
+events AS (SELECT * FROM known WHERE on_ground <> before),
+flights AS (
+  SELECT icao24, on_ground, time_position AS takeoff_time,
+         lead(time_position) OVER (PARTITION BY icao24 ORDER BY time_position) AS landing_time
+  FROM events),
+steps AS (
+  SELECT *, {_STEP_SQL} AS step, time_position - lag(time_position) OVER w AS gap
+  FROM state_table WINDOW w AS (PARTITION BY icao24 ORDER BY time_position))
+SELECT f.icao24, takeoff_time, landing_time, arg_min(struct_pack(v := callsign), time_position).v AS callsign,
+       min_by(latitude, time_position), min_by(longitude, time_position),
+       max_by(latitude, time_position), max_by(longitude, time_position), count(*) AS n_positions,
+       sum(step) FILTER (WHERE time_position > takeoff_time) AS distance_m, max(baro_altitude),
+       max(gap) FILTER (WHERE time_position > takeoff_time) AS longest_gap_s
+FROM flights f JOIN steps s ON s.icao24 = f.icao24 AND time_position BETWEEN takeoff_time AND landing_time
+WHERE NOT f.on_ground AND landing_time IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+def resampled_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every aircraft track at whole minutes, for map replay."""
+    return traffic.resampled_tracks(state_table(spark, tables_dir))
+
+
+RESAMPLED_TRACKS_SQL = STATE_TABLE_SQL + """
+, pairs AS (
+  SELECT icao24, time_position AS t2, lag(time_position) OVER w AS t1, latitude AS la2, lag(latitude) OVER w AS la1,
+         longitude AS lo2, lag(longitude) OVER w AS lo1, baro_altitude AS al2, lag(baro_altitude) OVER w AS al1
+  FROM state_table WINDOW w AS (PARTITION BY icao24 ORDER BY time_position)),
+minutes AS (
+  SELECT *, unnest(range((t1 // 60 + 1) * 60, t2, 60)) AS m FROM pairs WHERE t2 - t1 <= 1800)
+SELECT icao24, time_position AS minute_time, CAST(latitude AS DOUBLE), CAST(longitude AS DOUBLE),
+       CAST(baro_altitude AS DOUBLE), false AS interpolated FROM state_table WHERE time_position % 60 = 0
+UNION ALL
+SELECT icao24, m, la1 + (la2 - la1) * ((m - t1) / (t2 - t1)), lo1 + (lo2 - lo1) * ((m - t1) / (t2 - t1)),
+       al1 + (al2 - al1) * ((m - t1) / (t2 - t1)), true FROM minutes"""

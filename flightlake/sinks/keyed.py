@@ -8,8 +8,10 @@ readers (or a compaction) keep the latest row per key over all folders.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from flightlake.layouts import KEY, LINEAGE, PARTITION_KEY, SORT_KEY
 from flightlake.operators import keyed
 
 
+MERGES_SCHEMA = "upto int, path string"
+
+
 def write_keyed(
     df: DataFrame,
     name: str,
@@ -61,10 +66,43 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str, keys: Sequence[str] = KEY, order: Sequence = LINEAGE) -> DataFrame:
-    """The current table over all batch folders: the latest row per key."""
-    rows = spark.read.parquet(root).drop("batch_id")
-    return keyed.latest_by_key(rows, keys, order)
+def last_merge(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """The last batch that `merge_batches` merged, and the folder of its result."""
+    try:
+        row = spark.read.schema(MERGES_SCHEMA).parquet(f"{root}-merged/log").agg(F.max(F.struct("upto", "path")).alias("last")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row.last and tuple(row.last)
+
+
+def read_batches(spark: SparkSession, root: str, keys: Sequence[str] = KEY, order: Sequence = LINEAGE, upto: int | None = None) -> DataFrame:
+    """The current table: the latest row per key over the last merged table and
+    the batch folders after it, or over all folders if none were merged."""
+    rows, merged = spark.read.parquet(root), last_merge(spark, root)
+    if upto is not None:
+        rows = rows.filter(F.col("batch_id") <= upto)
+    if merged:
+        rows = rows.filter(F.col("batch_id") > merged[0]).drop("batch_id").unionByName(spark.read.parquet(merged[1]))
+    return keyed.latest_by_key(rows.drop("batch_id"), keys, order)
+
+
+def merge_batches(spark: SparkSession, root: str, keys: Sequence[str] = KEY, order: Sequence = LINEAGE) -> DataFrame:
+    """Bring the merged table beside `root` up to date, so that readers go over it
+    and the newest batches instead of the whole history. Run it now and then.
+
+    Batches that arrive meanwhile wait for the next merge. Rows that come late are
+    ranked with the merged ones, and a batch written again adds nothing new. The
+    log names a merged table only once it is complete; older ones stay for readers
+    that still use them. Returns the current table."""
+    upto = spark.read.parquet(root).agg(F.max("batch_id")).first()[0]
+    merged = last_merge(spark, root)
+    if upto is not None and (merged is None or upto > merged[0]):
+        path = f"{root}-merged/{uuid.uuid4().hex}"
+        read_batches(spark, root, keys, order, upto).write.parquet(path)
+        spark.createDataFrame([(upto, path)], MERGES_SCHEMA).write.mode("append").parquet(f"{root}-merged/log")
+    return read_batches(spark, root, keys, order)
 
 
 def batch_changes(spark: SparkSession, root: str, keys: Sequence[str] = KEY, order: Sequence = LINEAGE) -> DataFrame:

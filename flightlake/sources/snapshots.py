@@ -70,6 +70,12 @@ def file_name(path: str | Column = "source_file") -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def list_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` of every file under a folder. No file is opened."""
+    reader = spark.read.format("binaryFile").options(**PLAIN_NAMES).option("recursiveFileLookup", "true")
+    return reader.load(path).select("path")
+
+
 def read_snapshot_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read snapshot files, compact or pretty-printed, one document per file.
 

@@ -14,7 +14,7 @@ JOBS = [
         "load_states load_states_compat country_summary daily_country_summary latest_position_per_aircraft hourly_traffic "
         "flight_legs takeoffs_landings position_jumps emergency_squawks callsign_changes busiest_aircraft "
         "altitude_bands grid_density velocity_stats_by_country aircraft_activity track_distance "
-        "stale_positions preview_rows flight_summary duplicate_keys_report load_rejects close_encounters"
+        "stale_positions preview_rows flight_summary duplicate_keys_report load_rejects close_encounters completed_flights resampled_tracks"
     ).split()
 ] + [
     (landing, name)
@@ -29,7 +29,7 @@ JOBS = [
     (messages, name) for name in "message_dedup message_lag message_states".split()
 ] + [
     (tables, name) for name in "load_flat_records import_table_items convert_product_drops".split()
-] + [(customers, "customer_latest"), (feeds, "merge_feeds")]
+] + [(customers, "customer_latest"), (customers, "customer_history"), (feeds, "merge_feeds")]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
