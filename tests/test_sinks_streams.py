@@ -9,6 +9,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightlake.operators import items, messages, polls
@@ -108,6 +109,26 @@ def test_keyed_layout_lookup_reads_one_bucket(spark, odd_tables_dir, tmp_path):
     assert not spark.catalog.tableExists("states_layout_test")
 
 
+def test_jdbc_append_inserts_absent_keys_in_the_database(spark, monkeypatch):
+    url, schema = "jdbc:derby:memory:flightlake_append;create=true", "icao24 string, time_position bigint, callsign string"
+    held = spark.createDataFrame([("a", 1, "old"), ("b", 1, None)], schema)
+    jdbc.write_jdbc(held, url, "held_t", types={"icao24": "VARCHAR(2000)"})
+    monkeypatch.setattr(jdbc, "read_jdbc", None)  # no stored row is read
+    more = spark.createDataFrame([("a", 1, "new"), ("a", 2, "new"), ("x" * 1500, 1, None)], schema)
+    for _ in range(2):
+        jdbc.write_jdbc(more, url, "held_t", mode="append", types={"icao24": "VARCHAR(2000)"})
+    back = spark.read.jdbc(url, "held_t").collect()
+    assert sorted((tuple(r) for r in back), key=str) == sorted([("a", 1, "old"), ("b", 1, None), ("a", 2, "new"), ("x" * 1500, 1, None)], key=str)
+    tables_left = spark.read.jdbc(url, "SYS.SYSTABLES").filter("TABLETYPE = 'T'").collect()
+    assert [r.TABLENAME for r in tables_left] == ["HELD_T"]
+
+
+def test_jdbc_reports_a_table_that_cannot_be_created(spark):
+    rows = spark.createDataFrame([("a", 1)], "icao24 string, time_position bigint")
+    with pytest.raises(Exception, match="NO_SUCH_TYPE"):
+        jdbc.write_jdbc(rows, "jdbc:derby:memory:flightlake_fail;create=true", "t", types={"icao24": "NO_SUCH_TYPE"})
+
+
 def test_jdbc_overwrite_and_append_keep_one_row_per_key(spark, odd_tables_dir):
     url = "jdbc:derby:memory:flightlake_test;create=true"
     rows = load.load_states(snapshot_documents(spark, odd_tables_dir))[0].select(*tables.EXPORT_COLUMNS)
