@@ -8,6 +8,7 @@ from flightlake.operators import feeds, polls, states
 from flightlake.plans import flights, messages, tables
 from flightlake.plans.polls import RESPONSE_VECTORS_SQL
 from flightlake.session import work_dir
+from flightlake.sinks import files
 from flightlake.sources.snapshots import read_table
 
 FEED_COLUMNS = (
@@ -36,9 +37,7 @@ def merge_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("items", tables.import_table_items(spark, tables_dir), ()),
     ]
     merged = feeds.merge_feeds([(name, states.within_bbox(rows), order) for name, rows, order in found], FEED_COLUMNS)
-    out = work_dir(spark, "merged-feeds")
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
+    return files.store(work_dir(spark, "merged-feeds"), table=merged)
 
 
 _COLUMNS = ", ".join(FEED_COLUMNS)

@@ -14,6 +14,7 @@ from flightlake.operators import quality, states
 from flightlake.plans import load
 from flightlake.plans.flights import STATE_TABLE_SQL
 from flightlake.session import work_dir
+from flightlake.sinks import files
 from flightlake.sources.snapshots import snapshot_documents
 
 # Parsed 'states/' documents and their vectors, for the statements below.
@@ -168,18 +169,17 @@ WHERE a.parsed AND a.snapshot_time IS NOT NULL AND EXISTS (
 
 
 def load_key_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two-slot key-pair files loaded into the keyed table."""
-    table, _ = load.load_key_pairs(snapshot_documents(spark, tables_dir, prefix="pairs/"))
-    return table
+    """Two-slot key-pair files loaded into the keyed table. Table and report are
+    written to a new shared folder; returns the table."""
+    table, report = load.load_key_pairs(snapshot_documents(spark, tables_dir, prefix="pairs/"))
+    return files.store(work_dir(spark, "key-pairs"), table=table, report=report)
 
 
 def key_pair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key-pair file: vectors that carried a time, before dedup. The report is
     written to a new shared folder and read back."""
     _, report = load.load_key_pairs(snapshot_documents(spark, tables_dir, prefix="pairs/"))
-    out = work_dir(spark, "key-pair-report")
-    report.write.parquet(out)
-    return spark.read.parquet(out)
+    return files.store(work_dir(spark, "key-pair-report"), report=report)
 
 
 KEY_PAIR_REPORT_SQL = """

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flightlake.layouts import DEFAULT_BOX, KEY, KEY_LAYOUT, LINEAGE, STATE_COLUMNS, STATE_LAYOUT
 from flightlake.operators import keyed, quality, states
 from flightlake.session import materialize
+from flightlake.sinks import files
 
 # Output column order of the state table.
 STATE_TABLE_COLUMNS = (
@@ -105,10 +106,12 @@ def store_states(docs: DataFrame, out: str, bbox: dict | None = DEFAULT_BOX, com
     if bbox is not None:
         good = states.within_bbox(good, **bbox)
     rejects = states.rejected_rows(typed).withColumn("pos", F.col("pos").cast("int"))
-    keyed.latest_by_key(good, KEY, LINEAGE).select(*STATE_TABLE_COLUMNS).write.mode("overwrite").parquet(f"{out}/table")
-    rejects.select(*REJECT_COLUMNS).write.mode("overwrite").parquet(f"{out}/rejects")
-    quality.vector_report(typed).write.mode("overwrite").parquet(f"{out}/report")
-    return docs.sparkSession.read.parquet(f"{out}/table")
+    return files.store(
+        out,
+        table=keyed.latest_by_key(good, KEY, LINEAGE).select(*STATE_TABLE_COLUMNS),
+        rejects=rejects.select(*REJECT_COLUMNS),
+        report=quality.vector_report(typed),
+    )
 
 
 def load_key_pairs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -70,6 +70,15 @@ def write_named_files(files: DataFrame, root: str) -> int:
     return rows.mapInArrow(write, "n bigint").agg(F.sum("n")).first()[0] or 0
 
 
+def store(out: str, **results: DataFrame) -> DataFrame:
+    """Write a job's results as Parquet to folders of their names under `out`;
+    return the first one as stored."""
+    for name, rows in results.items():
+        rows.write.mode("overwrite").parquet(f"{out}/{name}")
+    first = next(iter(results))
+    return results[first].sparkSession.read.parquet(f"{out}/{first}")
+
+
 def write_text(df: DataFrame, column: str, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write one text column, one value per line, optionally partitioned."""
     w = df.select(*partition_by, column).write.mode(mode)

@@ -10,12 +10,14 @@ import os
 import random
 import uuid
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from flightlake.operators import encounters, events, feeds, items, messages, polls
-from flightlake.plans import load, tables
+from flightlake.plans import flights, landing, load, tables
+from flightlake.session import shared_dir
 from flightlake.sinks import files
 from flightlake.sources.snapshots import file_name, read_snapshot_files
 from flightlake.streaming import jobs
@@ -183,3 +185,29 @@ def test_deployed_loader_writes_numbers_as_floats(spark):
     docs = spark.createDataFrame(list(found.values()), "source_file string, doc string")
     table, _ = load.load_states(docs, compat=True)
     assert [r.geo_altitude for r in table.orderBy("icao24").collect()] == ["5259.0", "50.25", "7", "7.0", "12345678.5", "1500.0", "0.0", None]
+
+
+def test_loads_and_exports_leave_their_results_in_the_shared_folder(spark, odd_tables_dir):
+    shared = Path(shared_dir(spark))
+
+    def written(job, name):
+        before = set(shared.iterdir())
+        rows = job(spark, odd_tables_dir)
+        (out,) = [path for path in shared.iterdir() if path.name.startswith(f"{name}-") and path not in before]
+        return rows, out
+
+    for job, name, results in [
+        (landing.load_key_pairs, "key-pairs", ["report", "table"]),
+        (tables.load_flat_records, "flat-records", ["rejects", "table"]),
+        (tables.import_table_items, "imported-items", ["rejects", "table"]),
+        (flights.load_states, "states", ["rejects", "report", "table"]),
+    ]:
+        rows, out = written(job, name)
+        assert sorted(p.name for p in out.iterdir()) == results
+        assert spark.read.parquet(f"{out}/table").count() == rows.count() > 0
+        assert all(spark.read.parquet(f"{out}/{result}").count() for result in results)
+    exported, out = written(tables.export_table_items, "exported-items")
+    assert sorted(r.value for r in spark.read.text(str(out)).collect()) == sorted(r.item for r in exported.collect())
+    arrays, out = written(tables.export_record_arrays, "record-arrays")
+    assert len(list(out.glob("*/part-*"))) == arrays.count() > 0
+    assert list(written(tables.convert_product_drops, "products")[1].glob("created_at=*"))
