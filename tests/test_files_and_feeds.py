@@ -196,6 +196,11 @@ def test_loads_and_exports_leave_their_results_in_the_shared_folder(spark, odd_t
         (out,) = [path for path in shared.iterdir() if path.name.startswith(f"{name}-") and path not in before]
         return rows, out
 
+    rejected = {
+        "flat-records": tables.flat_records(spark, odd_tables_dir)[1],
+        "imported-items": tables.imported_items(spark, odd_tables_dir)[1],
+        "states": flights.load_rejects(spark, odd_tables_dir),
+    }
     for job, name, results in [
         (landing.load_key_pairs, "key-pairs", ["report", "table"]),
         (tables.load_flat_records, "flat-records", ["rejects", "table"]),
@@ -205,7 +210,8 @@ def test_loads_and_exports_leave_their_results_in_the_shared_folder(spark, odd_t
         rows, out = written(job, name)
         assert sorted(p.name for p in out.iterdir()) == results
         assert spark.read.parquet(f"{out}/table").count() == rows.count() > 0
-        assert all(spark.read.parquet(f"{out}/{result}").count() for result in results)
+        if name in rejected:
+            assert sorted(map(str, spark.read.parquet(f"{out}/rejects").collect())) == sorted(map(str, rejected[name].collect()))
     exported, out = written(tables.export_table_items, "exported-items")
     assert sorted(r.value for r in spark.read.text(str(out)).collect()) == sorted(r.item for r in exported.collect())
     arrays, out = written(tables.export_record_arrays, "record-arrays")
