@@ -224,9 +224,9 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def maybe_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that 31 bits of each token don't rule out, which are less to
-    move. Tokens that fall together within a set count as common."""
-    short = F.array_distinct(F.transform("tokens", lambda t: t.bitwiseAND(2**31 - 1).cast("int")))
+    """The pairs (a, b) that 16 bits of each token don't rule out, which are a quarter
+    to move. Tokens that fall together within a set count as common."""
+    short = F.array_distinct(F.transform("tokens", lambda t: (t.bitwiseAND(2**16 - 1) - 2**15).cast("smallint")))
     sizes = sets.select("set_id", F.size("tokens").alias("n"), short.alias("short"))
     own = pairs.join(sizes.toDF("a", "a_n", "a_short"), "a").join(sizes.toDF("b", "b_n", "b_short"), "b")
     most = F.size(F.array_intersect("a_short", "b_short")) + F.col("a_n") - F.size("a_short")
@@ -254,14 +254,15 @@ def components(links: DataFrame, store: Store) -> DataFrame:
 
 
 def promising(apart: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
-    """The entries (set_id, entry) of sets that may be similar to one another, with
-    the set's size n and `common`, how many of its tokens another of these sets
-    has. No set has more in common with one other than with all, and most are
-    out by that alone."""
-    tokens = apart.select("set_id").distinct().join(sets, "set_id").select("set_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
-    met = tokens.groupBy("token").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).where("x <> y")
+    """The entries (entry, set_id, component) of sets that may be similar to one of
+    another component, with the set's size n and `common`, how many of its tokens
+    the sets of other components have. No set has more in common with one of them
+    than with all, and most are out by that alone."""
+    tokens = apart.select("set_id", "component").distinct().join(sets, "set_id").select("set_id", "component", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    met = tokens.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     common = tokens.join(store.keep(met.select("token")), "token").groupBy("set_id").agg(F.first("n").alias("n"), F.count("*").alias("common"))
-    return store.keep(apart.join(common.where(100 * F.col("common") >= SIMILAR * F.col("n")), "set_id"))
+    common = common.where(100 * F.col("common") >= SIMILAR * F.col("n"))
+    return store.keep(apart.select("entry", "set_id", "component").join(common, "set_id"))
 
 
 def pairs_beyond_least(apart: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
@@ -280,8 +281,8 @@ def pairs_beyond_least(apart: DataFrame, sets: DataFrame, store: Store) -> DataF
     own = own.withColumn("n", F.size("tokens")).withColumn("outside", F.array_except("tokens", "hub_tokens"))
     own = own.withColumn("inside", F.col("n") - F.size("outside"))
     needed = F.ceil(SIMILAR * (F.col("n") + F.size("hub_tokens")) / (100 + SIMILAR)).cast("int")
-    # What a set has in common with all others must make up for what it lacks.
-    own = own.withColumn("lack", F.greatest(needed - F.col("inside"), F.lit(0))).where("inside + lack <= common")
+    # No set of another component has more in common with a set than all of them have.
+    own = own.where(needed <= F.col("common")).withColumn("lack", F.greatest(needed - F.col("inside"), F.lit(0)))
     own = store.keep(own.drop("tokens", "hub_tokens", "common"))
     with_least = own.where("lack = 0 and component <> hub_component").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
 
@@ -324,7 +325,8 @@ def link_sets(index: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
 
     def add(pairs: DataFrame) -> None:
         nonlocal links, found
-        new = store.keep(similar(store.keep(pairs.distinct()), sets))
+        likely = store.keep(maybe_similar(store.keep(pairs.distinct()), sets))
+        new = store.keep(similar(likely, sets))
         if not new.isEmpty():
             links = links.union(new)
             found = components(links, store)
@@ -335,12 +337,12 @@ def link_sets(index: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
     index = index.withColumn("rank", F.xxhash64("set_id"))
     add_hubs(*place(index))
     placed, hubs = place(index)
-    able = promising(placed.join(hubs, "entry", "left_semi").select("set_id", "entry"), sets, store)
-    able = able.withColumn("rank", -F.col("common") / F.col("n"))
+    able = promising(placed.join(hubs, "entry", "left_semi"), sets, store)
+    able = able.drop("component").withColumn("rank", -F.col("common") / F.col("n"))
     add_hubs(*place(able))
     placed, hubs = place(able)
-    apart = store.keep(placed.join(hubs, "entry", "left_semi").select("entry", "set_id", "component", "n", "common"))
-    add(maybe_similar(store.keep(pairs_beyond_least(apart, sets, store)), sets))
+    apart = promising(placed.join(hubs, "entry", "left_semi"), sets, store)
+    add(pairs_beyond_least(apart, sets, store))
     return found
 
 
