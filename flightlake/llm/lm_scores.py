@@ -5,7 +5,9 @@ from the whole corpus. A pair's estimate is smoothed by the word's own, and that
 by the word's spelling, a model of character pairs; so any word in any script has
 a probability. Both models are matched: one open vocabulary, one order, and counts
 brought to one total before smoothing. A document's score is the mean difference of
-the two losses per token; the lower, the more it reads like the target.
+the two losses per token; the lower, the more it reads like the target. A document's
+own words are left out of the counts that score it, so that target documents have no
+advantage over equal ones.
 
 Texts are dealt into blocks. A block asks for the counts of its distinct grams in
 packed messages, one for each slot of the count tables; so a frequent gram is asked
@@ -14,6 +16,8 @@ for once per block, and neither table has to fit in one place.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +29,8 @@ from flightlake.llm.near_duplicates import STEP, mixed
 
 # Bytes of text in a block, on average.
 BLOCK = 1 << 22
+# Tokens scored at once.
+TOKENS = 1 << 17
 # Weight of the shorter history, in words or characters seen.
 SMOOTHING = 4.0
 # Every code point is equally likely to a model that has seen none.
@@ -42,6 +48,21 @@ def unpack(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
+def pack_names(names: np.ndarray) -> bytes:
+    """Sorted 64-bit names by their differences, which are smaller."""
+    return pack(np.diff(names, prepend=np.uint64(0)).view(np.int64))
+
+
+def unpack_names(raw: bytes) -> np.ndarray:
+    return np.cumsum(unpack(raw).view(np.uint64), dtype=np.uint64)
+
+
+def within_text(owner: np.ndarray, kind: np.ndarray, n: int) -> np.ndarray:
+    """For each token, how many of its text are of the same kind, of n kinds."""
+    at = pa.array(owner * n + kind).dictionary_encode().indices.to_numpy()
+    return np.bincount(at)[at].astype(np.int32)
+
+
 def smoothed(counts: np.ndarray, history: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
     """Logarithms of the estimates by `counts` after a history, given those after a shorter one."""
     with np.errstate(divide="ignore"):
@@ -98,22 +119,40 @@ class Block:
         self.characters = Chain(names, coded.indices.to_numpy().astype(np.int64), NO_CHARACTER)
         self.speller = np.repeat(np.arange(len(words), dtype=np.int32), lengths + 1)
 
-        is_target = pc.is_in(self.docs["doc_id"], value_set=marks.combine_chunks()).to_numpy()
+        self.is_target = pc.is_in(self.docs["doc_id"], value_set=marks.combine_chunks()).to_numpy()
         grams = np.concatenate([self.words.grams, self.characters.grams])
         self.order = np.argsort(grams)
         self.grams = grams[self.order]
         self.counts = []
-        for weight in (is_target[self.owner].astype(np.int64), np.ones(len(self.owner), np.int64)):
+        for weight in (self.is_target[self.owner].astype(np.int64), np.ones(len(self.owner), np.int64)):
             spelled = np.bincount(self.words.at, weight, len(words))[self.speller]
             self.counts.append(np.concatenate([self.words.count(weight), self.characters.count(spelled)])[self.order].astype(np.int64))
 
-    def losses(self, counts: np.ndarray, total: int) -> np.ndarray:
-        """Bits per token of each text, by a model's counts of `grams`, brought to `total` words."""
-        own = np.empty(len(counts))
-        own[self.order] = counts
-        words, characters = np.split(own * (total / max(1, own[len(self.words.grams) - 1])), [len(self.words.grams)])
-        spelling = np.bincount(self.speller, self.characters.estimates(characters, -np.log2(CODE_POINTS)))
-        return -np.bincount(self.owner, self.words.estimates(words, spelling)) / np.bincount(self.owner)
+    @cached_property
+    def own(self) -> tuple[np.ndarray, ...]:
+        """For each token, how often its text has it, the pair with the token before, and that token; and the text's length."""
+        words, (n_words, n_pairs) = self.words, self.words.sizes
+        kinds = (words.at, n_words), (words.pair, n_pairs), (words.before[words.pair], n_words)
+        return *(within_text(self.owner, kind, n) for kind, n in kinds), np.bincount(self.owner)[self.owner].astype(np.int32)
+
+    def losses(self, counts: np.ndarray, total: int, counted: np.ndarray) -> np.ndarray:
+        """Bits per token of each text, by a model's counts of `grams`, brought to `total` words.
+
+        `counted` tells which texts are in the counts; their own words are taken out."""
+        placed = np.empty(len(counts))
+        placed[self.order] = counts
+        words, characters = np.split(placed, [len(self.words.grams)])
+        scale = total / max(1, words[-1])
+        spelling = np.bincount(self.speller, self.characters.estimates(characters * scale, -np.log2(CODE_POINTS)))
+        single, pair, everything = np.split(words, np.cumsum(self.words.sizes))
+        bits = np.empty(len(self.owner))
+        for start in range(0, len(bits), TOKENS):
+            part = slice(start, start + TOKENS)
+            word, couple, mine = self.words.at[part], self.words.pair[part], counted[self.owner[part]]
+            own_word, own_couple, own_before, length = (own[part] * mine for own in self.own)
+            alone = smoothed((single[word] - own_word) * scale, (everything - length) * scale, spelling[word])
+            bits[part] = smoothed((pair[couple] - own_couple) * scale, (single[self.words.before[couple]] - own_before) * scale, alone)
+        return -np.bincount(self.owner, bits) / np.bincount(self.owner)
 
 
 def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -121,7 +160,9 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
     per token), and score, their difference.
 
     Tokens are words and the text's end. `targets` lists the doc_id of target
-    documents. Both models are counted from all texts, none held back. A null or
+    documents. Both models are counted from all texts; the words of the document
+    itself are taken out before it is scored, while those of a copy of it stay. The
+    models of spelling keep all. Rows that repeat a doc_id are documents of their own. A null or
     empty text has one token, its end. Without targets the target model finds all
     characters equally likely."""
     texts = docs.selectExpr("cast(doc_id as bigint) as doc_id", "text", "false as is_mark")
@@ -140,14 +181,14 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
         return pa.table({
             "slot": pa.array([k for k, _, _ in asked], pa.int64()),
             "block": pa.array([rows["block"][0].as_py()] * len(asked), pa.int64()),
-            "grams": pa.array([own.grams[i:j].tobytes() for _, i, j in asked], pa.binary()),
+            "grams": pa.array([pack_names(own.grams[i:j]) for _, i, j in asked], pa.binary()),
             "target": pa.array([pack(own.counts[0][i:j]) for _, i, j in asked], pa.binary()),
             "all": pa.array([pack(own.counts[1][i:j]) for _, i, j in asked], pa.binary()),
         })
 
     def answer(asked: pa.Table) -> pa.Table:
         """The whole corpus's counts of the grams that each block asked for, in their order."""
-        grams = [np.frombuffer(raw, np.uint64) for raw in asked["grams"].to_pylist()]
+        grams = [unpack_names(raw) for raw in asked["grams"].to_pylist()]
         at, ends = np.unique(np.concatenate(grams), return_inverse=True)[1], np.cumsum([len(x) for x in grams])[:-1]
         found = {"block": asked["block"], "slot": asked["slot"]}
         for name in ("target", "all"):
@@ -159,7 +200,8 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
         own, answers = Block(rows), answers.sort_by("slot")
         counts = [np.concatenate([unpack(raw) for raw in answers[name].to_pylist()]) for name in ("target", "all")]
         target, everything = (int(x[np.searchsorted(own.grams, NO_WORD)]) for x in counts)
-        means = [own.losses(x, min(target or everything, everything)) for x in counts]
+        total, all_texts = min(target or everything, everything), np.ones(len(own.docs), bool)
+        means = [own.losses(x, total, counted) for x, counted in zip(counts, (own.is_target, all_texts))]
         return pa.table({
             "doc_id": own.docs["doc_id"], "n_tokens": np.bincount(own.owner),
             "target_loss": means[0], "corpus_loss": means[1], "score": means[0] - means[1],

@@ -14,7 +14,7 @@ from zlib import crc32
 
 import pytest
 
-from flightlake.llm import divergence, queries, resampling, toxicity
+from flightlake.llm import divergence, lm_scores, queries, resampling, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, rank string, part string, toxic string, n string, weight string"
 
@@ -172,3 +172,53 @@ def test_toxicity_is_learned_from_characters(spark, empty):
     unlabelled = toxicity.score_toxicity(docs, empty).collect()
     assert {(round(row.score, 6), row.predicted) for row in unlabelled} == {(0.1, 0)}
     assert toxicity.score_toxicity(empty, labels).count() == 0
+
+
+def plain_scores(rows: list[tuple], targets: set) -> list[tuple]:
+    """Both losses of each row by plain counts, its own words taken out."""
+    texts = [[*re.findall(r"[^\x20\x09-\x0D]+", text or ""), ""] for _, text in rows]
+
+    def smoothed(count, history, shorter):
+        return (count + 4 * shorter) / (history + 4)
+
+    def pairs(symbols):
+        return zip(["", *symbols], symbols)
+
+    def losses(members):
+        words, couples, letters, letter_pairs = Counter(), Counter(), Counter(), Counter()
+        for k in members:
+            words.update(texts[k])
+            couples.update(pairs(texts[k]))
+            for word in texts[k]:
+                letters.update([*word, ""])
+                letter_pairs.update(pairs([*word, ""]))
+        for k, text in enumerate(texts):
+            own, own_couples = (Counter(text), Counter(pairs(text))) if k in members else (Counter(), Counter())
+            n, scale = words.total() - own.total(), total / max(1, words.total())
+            bits = 0
+            for before, word in pairs(text):
+                p = 1
+                for a, b in pairs([*word, ""]):
+                    single = smoothed(letters[b] * scale, letters.total() * scale, 1 / 0x110000)
+                    p *= smoothed(letter_pairs[a, b] * scale, letters[a] * scale, single)
+                p = smoothed((words[word] - own[word]) * scale, n * scale, p)
+                p = smoothed((couples[before, word] - own_couples[before, word]) * scale, (words[before] - own[before]) * scale, p)
+                bits -= math.log2(p)
+            yield bits / len(text)
+
+    marked = {k for k, (doc_id, _) in enumerate(rows) if doc_id in targets}
+    everything = sum(map(len, texts))
+    total = sum(len(texts[k]) for k in marked) or everything
+    return list(zip(losses(marked), losses(set(range(len(rows))))))
+
+
+@pytest.mark.parametrize("targets", [{1, 2, 5}, {3}, set()])
+def test_scores_equal_plain_counts_without_the_document_itself(spark, monkeypatch, targets):
+    monkeypatch.setattr(lm_scores, "BLOCK", 100)
+    monkeypatch.setattr(lm_scores, "TOKENS", 7)
+    rows = [(1, "a b a b c"), (2, "the cat sat on the mat, the cat"), (2, "another text of the same id"), (3, None), (4, ""), (5, "ünïcode 　 слово the cat"), (6, "a b a b c"), (6, "a b a b c"), (7, "x " * 50), (None, "no id at all")]
+    docs = spark.createDataFrame([(*row, "other") for row in rows], "doc_id long, text string, block string")
+    marks = spark.createDataFrame([(k, 1) for k in [*targets, *targets, None]], "doc_id long, text int")
+    found = sorted((row.doc_id or 0, row.n_tokens, round(row.target_loss, 6), round(row.corpus_loss, 6)) for row in lm_scores.score_documents(docs, marks).collect())
+    plain = zip(rows, plain_scores(rows, targets))
+    assert found == sorted((doc_id or 0, len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) + 1, round(a, 6), round(b, 6)) for (doc_id, text), (a, b) in plain)
