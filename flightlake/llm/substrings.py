@@ -25,6 +25,9 @@ from flightlake.session import work_dir
 REACH = 16
 # The hash sees this many bytes back (a power of two, up to 32).
 SEEN = 8
+# Where the text gives no cut for so long, as within a phrase that repeats, cuts
+# follow at about this distance, each at the least hash of the next REACH bytes.
+LONGEST = 128
 # A cut moves on to the next white space, if that is near.
 NEAR = 16
 # One number per byte value, the same everywhere.
@@ -57,6 +60,12 @@ def chunk_ends(data: np.ndarray, space: np.ndarray) -> np.ndarray:
         least, width = np.minimum(least[:-width], least[width:]), width * 2
     inner = hashes[REACH : n - REACH]
     cuts = np.flatnonzero((inner < least[: len(inner)]) & (inner <= least[REACH + 1 :])) + REACH + 1
+    starts = np.append(0, cuts)
+    n_more = (np.diff(np.append(starts, n)) - 1) // LONGEST
+    nth = np.arange(n_more.sum()) - np.repeat(np.cumsum(n_more) - n_more, n_more) + 1
+    more = np.repeat(starts, n_more) + LONGEST * nth
+    more += hashes[np.minimum(more[:, None] + np.arange(REACH), n - 1)].argmin(axis=1) + 1
+    cuts = np.unique(np.append(cuts, more))
     # No cut within a word, unless it is long, nor within a character.
     spaces = np.append(np.flatnonzero(space), n)
     next_space = spaces[np.searchsorted(spaces, cuts)]
@@ -66,8 +75,8 @@ def chunk_ends(data: np.ndarray, space: np.ndarray) -> np.ndarray:
 
 
 def chunk_documents(docs: DataFrame) -> DataFrame:
-    """Every chunk of the documents, in an array per document: doc_id and chunks,
-    with digest, start and stop (in bytes) and n_words."""
+    """Every chunk of the documents, in an array per document: doc_id, text_id
+    (the text's hash) and chunks, with digest, start and stop (in bytes) and n_words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,58 +96,67 @@ def chunk_documents(docs: DataFrame) -> DataFrame:
                 values = [np.array(digests, np.uint64).view(np.int64), *np.concatenate(columns, axis=1)]
                 chunks = pa.StructArray.from_arrays(list(map(pa.array, values)), ["digest", "start", "stop", "n_words"])
                 lists = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), chunks)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "chunks"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_id"], lists], ["doc_id", "text_id", "chunks"])
 
-    texts = docs.where("doc_id is not null").selectExpr("cast(doc_id as bigint) as doc_id", "text")
-    return texts.mapInArrow(run, "doc_id bigint, chunks array<struct<digest: bigint, start: int, stop: int, n_words: int>>")
+    texts = docs.where("doc_id is not null").selectExpr("cast(doc_id as bigint) as doc_id", "xxhash64(text) as text_id", "text")
+    return texts.mapInArrow(run, "doc_id bigint, text_id bigint, chunks array<struct<digest: bigint, start: int, stop: int, n_words: int>>")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Every passage that several documents hold: doc_id, start and stop (UTF-8
-    bytes in the text), n_words, first_doc_id and removed.
+    """Every passage that several documents hold: doc_id, text_id (the text's
+    hash), start and stop (UTF-8 bytes in the text), n_words, first_doc_id and removed.
 
     A chunk stays in the document with the smallest id that holds it; elsewhere
     `removed` is true. A passage that is partly kept and partly removed gives a
     row for each part. Null and empty texts have no passages, and rows without
-    doc_id take no part. Digests have 64 bits.
+    doc_id take no part. Rows that repeat a doc_id are compared with other ids only,
+    and each has its own passages. Digests have 64 bits.
 
     Chunks are counted per digest with partial sums, and joined back in a join
     that Spark can split, so a passage held by most documents is no hot key."""
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "chunks")
-    chunk_documents(docs).write.parquet(f"{folder}/documents")
-    chunks = spark.read.parquet(f"{folder}/documents").select("doc_id", F.inline("chunks"))
+    chunk_documents(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+    rows = spark.read.parquet(f"{folder}/documents")
+    chunks = rows.select("row", "doc_id", F.inline("chunks"))
     holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
     holders.where("first_doc_id < last").drop("last").write.parquet(f"{folder}/repeated")
     found = chunks.join(spark.read.parquet(f"{folder}/repeated"), "digest").withColumn("removed", F.col("doc_id") != F.col("first_doc_id"))
     # Repeated chunks in a row are a passage; a part of it is kept or removed.
-    order = Window.partitionBy("doc_id").orderBy("start", "stop")
+    order = Window.partitionBy("row").orderBy("start", "stop")
     apart = F.coalesce(F.col("start") != F.lag("stop").over(order), F.lit(True))
     turns = apart | (F.col("removed") != F.lag("removed").over(order))
     parts = (
         found.withColumns({"apart": apart.cast("int"), "turns": turns.cast("int")})
         .withColumns({"passage": F.sum("apart").over(order), "part": F.sum("turns").over(order)})
-        .withColumn("passage_words", F.sum("n_words").over(Window.partitionBy("doc_id", "passage")))
+        .withColumn("passage_words", F.sum("n_words").over(Window.partitionBy("row", "passage")))
         .where(F.col("passage_words") >= least_words)
     )
-    return parts.groupBy("doc_id", "part").agg(
+    passages = parts.groupBy("row", "part").agg(
+        F.first("doc_id").alias("doc_id"),
         F.min("start").alias("start"),
         F.max("stop").alias("stop"),
         F.sum("n_words").alias("n_words"),
         F.min("first_doc_id").alias("first_doc_id"),
         F.first("removed").alias("removed"),
-    ).drop("part")
+    )
+    return passages.join(rows.select("row", "text_id"), "row").select("doc_id", "text_id", "start", "stop", "n_words", "first_doc_id", "removed")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """`docs` without the removed passages; documents that have no word left go."""
-    cuts = passages.where("removed").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
-    raw = F.encode("text", "UTF-8")
-    bounds = F.expr("concat(array(named_struct('start', 0, 'stop', 0)), cuts, array(named_struct('start', octet_length(text), 'stop', 0)))")
+    """`docs` without the removed passages; documents that have no word left go.
+
+    Cuts hold for a doc_id and its text, so another text of the same id stays whole."""
+    own = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("cuts")
+    cuts = passages.where("removed").groupBy("doc_id", "text_id").agg(own)
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"))
+    joined = rows.join(cuts, ["doc_id", "text_id"], "left")
+    raw = F.when(F.col("cuts").isNotNull(), F.encode("doc.text", "UTF-8"))
+    bounds = F.expr("concat(array(named_struct('start', 0, 'stop', 0)), cuts, array(named_struct('start', octet_length(doc.text), 'stop', 0)))")
     kept = F.expr("""
         array_join(transform(slice(bounds, 2, size(bounds) - 1),
             (b, i) -> decode(substring(raw, bounds[i].stop + 1, b.start - bounds[i].stop), 'UTF-8')), '')
     """)
-    joined = docs.join(cuts.withColumnRenamed("doc_id", "cut_id"), F.col("doc_id") == F.col("cut_id"), "left")
-    cut = joined.withColumn("raw", F.when(F.col("cuts").isNotNull(), raw)).withColumn("bounds", bounds)
-    texts = cut.withColumn("text", F.when(F.col("cuts").isNull(), F.col("text")).otherwise(kept))
-    return texts.where(F.col("cuts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    cut = joined.withColumns({"raw": raw, "bounds": bounds})
+    texts = cut.withColumn("text", F.when(F.col("cuts").isNull(), F.col("doc.text")).otherwise(kept))
+    left = texts.where(F.col("cuts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.select(*(F.col("text") if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns))
