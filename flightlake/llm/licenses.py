@@ -76,8 +76,9 @@ SPELLINGS = [
 def canonical(text: Column) -> Column:
     """A license text reduced to what tells it from others: lower-case words and
     numbers, one space between them."""
-    # A copyright line has the word or the sign, then a year or the sign again.
-    lines = F.regexp_replace(text, r"(?im)^[^\w\n]*(?:copyright\b[^\n]*?(?:\d{4}|\(c\)|©)|\(c\)|©)[^\n]*$", " ")
+    # A copyright line has the word, then a year or the sign; or the sign first. "(c)" is
+    # also the third item of a list, so a year must follow it there.
+    lines = F.regexp_replace(text, r"(?im)^[^\w\n]*(?:copyright\b[^\n]*?(?:\d{4}|\(c\)|©)|\(c\)[\s,]*\d{4}|©)[^\n]*$", " ")
     lines = F.regexp_replace(lines, r"(?im)^\W*all rights reserved\W*$", " ")
     plain = F.trim(F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", " "))
     return reduce(lambda x, s: F.regexp_replace(x, rf"\b{s[0]}\b", s[1]), SPELLINGS, plain)
