@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.llm.bpe import groups
+from flightlake.llm.store import write_table
 from flightlake.session import work_dir
 
 SHINGLE = 5
@@ -210,8 +211,7 @@ class Store:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         self.n += 1
-        rows.write.parquet(f"{self.folder}/{self.n}")
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.folder}/{self.n}")
+        return write_table(rows, f"{self.folder}/{self.n}")
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -258,10 +258,10 @@ def promising(apart: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
     another component, with the set's size n and `common`, how many of its tokens
     the sets of other components have. No set has more in common with one of them
     than with all, and most are out by that alone."""
-    tokens = apart.select("set_id", "component").distinct().join(sets, "set_id").select("set_id", "component", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    tokens = apart.select("set_id", "component").distinct().join(sets, "set_id").select("set_id", "component", F.explode("tokens").alias("token"))
     met = tokens.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    common = tokens.join(store.keep(met.select("token")), "token").groupBy("set_id").agg(F.first("n").alias("n"), F.count("*").alias("common"))
-    common = common.where(100 * F.col("common") >= SIMILAR * F.col("n"))
+    common = tokens.select("set_id", "token").join(store.keep(met.select("token")), "token").groupBy("set_id").agg(F.count("*").alias("common"))
+    common = common.join(sets.select("set_id", F.size("tokens").alias("n")), "set_id").where(100 * F.col("common") >= SIMILAR * F.col("n"))
     return store.keep(apart.select("entry", "set_id", "component").join(common, "set_id"))
 
 
