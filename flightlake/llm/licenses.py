@@ -81,7 +81,9 @@ def canonical(text: Column) -> Column:
     lines = F.regexp_replace(text, r"(?im)^[^\w\n]*(?:copyright\b[^\n]*?(?:\d{4}|\(c\)|©)|\(c\)[\s,]*\d{4}|©)[^\n]*$", " ")
     lines = F.regexp_replace(lines, r"(?im)^\W*all rights reserved\W*$", " ")
     plain = F.trim(F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", " "))
-    return reduce(lambda x, s: F.regexp_replace(x, rf"\b{s[0]}\b", s[1]), SPELLINGS, plain)
+    # Most texts have none of these spellings, which one search tells.
+    some = plain.rlike(rf"\b(?:{'|'.join(s[0] for s in SPELLINGS)})\b")
+    return F.when(some, reduce(lambda x, s: F.regexp_replace(x, rf"\b{s[0]}\b", s[1]), SPELLINGS, plain)).otherwise(plain)
 
 
 def full_texts(spark: SparkSession) -> DataFrame:
@@ -108,20 +110,15 @@ def known_licenses(spark: SparkSession, texts: DataFrame | None = None) -> DataF
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Every license found: doc_id, license_id, line_no (from 1; null where the
     whole document is the license) and digest. Documents without one, with a
-    null or an empty text give no row; repeated rows repeat their findings.
-
-    Only lines that hold a word of some known license's kind are digested; the
-    word list comes from `known` being about licenses, so it is part of the rule:
-    a license names a license, a permission or a grant of rights."""
-    named = r"(?i)licen[cs]|permission|copyright|\bcc0\b|\bgpl\b|public domain"
+    null or an empty text give no row; repeated rows repeat their findings. Every
+    text and every line is digested, whatever its words."""
     text = F.col("text")
-    numbered = F.transform(F.split(text, "\r?\n"), lambda line, i: F.struct((i + 1).alias("line_no"), line.alias("unit")))
-    lines = F.filter(numbered, lambda line: line["unit"].rlike(named))
+    lines = F.transform(F.split(text, "\r?\n"), lambda line, i: F.struct((i + 1).alias("line_no"), line.alias("unit")))
     whole = F.array(F.struct(F.lit(None).cast("int").alias("line_no"), text.alias("unit")))
     # A document of one line is that line.
     units = F.when(F.instr(text, "\n") > 0, F.concat(whole, lines)).otherwise(whole)
     found = (
-        docs.where(text.rlike(named))
+        docs.where("text is not null")
         .select("doc_id", F.explode(units).alias("u"))
         .select("doc_id", "u.line_no", F.sha2(canonical(F.col("u.unit")), 256).alias("digest"))
     )
