@@ -30,6 +30,8 @@ FEATURES = {
     "dup_line_share": "n_dup_lines / n_words",
 }
 CUTS = (0.05, 0.2, 0.5, 0.8, 0.9, 0.95)
+# Rules are learned from about this many labelled documents at most.
+LEARNED_FROM = 100_000
 
 
 def measure(docs: DataFrame, *carried: str) -> DataFrame:
@@ -98,15 +100,25 @@ class Cell(NamedTuple):
     prune_good: int
 
 
+def sample_labels(labels: DataFrame, most: int = LEARNED_FROM) -> DataFrame:
+    """The labels to learn from: doc_id and bad, of about `most` documents at most.
+
+    Which ones is up to a hash of the doc_id, so reruns agree. Repeated labels count once."""
+    known = labels.where("quality is not null and doc_id is not null").select("doc_id", (F.col("quality") == 0).alias("bad")).distinct()
+    parts = 1_000_000
+    drawn = parts * most // max(most, known.count())
+    return known.where(F.pmod(F.xxhash64("doc_id", F.lit("rules")), F.lit(parts)) < drawn)
+
+
 def cells(measured: DataFrame, labels: DataFrame, cuts: Sequence[float] = CUTS) -> tuple[list[list[float]], list[Cell]]:
     """Cut points per feature, and label counts per cell of the grid they span.
 
-    All labelled documents that passed the base limits are counted, by Spark.
-    The grid has at most (2 * len(cuts) + 1) ** len(FEATURES) cells, whatever the
-    number of labels. A third of the documents is held back for pruning."""
+    `labels` come from `sample_labels`, so there are no more cells than it draws
+    documents. Those that passed the base limits are counted, by Spark; a third of
+    them is held back for pruning."""
     labelled = (
         measured.where("not base_failed")
-        .join(labels.where("quality is not null").select("doc_id", (F.col("quality") == 0).alias("bad")), "doc_id")
+        .join(F.broadcast(labels), "doc_id")
         .select("doc_id", "bad", *[F.expr(v).alias(k) for k, v in FEATURES.items()])
     )
     labelled = materialize(labelled)
@@ -122,12 +134,13 @@ def cells(measured: DataFrame, labels: DataFrame, cuts: Sequence[float] = CUTS)
     return points, [Cell(tuple(r[:n]), *r[n:]) for r in grid.collect()]
 
 
-def learn_rules(points: list[list[float]], grid: list[Cell], precision: float = 0.95, longest: int = 3, most: int = 12) -> list[list[Condition]]:
+def learn_rules(points: list[list[float]], grid: list[Cell], precision: float = 0.95, longest: int = 3, least: int = 10) -> list[list[Condition]]:
     """An ordered list of rules that reject, each a list of conditions.
 
     A rule stays if at least `precision` of the documents it covers, in the
-    growing and the held-back rows together, are bad. If not, the next best first
-    condition is tried. Without labels there are no rules."""
+    growing and the held-back rows together, are bad, and it covers `least` bad ones. If
+    not, the next best first condition is tried; the list ends when none is left.
+    Without labels there are no rules."""
     grid = sorted(grid)
     bins = np.array([cell.bins for cell in grid], np.int64).reshape(-1, len(FEATURES))
     counts = np.array([cell[1:] for cell in grid], np.int64).reshape(-1, 4)
@@ -146,7 +159,7 @@ def learn_rules(points: list[list[float]], grid: list[Cell], precision: float =
         return (bad - good) / (bad + good) if bad + good else -1.0
 
     rules, left, failed = [], np.ones(len(grid), bool), set()
-    while len(rules) < most and count(left)[0]:
+    while count(left)[0]:
         rule = []
         while len(rule) < longest and count(covered(rule))[1]:
             some = covered(rule)
@@ -160,7 +173,7 @@ def learn_rules(points: list[list[float]], grid: list[Cell], precision: float =
         rule = max((rule[:n] for n in range(len(rule), 0, -1)), key=worth)
         grow_bad, grow_good, prune_bad, prune_good = count(covered(rule))
         bad, good = grow_bad + prune_bad, grow_good + prune_good
-        if not bad or bad < precision * (bad + good):
+        if bad < least or bad < precision * (bad + good):
             failed.add(first)
             continue
         rules.append([Condition(list(FEATURES)[f], above, points[f][k]) for f, above, k in rule])
@@ -186,7 +199,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     windows, fail at once; the learned list judges the rest. Labels without a
     document, and documents without a label, do no harm."""
     measured = materialize(measure(docs))
-    rules = learn_rules(*cells(measured, labels))
+    rules = learn_rules(*cells(measured, sample_labels(labels)))
     judged = measured.withColumn("rejected_by", F.when(~F.col("base_failed"), rule_number(rules)))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
 
@@ -194,6 +207,8 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that `judge` keeps, with their own columns. Rules are learned
     from the same documents' labels; then each text is measured where it is read."""
-    rules = learn_rules(*cells(materialize(measure(docs)), labels))
+    known = sample_labels(labels)
+    learned_from = docs.join(F.broadcast(known.select("doc_id").distinct()), "doc_id", "left_semi")
+    rules = learn_rules(*cells(measure(learned_from), known))
     measured = measure(docs.select("doc_id", "text", F.struct(*docs.columns).alias("whole_document")), "whole_document")
     return measured.where(~F.col("base_failed") & rule_number(rules).isNull()).select("whole_document.*")
