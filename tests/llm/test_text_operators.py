@@ -179,6 +179,13 @@ def test_rules_are_learned_for_rare_junk(spark):
     assert {i for i, row in kept.items() if not row.kept} == set(range(0, 1000, 50))
 
 
+def test_rules_are_learned_from_a_bounded_sample(spark):
+    labels = spark.range(20_000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    some = quality_rules.sample_labels(labels.union(labels), most=1000)
+    assert 850 < some.count() < 1150
+    assert quality_rules.sample_labels(labels, most=20_000).count() == 20_000
+
+
 def test_mix_comes_near_its_targets(spark, docs, empty):
     rows = [(i, sentence(i, 40 + i % 90), None if i % 5 == 0 else f"s{i % 5}") for i in range(600)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -192,7 +199,8 @@ def test_mix_comes_near_its_targets(spark, docs, empty):
     mixed = mixing.mixed_documents(many, (5, 2, 1))
     assert mixed.columns == many.columns
     assert {row.text for row in mixed.collect()} <= {text for _, text, _ in rows}
-    assert mixed.select(F.sum(F.size(F.split("text", " ")))).first()[0] == sum(taken.values())
+    whole = {row.source: row.n for row in mixed.groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
+    assert all(whole[s] == pytest.approx(target[s], rel=0.02) for s in target)
     assert mixing.mixed_documents(docs, (5, 2, 1)).columns == docs.columns
     assert mixing.mix_documents(empty, (5, 2, 1)).count() == 0
 
@@ -205,6 +213,24 @@ def test_small_sources_come_near_their_targets_beside_a_large_one(spark):
     assert len(rows) == 21 and all(row.taken == pytest.approx(row.target, rel=0.01) for row in rows)
 
 
+def test_a_source_of_two_long_documents_gives_its_target(spark):
+    docs = spark.createDataFrame([(1, "word " * 9000, "a"), (2, "word " * 9000, "a"), (3, "word " * 3000, "b")], "doc_id long, text string, source string")
+    rows = mixing.mix_documents(docs, (1, 1)).collect()
+    taken = Counter()
+    for row in rows:
+        taken[row.source] += row.taken
+    assert all(taken[row.source] == pytest.approx(row.target, rel=0.01) for row in rows)
+
+
+@pytest.mark.parametrize("sizes, blocks", [([70, 20, 10], 7), ([5, 5, 5, 5], 6), ([1000, 3, 3, 1], 50), ([8, 4, 2, 1, 1], 3), ([1], 9)])
+def test_blocks_go_to_the_highest_quotients(spark, sizes, blocks):
+    won = [0] * len(sizes)
+    for _ in range(blocks):
+        won[max(range(len(sizes)), key=lambda k: (sizes[k] / (2 * won[k] + 1), -k))] += 1
+    targets = spark.createDataFrame([(k, float(size)) for k, size in enumerate(sizes)], "n_source int, target double")
+    assert [row.blocks for row in mixing.apportion(targets, blocks).orderBy("n_source").collect()] == won
+
+
 def test_targets_stop_at_a_limit_and_share_the_rest(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 90)], "source string, size long")
     target = {row.source: row.target for row in mixing.source_targets(sizes, (5, 2, 1)).collect()}
@@ -278,12 +304,17 @@ def test_licenses_are_known_by_their_whole_text(spark, empty):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()
-    assert sorted((row.doc_id, row.license_id, row.line_no) for row in found) == [(1, "MIT", None), (2, "MIT", 2)] or sorted(
-        (row.doc_id, row.license_id) for row in found
-    ) == [(1, "MIT"), (2, "MIT")]
+    assert sorted((row.doc_id, row.license_id, row.line_no) for row in found) == [(1, "MIT", None), (2, "MIT", 2)]
     assert licenses.scan_licenses(empty, licenses.known_licenses(spark)).count() == 0
 
 
+def test_a_license_is_found_whatever_its_words(spark):
+    own = spark.createDataFrame([("own", "Do what you like with this work.")], "license_id string, text string")
+    docs = spark.createDataFrame([(1, "do what you like with this work"), (2, "Title\nDo what you like, with this work!")], "doc_id long, text string")
+    found = licenses.scan_licenses(docs, licenses.known_licenses(spark, own)).collect()
+    assert sorted((row.doc_id, row.license_id, row.line_no or 0) for row in found) == [(1, "own", 0), (2, "own", 2)]
+
+
 def test_full_texts_of_common_licenses_are_found(spark, tmp_path):
     texts = licenses.full_texts(spark).withColumn("doc_id", F.monotonically_increasing_id())
     texts.select("doc_id", F.concat(F.lit("Copyright (c) 2001 A. Nobody\n\n"), "text").alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
