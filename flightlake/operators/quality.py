@@ -130,21 +130,29 @@ def snapshot_gaps(parsed: DataFrame, slot_seconds: int = 300) -> DataFrame:
     )
 
 
+# Seconds since 1970 at which the years 1 to 9999 start and end.
+DATED_SECONDS = (-62135596800, 253402300799)
+
+
 def poll_coverage(parsed: DataFrame, slot_seconds: int = 300) -> DataFrame:
     """Per UTC day of snapshot time: how many of the day's poll slots have a
     parsable snapshot (n_slots), how many such files landed (n_files, repeats
     included) and the share of the day's slots covered.
 
-    Every day from the first to the last one with a snapshot is listed, so a
-    day the poller missed entirely shows as zero. Counting per (day, slot)
-    first keeps the shuffle to at most one row per slot per map task, however
-    many files a single day holds; the day list is one row per day.
+    Days that the poller missed entirely show as zero, a run of them as one row:
+    `day` is its first day and `n_days` its length (1 for all other rows). So a
+    single wrong time adds two rows, not one for each day up to it. Times outside
+    the years 1 to 9999 belong to no day.
+
+    Counting per (day, slot) first keeps the shuffle to at most one row per slot
+    per map task, however many files a single day holds; the window sees one row
+    per day.
     """
     slots_per_day = 86400 // slot_seconds
     t = F.col("snapshot_time")
     slot = t - F.pmod(t, F.lit(slot_seconds))
     per_slot = (
-        parsed.filter(F.col("parsed") & t.isNotNull())
+        parsed.filter(F.col("parsed") & t.between(*DATED_SECONDS))
         .select(slot.alias("slot"))
         .groupBy(F.floor(F.col("slot") / 86400).alias("day_n"), "slot")
         .agg(F.count(F.lit(1)).alias("n_files"))
@@ -152,15 +160,19 @@ def poll_coverage(parsed: DataFrame, slot_seconds: int = 300) -> DataFrame:
     per_day = per_slot.groupBy("day_n").agg(
         F.count(F.lit(1)).alias("n_slots"), F.sum("n_files").alias("n_files")
     )
-    days = per_day.agg(F.min("day_n").alias("lo"), F.max("day_n").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("day_n")
+    n_missed = F.lead("day_n").over(Window.orderBy("day_n")) - F.col("day_n") - 1
+    polled = F.struct("day_n", F.lit(1).cast("bigint").alias("n_days"), "n_slots", "n_files")
+    none = F.lit(0).cast("bigint")
+    missed = F.struct((F.col("day_n") + 1).alias("day_n"), F.col("n_missed").alias("n_days"), none.alias("n_slots"), none.alias("n_files"))
+    rows = per_day.withColumn("n_missed", n_missed).select(
+        F.inline(F.when(F.col("n_missed") > 0, F.array(polled, missed)).otherwise(F.array(polled)))
     )
-    n_slots = F.coalesce(F.col("n_slots"), F.lit(0)).cast("bigint")
-    return days.join(per_day, "day_n", "left").select(
+    return rows.select(
         F.date_from_unix_date(F.col("day_n").cast("int")).alias("day"),
-        n_slots.alias("n_slots"),
-        F.coalesce(F.col("n_files"), F.lit(0)).cast("bigint").alias("n_files"),
-        (n_slots / F.lit(float(slots_per_day))).alias("coverage"),
+        "n_days",
+        "n_slots",
+        "n_files",
+        (F.col("n_slots") / F.lit(float(slots_per_day))).alias("coverage"),
     )
 
 

@@ -144,14 +144,16 @@ def poll_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 POLL_COVERAGE_SQL = STATE_DOCS_SQL + """
 , slots AS (SELECT snapshot_time - (snapshot_time % 300) AS slot FROM state_docs
-            WHERE parsed AND snapshot_time IS NOT NULL),
+            WHERE parsed AND snapshot_time BETWEEN -62135596800 AND 253402300799),
 per_day AS (SELECT CAST(floor(slot / 86400) AS BIGINT) AS d, count(DISTINCT slot) AS n_slots, count(*) AS n_files
             FROM slots GROUP BY 1),
-days AS (SELECT unnest(range(min(d), max(d) + 1)) AS d FROM per_day)
-SELECT CAST(DATE '1970-01-01' + CAST(days.d AS INTEGER) AS DATE) AS day,
-       CAST(coalesce(n_slots, 0) AS BIGINT) AS n_slots, CAST(coalesce(n_files, 0) AS BIGINT) AS n_files,
-       CAST(coalesce(n_slots, 0) AS DOUBLE) / 288 AS coverage
-FROM days LEFT JOIN per_day USING (d)"""
+missed AS (SELECT d + 1 AS d, (SELECT min(d) FROM per_day later WHERE later.d > per_day.d) - d - 1 AS n_days FROM per_day),
+days AS (SELECT d, 1 AS n_days, n_slots, n_files FROM per_day
+         UNION ALL SELECT d, n_days, 0, 0 FROM missed WHERE n_days > 0)
+SELECT CAST(DATE '1970-01-01' + CAST(d AS INTEGER) AS DATE) AS day, CAST(n_days AS BIGINT) AS n_days,
+       CAST(n_slots AS BIGINT) AS n_slots, CAST(n_files AS BIGINT) AS n_files,
+       CAST(n_slots AS DOUBLE) / 288 AS coverage
+FROM days"""
 
 
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:

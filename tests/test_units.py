@@ -343,24 +343,30 @@ def test_gaps_and_late_files_across_days(spark):
 
 def test_poll_coverage_counts_slots_per_day(spark):
     day = 86400
-    base = 1741046400  # a UTC midnight
-    # two files in one slot, a day with nothing, an unparsable file and a
-    # file without a time
+    base = 1741046400  # midnight of 2025-03-04, UTC
+    # two files in one slot, two days with nothing, an unparsable file, a file without a
+    # time, a time far ahead, and one in milliseconds, which no calendar day has
     rows = [
         ("a", True, base + 10), ("b", True, base + 200), ("c", True, base + 600),
-        ("d", True, base + day - 1), ("e", True, base + 2 * day + 300),
+        ("d", True, base + day - 1), ("e", True, base + 3 * day + 300),
         ("f", False, base + 900), ("g", True, None),
+        ("h", True, base + 1_000_003 * day), ("i", True, base * 1000),
     ]
     parsed = spark.createDataFrame(rows, "source_file string, parsed boolean, snapshot_time long")
     got = sorted(tuple(r) for r in quality.poll_coverage(parsed).collect())
-    kept = [t for _, ok, t in rows if ok and t is not None]
-    want = []
-    for d in range(base // day, max(kept) // day + 1):
-        in_day = [t for t in kept if t // day == d]
-        n_slots = len({t - t % 300 for t in in_day})
-        want.append((dt.date(1970, 1, 1) + dt.timedelta(days=d), n_slots, len(in_day), n_slots / 288))
-    assert got == want
-    assert [r[1:3] for r in got] == [(3, 4), (0, 0), (1, 1)]
+    first = dt.date(2025, 3, 4)
+    assert got == [
+        (first, 1, 3, 4, 3 / 288),
+        (first + dt.timedelta(days=1), 2, 0, 0, 0.0),
+        (first + dt.timedelta(days=3), 1, 1, 1, 1 / 288),
+        (first + dt.timedelta(days=4), 999_999, 0, 0, 0.0),
+        (first + dt.timedelta(days=1_000_003), 1, 1, 1, 1 / 288),
+    ]
+
+
+def test_poll_coverage_of_no_files_has_no_days(spark):
+    parsed = spark.createDataFrame([], "source_file string, parsed boolean, snapshot_time long")
+    assert quality.poll_coverage(parsed).collect() == []
 
 
 def test_hotspot_assignments_are_nearest_centres(spark):
