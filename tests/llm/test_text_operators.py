@@ -282,6 +282,25 @@ def test_near_copies_around_the_limit_agree_with_all_pairs(spark):
     assert {row.doc_id: row.component_id for row in found.collect()} == least
 
 
+def test_tokens_are_counted_in_parts_that_leave_no_tables(spark, monkeypatch):
+    sets = {1: range(0, 40), 2: range(5, 45), 3: range(200, 240), 4: range(8, 48)}
+    component = {1: 1, 2: 2, 3: 3, 4: 1}
+    tables = spark.createDataFrame([(k, list(v)) for k, v in sets.items()], "set_id long, tokens array<long>")
+    apart = spark.createDataFrame([(7, k, component[k]) for k in sets], "entry long, set_id long, component long")
+    kept = []
+    keep = near_duplicates.Store.keep
+    monkeypatch.setattr(near_duplicates.Store, "keep", lambda self, rows: kept.append((self, keep(self, rows))) or kept[-1][1])
+    store = near_duplicates.Store(tables)
+    found = near_duplicates.promising(apart, tables, store).collect()
+
+    def held(k: int) -> int:
+        return len(set(sets[k]) & {t for j in sets if component[j] != component[k] for t in sets[j]})
+
+    assert {r.set_id: r.common for r in found} == {k: held(k) for k in sets if 100 * held(k) >= 75 * len(sets[k])}
+    others = {own.folder for own, _ in kept} - {store.folder}
+    assert others and all(spark.read.parquet(folder).count() == 0 for folder in others)
+
+
 def test_repeated_passages_are_found_and_cut(docs, texts, empty):
     passages = substrings.repeated_passages(docs).cache()
     assert {row.doc_id for row in passages.select("doc_id").distinct().collect()} == {1, 2, 3, 4, 5, 6}
