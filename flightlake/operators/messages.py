@@ -62,11 +62,19 @@ def typed_message_states(records: DataFrame, data: str = "data", extra=()) -> tu
     types them: (valid rows, rejects with sequence_number, pos and reason),
     both also carrying the `extra` record columns. No box and no key
     dedup."""
-    extra = list(extra)
+    return split_messages(typed_messages(records, data, extra), extra)
+
+
+def typed_messages(records: DataFrame, data: str = "data", extra=()) -> DataFrame:
+    """Every vector of the records' documents, typed, good or bad."""
     docs = records.select("sequence_number", *extra, F.col(data).alias("doc"))
     parsed = states.parse_snapshots(docs)
     vectors = states.explode_states(parsed, keep_empty=True)
-    typed = states.type_states(vectors, STATE_LAYOUT, keep=["sequence_number", *extra, "snapshot_time", "parsed", "pos"])
+    return states.type_states(vectors, STATE_LAYOUT, keep=["sequence_number", *extra, "snapshot_time", "parsed", "pos"])
+
+
+def split_messages(typed: DataFrame, extra=()) -> tuple[DataFrame, DataFrame]:
+    """What `typed_message_states` returns, from `typed_messages`."""
     good, _ = states.split_valid(typed.filter(F.col("pos").isNotNull()))
     good = good.withColumn("pos", F.col("pos").cast("int")).select(*MESSAGE_STATE_COLUMNS, *extra)
     rejects = states.rejected_rows(typed).select("sequence_number", F.col("pos").cast("int").alias("pos"), "reason", *extra)

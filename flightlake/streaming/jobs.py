@@ -16,7 +16,8 @@ No watermark drops a row, so late rows count like any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,6 +65,17 @@ def run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+@contextmanager
+def parsed_once(typed: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's typed vectors while its results are written, as parsing them
+    is most of the work."""
+    typed.persist()
+    try:
+        yield typed
+    finally:
+        typed.unpersist()
+
+
 def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = 1, fmt: str = "parquet") -> DataFrame:
     """A stream of the rows of files arriving under `path` (a folder or a
     glob), oldest files first, each file read once."""
@@ -135,10 +147,11 @@ def stream_message_etl(records: DataFrame, out: str, checkpoint: str, **trigger)
     `pos`) among the valid ones, so that a later delivery doesn't take its place."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        good, bad = messages.typed_message_states(batch, extra=("arrival_time",))
-        marks = bad.select("sequence_number", "arrival_time").distinct()
-        keyed_sink.write_batch(good.unionByName(marks, allowMissingColumns=True), f"{out}/rows", batch_id)
-        keyed_sink.write_batch(bad, f"{out}/rejects", batch_id)
+        with parsed_once(messages.typed_messages(batch, extra=("arrival_time",))) as typed:
+            good, bad = messages.split_messages(typed, extra=("arrival_time",))
+            marks = bad.select("sequence_number", "arrival_time").distinct()
+            keyed_sink.write_batch(good.unionByName(marks, allowMissingColumns=True), f"{out}/rows", batch_id)
+            keyed_sink.write_batch(bad, f"{out}/rejects", batch_id)
 
     return start(records, write, checkpoint, **trigger)
 
