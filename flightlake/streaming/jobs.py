@@ -108,9 +108,10 @@ def stream_load_states(docs: DataFrame, out: str, checkpoint: str, bbox: dict |
     `out/rejects/batch_id=N`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table, rejects = load.load_states(batch, bbox=bbox)
-        keyed_sink.write_batch(table, f"{out}/table", batch_id)
-        keyed_sink.write_batch(rejects, f"{out}/rejects", batch_id)
+        with parsed_once(load.typed_vectors(batch, keep_empty=True)[0]) as typed:
+            table, rejects = load.keyed_states(typed, bbox)
+            keyed_sink.write_batch(table, f"{out}/table", batch_id)
+            keyed_sink.write_batch(rejects, f"{out}/rejects", batch_id)
 
     return start(docs, write, checkpoint, **trigger)
 
