@@ -85,13 +85,20 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     return r.load(path)
 
 
-def read_snapshot_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 10) -> DataFrame:
+def read_snapshot_file_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = 2**30
+) -> DataFrame:
     """A stream of raw landed snapshot files under `path` and its
     subfolders, one row per file (compact or pretty-printed), with its path
-    as `source_file`."""
+    as `source_file`.
+
+    A batch is limited by its bytes, as snapshots are small files and each batch
+    has a cost of its own, or by a number of files, if one is given."""
     r = spark.readStream.format("text").options(**PLAIN_NAMES).option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        r = r.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return r.load(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

@@ -49,3 +49,13 @@ def test_raw_files_batch_and_stream_agree(spark, tmp_path):
     assert sorted(map(tuple, streamed.drop("source_file").collect())) == sorted(
         map(tuple, table.drop("source_file").collect())
     )
+
+
+def test_small_raw_files_come_in_one_batch(spark, tmp_path):
+    root, seen = str(tmp_path / "landing"), []
+    os.makedirs(root)
+    for n in range(30):
+        with open(f"{root}/{n}.json", "w") as fh:
+            fh.write('{"time": 1741000000, "states": []}')
+    jobs.run(jobs.start(jobs.read_snapshot_file_stream(spark, root), lambda batch, _: seen.append(batch.count()), str(tmp_path / "ckpt")))
+    assert seen == [30]
