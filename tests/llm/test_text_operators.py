@@ -16,7 +16,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
 
-from flightlake.llm import bpe, licenses, lm_scores, mixing, near_duplicates, quality_rules, queries, sharding, substrings, token_counts, topk
+from flightlake.llm import bpe, licenses, lm_scores, mixing, near_duplicates, quality_rules, queries, sharding, store, substrings, token_counts, topk
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size string, taken string"
@@ -301,6 +301,27 @@ def test_tokens_are_counted_in_parts_that_leave_no_tables(spark, monkeypatch):
     assert others and all(spark.read.parquet(folder).count() == 0 for folder in others)
 
 
+@pytest.mark.parametrize("job", [near_duplicates.near_duplicates, substrings.repeated_passages])
+def test_only_the_tables_of_a_result_stay(spark, docs, monkeypatch, job):
+    folders = []
+    start = store.Store.__init__
+    monkeypatch.setattr(store.Store, "__init__", lambda self, rows: start(self, rows) or folders.append(self.folder))
+    files = job(docs).inputFiles()
+    others = [folder for folder in folders if not any(folder in file for file in files)]
+    assert files and others and all(spark.read.parquet(folder).count() == 0 for folder in others)
+
+
+def test_rows_without_a_partner_are_not_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(store.SETTINGS, "spark.sql.autoBroadcastJoinThreshold", "-1")
+    sets = store.write_table(spark.range(1000).selectExpr("id as set_id", "array(id, 1L) as tokens"), f"{tmp_path}/sets")
+    pairs = store.write_table(spark.createDataFrame([(1, 2), (3, 3)], "a long, b long"), f"{tmp_path}/pairs")
+    plans = []
+    write = type(pairs.write).parquet
+    monkeypatch.setattr(type(pairs.write), "parquet", lambda self, path: plans.append(near_duplicates.similar(pairs, sets)._jdf.queryExecution().optimizedPlan().toString()) or write(self, path))
+    assert store.write_table(near_duplicates.similar(pairs, sets), f"{tmp_path}/similar").count() == 0
+    assert plans[0].count("might_contain") >= 2
+
+
 def test_repeated_passages_are_found_and_cut(docs, texts, empty):
     passages = substrings.repeated_passages(docs).cache()
     assert {row.doc_id for row in passages.select("doc_id").distinct().collect()} == {1, 2, 3, 4, 5, 6}
