@@ -73,9 +73,21 @@ def typed_messages(records: DataFrame, data: str = "data", extra=()) -> DataFram
     return states.type_states(vectors, STATE_LAYOUT, keep=["sequence_number", *extra, "snapshot_time", "parsed", "pos"])
 
 
-def split_messages(typed: DataFrame, extra=()) -> tuple[DataFrame, DataFrame]:
-    """What `typed_message_states` returns, from `typed_messages`."""
-    good, _ = states.split_valid(typed.filter(F.col("pos").isNotNull()))
+def _emptied_rejects(typed: DataFrame) -> DataFrame:
+    """The valid vectors, and an empty row (null `pos`) for each document that can't be
+    read or whose first vector is rejected. So each delivery with a vector or a fault
+    has a row, and one pass is enough for that."""
+    valid = F.col("pos").isNotNull() & F.col("reject_reason").isNull()
+    kept = typed.filter(valid | ~F.col("parsed") | (F.col("pos") == 0))
+    values = [c for c in (*MESSAGE_STATE_COLUMNS, "reject_reason") if c != "sequence_number"]
+    return kept.withColumns({c: F.when(valid, F.col(c)) for c in values})
+
+
+def split_messages(typed: DataFrame, extra=(), mark_rejects: bool = False) -> tuple[DataFrame, DataFrame]:
+    """What `typed_message_states` returns, from `typed_messages`. With
+    `mark_rejects`, a delivery without a valid first vector leaves an empty row among
+    the valid ones, made in the same pass."""
+    good, _ = states.split_valid(_emptied_rejects(typed) if mark_rejects else typed.filter(F.col("pos").isNotNull()))
     good = good.withColumn("pos", F.col("pos").cast("int")).select(*MESSAGE_STATE_COLUMNS, *extra)
     rejects = states.rejected_rows(typed).select("sequence_number", F.col("pos").cast("int").alias("pos"), "reason", *extra)
     return good, rejects

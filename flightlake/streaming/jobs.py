@@ -68,7 +68,8 @@ def run(query: StreamingQuery) -> None:
 @contextmanager
 def parsed_once(typed: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's typed vectors while its results are written, as parsing them
-    is most of the work."""
+    is most of the work. Each result should read them once: two reads in one plan
+    start together, before anything is kept, and both parse."""
     typed.persist()
     try:
         yield typed
@@ -151,14 +152,13 @@ def stream_message_etl(records: DataFrame, out: str, checkpoint: str, **trigger)
     with the delivery's arrival_time.
 
     No delivery is held back or dropped for being late; the readers pick each
-    record's first one. A delivery with rejects also leaves an empty row (null
-    `pos`) among the valid ones, so that a later delivery doesn't take its place."""
+    record's first one. A delivery whose first vector is rejected leaves an empty row
+    (null `pos`) among the valid ones, so that a later delivery doesn't take its place."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with parsed_once(messages.typed_messages(batch, extra=("arrival_time",))) as typed:
-            good, bad = messages.split_messages(typed, extra=("arrival_time",))
-            marks = bad.select("sequence_number", "arrival_time").distinct()
-            keyed_sink.write_batch(good.unionByName(marks, allowMissingColumns=True), f"{out}/rows", batch_id)
+            good, bad = messages.split_messages(typed, extra=("arrival_time",), mark_rejects=True)
+            keyed_sink.write_batch(good, f"{out}/rows", batch_id)
             keyed_sink.write_batch(bad, f"{out}/rejects", batch_id)
 
     return start(records, write, checkpoint, **trigger)

@@ -307,3 +307,31 @@ def test_message_stream_keeps_records_read_late(spark, tmp_path):
         _write_chunk(chunk, f"{inp}/c{i}")
         jobs.run(jobs.stream_message_etl(jobs.read_table_stream(spark, f"{inp}/c*", chunk.schema), out, ckpt))
     assert sorted(r.sequence_number for r in jobs.message_rows(spark, out).collect()) == [0, 1]
+
+
+def test_message_stream_reads_a_batch_once_for_each_result(spark, tmp_path, monkeypatch):
+    # Made-up records, each delivered twice: the first time with a bad vector first,
+    # cut short, with a bad vector last, with no vector, with a bad vector only, without data.
+    def doc(*icao24s):
+        return json.dumps({"time": 1741000000, "states": [[a, "X", "Y", 1741000000, 1741000001, 20.0, 51.0] for a in icao24s]})
+
+    t = dt.datetime(2025, 3, 3)
+    schema = "sequence_number long, arrival_time timestamp, data string"
+    firsts = [doc(None, "b1"), doc("a2")[:-3], doc("a3", ""), doc(), doc(None), None]
+    deliveries = [(k, t, data) for k, data in enumerate(firsts, 1)], [(k, t + dt.timedelta(hours=1), doc("c", "d")) for k in range(1, 7)]
+    scans, write = [], keyed_sink.write_batch
+
+    def write_and_count(df, root, batch_id):
+        scans.append((os.path.basename(root), plan_text(df).count("InMemoryTableScan")))
+        write(df, root, batch_id)
+
+    monkeypatch.setattr(keyed_sink, "write_batch", write_and_count)
+    inp, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i, rows in enumerate(deliveries):
+        _write_chunk(spark.createDataFrame(rows, schema), f"{inp}/c{i}")
+        jobs.run(jobs.stream_message_etl(jobs.read_table_stream(spark, f"{inp}/c*", spark.createDataFrame([], schema).schema), out, ckpt))
+    assert sorted(scans) == [("rejects", 1)] * 2 + [("rows", 1)] * 2
+    rows = sorted((r.sequence_number, r.pos, r.icao24) for r in jobs.message_rows(spark, out).collect())
+    assert rows == [(1, 1, "b1"), (3, 0, "a3"), (4, 0, "c"), (4, 1, "d")]
+    rejects = sorted((r.sequence_number, r.reason) for r in jobs.message_rejects(spark, out).collect())
+    assert rejects == [(1, "null_key"), (2, "corrupt_json"), (3, "empty_key"), (5, "null_key"), (6, "corrupt_json")]
