Stream views: find first deliveries in one sort

Symptom: stream_latest_positions sorted and aggregated all stored rows again after it had picked each record's first delivery.
Evidence: The plan had two sorts by record and two sort-based aggregates over every column, all on the same 599,050 shuffled rows.
Fix: The first delivery and its repeated rows are now both told from neighbouring rows in one window, so one sort is enough and no column is aggregated.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1318 -> 1179 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 3.32 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 252 -> 168 MB; at 6 GB of input CPU 3944 -> 3809 s, shuffle 7.15 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 33.63 -> 19.96 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 1258 -> 1192 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.32 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 252 -> 168 MB.

@@ -164,22 +164,25 @@ def stream_message_etl(records: DataFrame, out: str, checkpoint: str, **trigger)
     return start(records, write, checkpoint, **trigger)
 
 
-def _earliest_arrival(rows: DataFrame) -> DataFrame:
-    """Rows of each record's earliest delivery (a record's deliveries are a
-    handful of rows, so the per-record window is small)."""
-    w = Window.partitionBy("sequence_number")
-    return (
-        rows.withColumn("_first", F.min("arrival_time").over(w))
-        .filter(F.col("arrival_time").eqNullSafe(F.col("_first")))
-        .drop("_first")
-    )
+def _earliest_arrival(rows: DataFrame, by: Sequence[str] = ("pos",)) -> DataFrame:
+    """Rows of each record's earliest delivery, one for each value of `by`. Both are
+    told from the neighbours in one sort (a record's deliveries are a handful of
+    rows, so the per-record window is small)."""
+    w = Window.partitionBy("sequence_number").orderBy(F.col("arrival_time").asc_nulls_last(), *by)
+    repeated = F.row_number().over(w) > 1
+    for c in by:
+        repeated &= F.col(c).eqNullSafe(F.lag(c).over(w))
+    earliest = F.col("arrival_time").eqNullSafe(F.first("arrival_time").over(w))
+    return rows.withColumn("_kept", earliest & ~repeated).filter("_kept").drop("_kept")
 
 
 def _first_rows(rows: DataFrame) -> DataFrame:
     """Typed rows of each record's first delivery, one per (sequence_number, pos)."""
     if "arrival_time" in rows.columns:
         rows = _earliest_arrival(rows)
-    return rows.filter(F.col("pos").isNotNull()).dropDuplicates(["sequence_number", "pos"])
+    else:
+        rows = rows.dropDuplicates(["sequence_number", "pos"])
+    return rows.filter(F.col("pos").isNotNull())
 
 
 def message_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -191,7 +194,7 @@ def message_rows(spark: SparkSession, out: str) -> DataFrame:
 
 def message_rejects(spark: SparkSession, out: str) -> DataFrame:
     rows = spark.read.parquet(f"{out}/rejects").drop("batch_id")
-    return _earliest_arrival(rows).dropDuplicates(["sequence_number", "pos", "reason"])
+    return _earliest_arrival(rows, ("pos", "reason"))
 
 
 def message_row_stream(spark: SparkSession, out: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -335,3 +335,23 @@ def test_message_stream_reads_a_batch_once_for_each_result(spark, tmp_path, monk
     assert rows == [(1, 1, "b1"), (3, 0, "a3"), (4, 0, "c"), (4, 1, "d")]
     rejects = sorted((r.sequence_number, r.reason) for r in jobs.message_rejects(spark, out).collect())
     assert rejects == [(1, "null_key"), (2, "corrupt_json"), (3, "empty_key"), (5, "null_key"), (6, "corrupt_json")]
+
+
+def test_stream_views_find_first_deliveries_in_one_sort(spark, tmp_path):
+    # Made-up typed rows: a later delivery of record 1 first, then its first one,
+    # twice; record 2 was rejected at first; record 3 has no arrival time at all, record 4 only once.
+    schema = ("sequence_number long, pos int, arrival_time timestamp, icao24 string, time_position long, last_contact long, "
+              "latitude double, baro_altitude double, longitude double, on_ground boolean")
+    t, later = dt.datetime(2025, 3, 3), dt.datetime(2025, 3, 3, 1)
+    rows = [(1, 0, later, "late", 9), (1, 2, later, "late", 9), (1, 0, t, "a", 1), (1, 1, t, None, 2), (1, 0, t, "a", 1), (1, 1, t, None, 2),
+            (2, None, t, None, None), (2, None, t, None, None), (2, 0, later, "late", 9),
+            (3, 0, None, "c", None), (3, 0, None, "c", None), (4, 0, None, "late", 9), (4, 0, later, "d", 3)]
+    out = str(tmp_path / "out")
+    for i, part in enumerate((rows[:4], rows[4:])):
+        keyed_sink.write_batch(spark.createDataFrame([(*r, *[None] * 5) for r in part], schema), out, i)
+    first = jobs._view_rows(spark, out)
+    plan = plan_text(first)
+    assert plan.count("Sort [") == 1 and "SortAggregate" not in plan
+    assert sorted((r.sequence_number, r.pos, r.icao24) for r in first.collect()) == [(1, 0, "a"), (1, 1, None), (3, 0, "c"), (4, 0, "d")]
+    latest = jobs.latest_positions(spark, out).collect()
+    assert sorted(((r.icao24, r.time_position) for r in latest), key=str) == [("a", 1), ("c", None), ("d", 3), (None, 2)]
