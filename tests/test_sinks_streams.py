@@ -197,6 +197,8 @@ def test_stream_messages_count_redeliveries_once(spark, tmp_path):
     rejects = spark.read.parquet(f"{out}/rejects").collect()
     assert [(r.sequence_number, r.reason) for r in rejects] == [(2, "corrupt_json")]
     assert messages.MESSAGE_STATE_COLUMNS == tuple(jobs.message_rows(spark, out).columns)
+    plan = plan_text(jobs.message_rows(spark, out))
+    assert plan.count("Sort [") == 1 and "SortAggregate" not in plan
 
 
 def test_stream_readers_keep_the_first_delivery_across_midnight(spark, tmp_path):
